@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover.options import MigrationOptions
+from carryover.plans import attachments as att
 from carryover.plans import candidates as cand
-from carryover.plans import cohort
+from carryover.plans import cohort, history, mail, roles
+from carryover.plans import requisitions as req
 from carryover.plans.run import MigrationRun
 
 
@@ -80,3 +82,126 @@ def candidate_export_masked(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_export_unfiltered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate migration file rows for a full migration (no cohort filter)."""
     return cand.candidate_export(_run(spark, tables_dir, cohort_filter=False))
+
+
+# History -------------------------------------------------------------------------------------
+
+def employment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employment history file rows of the cohort profiles."""
+    return history.employment_export(_run(spark, tables_dir))
+
+
+def education_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education history file rows of the non-static cohort profiles."""
+    return history.education_export(_run(spark, tables_dir))
+
+
+# Requisitions --------------------------------------------------------------------------------
+
+def requisition_code_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requisition codes translated through the mapping sheet."""
+    return req.requisition_code_translation(_run(spark, tables_dir))
+
+
+def requisition_salary_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department and salary columns chosen between core and custom values."""
+    return req.requisition_salary_override(_run(spark, tables_dir))
+
+
+def requisition_description_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requisition descriptions with markup removed."""
+    return req.requisition_description_text(_run(spark, tables_dir))
+
+
+def legacy_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recruiting dates in the legacy date-time text."""
+    return req.legacy_date_text(_run(spark, tables_dir))
+
+
+def timestamp_text_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timestamp text in several layouts parsed and re-emitted as US text."""
+    return req.timestamp_text_normalization(_run(spark, tables_dir))
+
+
+def requisition_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requisition migration file rows for the cohort."""
+    return req.requisition_export(_run(spark, tables_dir))
+
+
+def user_roles_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hiring-team file rows for the cohort requisitions."""
+    return roles.user_roles_export(_run(spark, tables_dir))
+
+
+# Mail ----------------------------------------------------------------------------------------
+
+def tenant_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The migrating tenant's messages from the shared mail store."""
+    return mail.tenant_messages(_run(spark, tables_dir))
+
+
+def message_application_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenant messages resolved to the applications they concern."""
+    return mail.message_application_pairs(_run(spark, tables_dir))
+
+
+def email_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail history file rows for the cohort."""
+    return mail.email_export(_run(spark, tables_dir))
+
+
+def email_export_masked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail history file rows with subjects and bodies replaced by sample text."""
+    return mail.email_export(_run(spark, tables_dir, mask=True))
+
+
+# Attachments ---------------------------------------------------------------------------------
+
+def canonical_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attachment mapped to the newest copy of the same file of the same candidate."""
+    return att.canonical_attachments(_run(spark, tables_dir))
+
+
+def attachment_time_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles paired with attachments uploaded within five minutes of them."""
+    return att.attachment_time_links(_run(spark, tables_dir))
+
+
+def attachment_file_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File extension and target paths of every attachment."""
+    return att.attachment_file_paths(_run(spark, tables_dir))
+
+
+def attachment_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical attachments linked to cohort requisitions."""
+    return att.attachment_links(_run(spark, tables_dir))
+
+
+def manifest_resume_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest part: résumé files that are canonical linked attachments."""
+    return att.Manifest(_run(spark, tables_dir)).resume_files()
+
+
+def manifest_text_resumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest part: text résumés of cohort profiles."""
+    return att.Manifest(_run(spark, tables_dir)).text_resumes()
+
+
+def manifest_linked_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest part: linked attachments that are no résumé."""
+    return att.Manifest(_run(spark, tables_dir)).linked_files()
+
+
+def manifest_unlinked_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest part: attachments whose canonical copy was never linked."""
+    return att.Manifest(_run(spark, tables_dir)).unlinked_files()
+
+
+def attachment_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File manifest for moving attachments."""
+    return att.attachment_manifest(_run(spark, tables_dir))
+
+
+def attachment_manifest_masked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File manifest with display names replaced by the candidate id."""
+    return att.attachment_manifest(_run(spark, tables_dir, mask=True))
