@@ -10,12 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryover import streaming
+from carryover.functions.render import render_text
+from carryover.operators import snapshots
 from carryover.options import MigrationOptions
 from carryover.plans import attachments as att
+from carryover.plans import bundle, checks, cohort, estimates, fields, history, mail, roles, rules
 from carryover.plans import candidates as cand
-from carryover.plans import cohort, history, mail, roles
 from carryover.plans import requisitions as req
 from carryover.plans.run import MigrationRun
+from carryover.session import new_work_dir
+from carryover.sources.delimited import delimited_lines
+from carryover.sources.tables import table_path
 
 
 def _run(spark: SparkSession, tables_dir: str, **options) -> MigrationRun:
@@ -205,3 +211,159 @@ def attachment_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attachment_manifest_masked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File manifest with display names replaced by the candidate id."""
     return att.attachment_manifest(_run(spark, tables_dir, mask=True))
+
+
+# Pick lists, rules and fields ----------------------------------------------------------------
+
+def pick_list_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry of the pick-list values some field uses."""
+    return rules.pick_list_values(_run(spark, tables_dir))
+
+
+def sublist_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sub-list rules between requisition pick lists."""
+    return rules.sublist_rules(_run(spark, tables_dir))
+
+
+def autopopulate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Auto-populate rules from the parent values' label rows."""
+    return rules.autopopulate_rules(_run(spark, tables_dir))
+
+
+def standalone_list_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected pick lists outside hierarchies, as parent-only rules."""
+    return rules.standalone_list_values(_run(spark, tables_dir))
+
+
+def mapping_rules_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conditional-mapping file rows."""
+    return rules.mapping_rules_export(_run(spark, tables_dir))
+
+
+def field_catalog_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field catalog file rows."""
+    return rules.field_catalog_export(_run(spark, tables_dir))
+
+
+def pick_list_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pick-list value with its chain of ancestors flattened."""
+    return rules.pick_list_paths(_run(spark, tables_dir))
+
+
+def selected_candidate_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate and profile fields the workbook selects, in column order."""
+    return fields.selected_fields(_run(spark, tables_dir), "candidate")
+
+
+def selected_requisition_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requisition fields the workbook selects, in column order."""
+    return fields.selected_fields(_run(spark, tables_dir), "requisition")
+
+
+def field_sheet_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Included field-selection lines that select nothing, with the reason."""
+    return fields.field_sheet_mismatches(_run(spark, tables_dir))
+
+
+def candidate_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide custom-field file rows of the cohort applications."""
+    return fields.candidate_fields_export(_run(spark, tables_dir))
+
+
+def requisition_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide custom-field file rows of the cohort requisitions."""
+    return fields.requisition_fields_export(_run(spark, tables_dir))
+
+
+# Checks and estimates ------------------------------------------------------------------------
+
+def orphan_references_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References that point at nothing, per relation."""
+    return checks.orphan_references_report(_run(spark, tables_dir))
+
+
+def input_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and column checks of every input table."""
+    return checks.input_schema_check(_run(spark, tables_dir))
+
+
+def unmapped_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy codes used by the data that the mapping sheets do not translate."""
+    return checks.unmapped_code_report(_run(spark, tables_dir))
+
+
+def stage_mapping_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workflow and folder label pairs the workflow sheet cannot translate."""
+    return checks.stage_mapping_gaps(_run(spark, tables_dir))
+
+
+def requisition_applicant_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct applicants per requisition."""
+    return estimates.requisition_applicant_counts_approx(_run(spark, tables_dir))
+
+
+def attachment_dedup_savings_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of files content de-duplication would drop."""
+    return estimates.attachment_dedup_savings_approx(_run(spark, tables_dir))
+
+
+def latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest full and differential backup per tenant, from the event log as inventory."""
+    events = _run(spark, tables_dir).tables.events
+    return snapshots.latest_snapshots(snapshots.inventory_from_events(events))
+
+
+# Files ---------------------------------------------------------------------------------------
+
+def rendered_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles rendered as the dynamic file writer's text."""
+    return render_text(_run(spark, tables_dir).tables.profiles)
+
+
+def delimited_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employment file's lines in the pipe-delimited dialect, header first."""
+    return delimited_lines(history.employment_export(_run(spark, tables_dir)))
+
+
+def migration_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole migration run into a fresh folder under the work root."""
+    return bundle.run_bundle(_run(spark, tables_dir), new_work_dir(spark, "migration-bundle"))
+
+
+def migration_bundle_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A run interrupted after its first files, then restarted to completion."""
+    run = _run(spark, tables_dir)
+    out = new_work_dir(spark, "migration-bundle")
+    bundle.run_bundle(run, out, only=bundle.output_names(run)[:4])
+    return bundle.run_bundle(run, out, resume=True)
+
+
+def cohort_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile cohort copied to a target folder under the work root."""
+    return bundle.cohort_copy(_run(spark, tables_dir), new_work_dir(spark, "cohort-copy"))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_work_dir(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def candidate_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate file rows kept current from a stream of applications."""
+    out, ck = _stream_dirs(spark, "candidate-export-stream")
+    return streaming.candidate_export_stream(_run(spark, tables_dir), table_path(tables_dir, "applications"), out, ck)
+
+
+def changed_requisitions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed requisitions kept current from a stream of log entries."""
+    out, ck = _stream_dirs(spark, "changed-requisitions-stream")
+    return streaming.changed_requisitions_stream(_run(spark, tables_dir), table_path(tables_dir, "requisition_log"),
+                                                 out, ck)
+
+
+def email_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail file rows appended from a stream of messages."""
+    out, ck = _stream_dirs(spark, "email-export-stream")
+    return streaming.email_export_stream(_run(spark, tables_dir), table_path(tables_dir, "messages"), out, ck)

@@ -1,0 +1,56 @@
+"""A keyed output table updated in place by micro-batches.
+
+Each batch merges its rows into the current version and writes the result as a new version
+folder, published only after a commit marker is written; readers take the newest committed
+version.  A batch replayed after a restart rewrites the same version from the same previous
+version, so replays are harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carryover.session import FileSystem
+
+VERSION_PREFIX = "v="
+COMMIT_PREFIX = "_committed_"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def _fs(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
+
+    def committed_versions(self) -> list[int]:
+        names = self._fs().list_names(self.path)
+        return sorted(int(n[len(COMMIT_PREFIX):]) for n in names if n.startswith(COMMIT_PREFIX))
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/{VERSION_PREFIX}{version:012d}"
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        versions = self.committed_versions()
+        if not versions:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version in {self.path}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self._version_path(versions[-1]))
+
+    def upsert(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge ``batch`` into the newest version older than ``batch_id`` and commit the result
+        as version ``batch_id``; an already committed ``batch_id`` is left as it is."""
+        fs = self._fs()
+        fs.mkdirs(self.path)
+        committed = self.committed_versions()
+        if batch_id in committed:
+            return
+        older = [v for v in committed if v < batch_id]
+        merged = batch if not older else merge(self.spark.read.parquet(self._version_path(older[-1])), batch)
+        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        fs.write_text(f"{self.path}/{COMMIT_PREFIX}{batch_id}", "")
