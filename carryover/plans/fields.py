@@ -62,7 +62,7 @@ def _candidates_for(run: MigrationRun, entity: str) -> DataFrame:
             norm_key("value1").alias("__t"), norm_key("key2").alias("__f"),
         )
         x = rows.join(fd, ["__t", "__f"], "left")
-        area_ok = F.lit(True) if areas is None else F.col("data_area").isin(list(areas))
+        area_ok = F.lit(True) if areas is None else F.coalesce(F.col("data_area").isin(list(areas)), F.lit(False))
         rank = (
             F.when(F.col("field_def_id").isNull(), F.lit(1))
             .when(F.col("__has_column").isNull(), F.lit(2))
