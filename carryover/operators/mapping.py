@@ -94,14 +94,13 @@ def labels(lookups: DataFrame, list_name: str, locale_id: int, key: str, columns
     """Label rows of one pick list at one locale, one row per value id.
 
     ``columns`` maps lookups columns to output names (default: display_text -> ``label``).
-    Repeated copies of a lookups row collapse to one.
+    lookups holds one row per (list_name, locale_id, value_id), so the result is unique per
+    value id and joining it never multiplies rows.
     """
     columns = columns or {"display_text": "label"}
-    return (
-        lookups.where((F.col("list_name") == F.lit(list_name)) & (F.col("locale_id") == F.lit(locale_id)))
-        .select(F.col("value_id").alias(key), *[F.col(c).alias(n) for c, n in columns.items()])
-        .dropDuplicates([key])
-    )
+    return lookups.where(
+        (F.col("list_name") == F.lit(list_name)) & (F.col("locale_id") == F.lit(locale_id))
+    ).select(F.col("value_id").alias(key), *[F.col(c).alias(n) for c, n in columns.items()])
 
 
 def workflow_mapping(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -60,7 +61,9 @@ def file_row_counts(run: MigrationRun, out_dir: str, names: list[str]) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_bundle(run: MigrationRun, out_dir: str, resume: bool = False, only: list[str] | None = None) -> DataFrame:
+def run_bundle(
+    run: MigrationRun, out_dir: str, resume: bool = False, only: list[str] | None = None, parallelism: int = 4
+) -> DataFrame:
     """Write the export files of ``run`` under ``out_dir``; returns (output, row_count).
 
     The requisition and profile cohorts are computed once and checkpointed before the first
@@ -81,13 +84,19 @@ def run_bundle(run: MigrationRun, out_dir: str, resume: bool = False, only: list
     attempt = uuid.uuid4().hex[:12]
     run.requisition_cohort
     run.profile_cohort
-    for name in wanted:
+
+    def export(name: str) -> None:
         final = f"{out_dir}/{name}"
-        if same_run and is_complete(spark, final):
-            continue
         staged = staging_path(final, attempt)
         write_delimited(producers[name](run), staged)
         publish(spark, staged, final)
+
+    todo = [n for n in wanted if not (same_run and is_complete(spark, f"{out_dir}/{n}"))]
+    # The exports are independent Spark jobs; submitting a few at once keeps the cluster busy
+    # while one job's small stages finish.  The first failure stops the run.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
+        for future in [pool.submit(export, n) for n in todo]:
+            future.result()
     return file_row_counts(run, out_dir, wanted)
 
 

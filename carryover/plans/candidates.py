@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import us_datetime_text
 from carryover.functions.text import compose_text, norm_key
 from carryover.operators.joins import restrict_to
-from carryover.operators.mapping import labels, translate, workflow_mapping
+from carryover.operators.mapping import labels, translate
 from carryover.plans.run import MigrationRun
 
 CANDIDATE_EXPORT_COLUMNS = (
@@ -113,7 +113,7 @@ def requisition_workflows(run: MigrationRun, how: str = "left") -> DataFrame:
     ``how='inner'`` keeps only requisitions whose workflow has a label at the export locale.
     """
     t, o = run.tables, run.options
-    pipelines, _ = workflow_mapping(t.sheet_rows)
+    pipelines, _ = run.workflow_mapping
     wf = labels(t.lookups, "Workflow", o.locale_id, "workflow_id", {"display_text": "workflow_label"})
     r = t.requisitions.select("req_id", "workflow_id").join(wf, on="workflow_id", how=how)
     r = r.withColumn("wf_key", norm_key("workflow_label"))
@@ -123,7 +123,7 @@ def requisition_workflows(run: MigrationRun, how: str = "left") -> DataFrame:
 def with_stage(run: MigrationRun, apps: DataFrame, how: str = "left") -> DataFrame:
     """Add folder_label and stage to rows carrying folder_id and wf_key."""
     t, o = run.tables, run.options
-    _, stages = workflow_mapping(t.sheet_rows)
+    _, stages = run.workflow_mapping
     folders = labels(t.lookups, "Folder", o.locale_id, "folder_id", {"display_text": "folder_label"})
     a = apps.join(folders, on="folder_id", how=how).withColumn("folder_key", norm_key("folder_label"))
     return a.join(stages, on=["wf_key", "folder_key"], how="left").drop("folder_key")

@@ -100,7 +100,7 @@ def code_usage(run: MigrationRun) -> DataFrame:
 
     def known(list_name: str, col: str) -> DataFrame:
         lab = t.lookups.where((F.col("list_name") == F.lit(list_name)) & (F.col("locale_id") == F.lit(loc))).select(
-            F.col("value_id").alias(col), F.lit(True).alias(f"__k_{col}")).dropDuplicates([col])
+            F.col("value_id").alias(col), F.lit(True).alias(f"__k_{col}"))
         return lab
 
     cc = c.select("cand_id", "gender_type_id", "disability_status_id", "veteran_status_id", "race_type_ids")

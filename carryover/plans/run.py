@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryover.operators.mapping import code_mapping_table
+from carryover.operators.mapping import code_mapping_table, workflow_mapping
 from carryover.options import MigrationOptions
 from carryover.session import materialize
 from carryover.sources.tables import InputTables
@@ -46,7 +46,19 @@ class MigrationRun:
 
     @cached_property
     def code_mapping(self) -> DataFrame:
-        return code_mapping_table(self.tables.sheet_rows)
+        """The workbook's code translations, computed once per run.
+
+        Every translation filters it by domain; caching keeps Catalyst from pushing each
+        filter below the aggregation and recomputing it per domain.  The cache is rebuilt
+        from the workbook if an executor holding it is lost.
+        """
+        return code_mapping_table(self.tables.sheet_rows).cache()
+
+    @cached_property
+    def workflow_mapping(self) -> tuple[DataFrame, DataFrame]:
+        """(pipelines, stages) of the workflow mapping sheet, computed once per run."""
+        pipelines, stages = workflow_mapping(self.tables.sheet_rows)
+        return pipelines.cache(), stages.cache()
 
     @cached_property
     def requisition_cohort(self) -> DataFrame:
