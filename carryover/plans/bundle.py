@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.plans import attachments, candidates, fields, history, mail, requisitions, roles, rules
+from carryover.plans.checks import input_schema_check, require_valid_inputs
 from carryover.plans.run import MigrationRun
 from carryover.session import FileSystem
 from carryover.sources.delimited import write_delimited
@@ -40,6 +41,13 @@ OUTPUTS: tuple[tuple[str, Callable[[MigrationRun], DataFrame]], ...] = (
     ("attachments.csv", attachments.attachment_manifest),
 )
 
+# Files whose header differs from the DataFrame's column names: the wide custom-field files
+# keep the labels as written, repeats included, while their columns carry unique names.
+HEADERS: dict[str, Callable[[MigrationRun], list[str]]] = {
+    "custom_fields_cand.csv": lambda run: fields.file_header(run, "candidate"),
+    "custom_fields_req.csv": lambda run: fields.file_header(run, "requisition"),
+}
+
 
 def output_names(run: MigrationRun) -> list[str]:
     names = [n for n, _ in OUTPUTS]
@@ -62,15 +70,24 @@ def file_row_counts(run: MigrationRun, out_dir: str, names: list[str]) -> DataFr
 
 
 def run_bundle(
-    run: MigrationRun, out_dir: str, resume: bool = False, only: list[str] | None = None, parallelism: int = 4
+    run: MigrationRun,
+    out_dir: str,
+    resume: bool = False,
+    only: list[str] | None = None,
+    parallelism: int = 4,
+    check_inputs: bool = True,
 ) -> DataFrame:
     """Write the export files of ``run`` under ``out_dir``; returns (output, row_count).
 
-    The requisition and profile cohorts are computed once and checkpointed before the first
-    export.  An export that fails stops the run.  ``only`` limits the run to some files.
+    With ``check_inputs`` the input tables' keys and declared columns are checked first and
+    the run stops before writing anything if a check fails.  The requisition and profile
+    cohorts are computed once and checkpointed before the first export.  An export that fails
+    stops the run.  ``only`` limits the run to some files.
     """
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
+    if check_inputs:
+        require_valid_inputs(input_schema_check(run))
     fs = FileSystem(spark, out_dir)
     fs.mkdirs(out_dir)
     fingerprint = _fingerprint(run)
@@ -88,7 +105,8 @@ def run_bundle(
     def export(name: str) -> None:
         final = f"{out_dir}/{name}"
         staged = staging_path(final, attempt)
-        write_delimited(producers[name](run), staged)
+        header = HEADERS[name](run) if name in HEADERS else None
+        write_delimited(producers[name](run), staged, header=header)
         publish(spark, staged, final)
 
     todo = [n for n in wanted if not (same_run and is_complete(spark, f"{out_dir}/{n}"))]

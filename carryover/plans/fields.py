@@ -116,6 +116,13 @@ def _field_list(run: MigrationRun, entity: str) -> list:
     return selected_fields(run, entity).orderBy("position").collect()
 
 
+def file_header(run: MigrationRun, entity: str) -> list[str]:
+    """Header of a wide custom-field file: key columns, then the fields' labels as written in
+    the metadata (repeats kept), in column order."""
+    keys = ["CandID", "ClientReqID"] if entity == "candidate" else ["ClientReqID"]
+    return keys + [f["label"] for f in _field_list(run, entity)]
+
+
 def _unique_names(labels: list[str]) -> list[str]:
     seen: dict[str, int] = {}
     out = []

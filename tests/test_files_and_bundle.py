@@ -94,3 +94,15 @@ def test_cohort_copy_replaces_previous_copy(spark, scratch, sf001):
     first = sorted(tuple(r) for r in bundle.cohort_copy(run, target).collect())
     second = sorted(tuple(r) for r in bundle.cohort_copy(run, target).collect())
     assert first == second == sorted(tuple(r) for r in run.profile_cohort.collect())
+
+
+def test_custom_field_file_header_keeps_labels(spark, scratch, sf001):
+    from carryover.plans import fields
+
+    run = MigrationRun.open(spark, sf001)
+    out = os.path.join(scratch, "bundle")
+    bundle.run_bundle(run, out, only=["custom_fields_cand.csv"])
+    header = file_bytes(os.path.join(out, "custom_fields_cand.csv")).split(b"\r\n", 1)[0].decode("utf-8")
+    labels = fields.file_header(run, "candidate")
+    assert header == "\ufeff" + "|".join(f'"{x}"' for x in labels)
+    assert labels[:2] == ["CandID", "ClientReqID"] and len(labels) == len(fields.candidate_fields_export(run).columns)
