@@ -1,8 +1,8 @@
 """Walking parent links upward, level by level, with cycle and broken-link detection.
 
-Each round joins the still-active chains to the parent links once (a distributed join; the
+Each level joins the still-active chains to the parent links once (a distributed join; the
 driver only checks whether any chain is still active), and the state is checkpointed after
-every round so the lineage stays one round deep however tall the hierarchy is.
+every level so the lineage stays one level deep however tall the hierarchy is.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ PATH_SEPARATOR = " > "
 MISSING_LABEL = "?"
 
 
-def walk_to_root(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def walk_to_root(nodes: DataFrame, max_levels: int | None = None) -> DataFrame:
     """Follow parent links from every node to the top.
 
     ``nodes``: one row per node with ``id`` (any comparable value, e.g. a struct), ``parent``
@@ -25,7 +25,7 @@ def walk_to_root(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     Returns (id, depth, root, path, broken, cycle): ``depth`` counts the ancestors reached,
     ``root`` is the topmost one reached (the node itself at depth 0), ``path`` joins the
     labels from that top down to the node, ``broken`` marks a parent id with no node and
-    ``cycle`` a parent already on the chain.  ``max_rounds`` only bounds the loop; by default
+    ``cycle`` a parent already on the chain.  ``max_levels`` only bounds the loop; by default
     it is the number of nodes, which no acyclic chain can exceed.
     """
     links = nodes.select("id", "parent", F.coalesce(F.col("label"), F.lit(MISSING_LABEL)).alias("label"))
@@ -45,13 +45,13 @@ def walk_to_root(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
         F.col("id").alias("next"), F.col("parent").alias("next_parent"), F.col("label").alias("next_label"),
         F.lit(True).alias("found"),
     )
-    rounds = 0
-    limit = max_rounds
+    levels = 0
+    limit = max_levels
     while not state.where(~F.col("done")).isEmpty():
         if limit is None:
             limit = nodes.count()
-        rounds += 1
-        if rounds > limit + 1:
+        levels += 1
+        if levels > limit + 1:
             raise RuntimeError("hierarchy walk did not finish; parent links are inconsistent")
         finished = state.where(F.col("done"))
         active = state.where(~F.col("done")).join(step, "next", "left")

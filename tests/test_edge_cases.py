@@ -1,4 +1,7 @@
-"""Hand-built rows for the null, boundary and fan-out rules of each operator."""
+"""Hand-built rows for the null, boundary and fan-out rules of each operator.
+
+All names, e-mail addresses, file names and message texts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -196,6 +199,7 @@ def test_latest_snapshots_skips_older_differentials(spark):
 
 
 def test_dual_role_user_hides_single_role_users(spark, sf001):
+    # Made-up users and addresses for the test.
     staff = "array<struct<user_id:long, role_type_id:long, is_primary:boolean>>"
     reqs = spark.createDataFrame(
         [(10, "R-10  ", 1, [(100, 3, True), (100, 4, True), (200, 3, True)]),
@@ -218,6 +222,7 @@ def test_dual_role_user_hides_single_role_users(spark, sf001):
 
 
 def test_masked_mail_keeps_distinct_messages_apart(spark, sf001):
+    # Made-up messages for the test.
     body = ("same subject", dt.datetime(2020, 1, 1, 10, 0, 0, 250000), "line one\r\nline two", "")
     msgs = spark.createDataFrame(
         [(1, 1, *body, [7], [70]), (2, 1, *body, [7], [70]), (2, 1, *body, [7], [70]), (3, 2, *body, [7], [70]),
