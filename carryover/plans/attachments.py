@@ -60,19 +60,24 @@ def _path(root: str, cand: Column, file_id: Column, ext: Column) -> Column:
                     file_id.cast("string"), ext)
 
 
-def attachment_file_paths(run: MigrationRun) -> DataFrame:
-    """(cand_attachment_id, cand_id, extension, own_path, canonical_path)."""
+def _file_paths(run: MigrationRun, canonical: DataFrame) -> DataFrame:
     root = run.options.attachment_root
     a = run.tables.attachments.select("cand_attachment_id", "cand_id", "file_name")
-    c = canonical_attachments(run).select("cand_attachment_id", "canonical_id")
+    c = canonical.select("cand_attachment_id", "canonical_id")
     x = a.join(c, on="cand_attachment_id", how="inner").withColumn("extension", file_extension("file_name"))
     return x.select(
-        "cand_attachment_id", "cand_id", "extension",
+        "cand_attachment_id", "cand_id", "extension", "canonical_id",
         _path(root, F.col("cand_id"), F.col("cand_attachment_id"), F.col("extension")).alias("own_path"),
         _path(root, F.col("cand_id"), F.col("canonical_id"), F.col("extension")).alias("canonical_path"),
     )
 
 
+def attachment_file_paths(run: MigrationRun, canonical: DataFrame | None = None) -> DataFrame:
+    """(cand_attachment_id, cand_id, extension, own_path, canonical_path)."""
+    paths = _file_paths(run, canonical_attachments(run) if canonical is None else canonical)
+    return paths.select("cand_attachment_id", "cand_id", "extension", "own_path", "canonical_path")
+
+
 def _cohort_profiles(run: MigrationRun) -> DataFrame:
     profiles = run.export_profiles
     if profiles is None:
@@ -86,7 +91,7 @@ def _applications_with_requisition(run: MigrationRun) -> DataFrame:
     return run.tables.applications.select("cand_profile_id", "req_id").join(reqs, "req_id", "inner").distinct()
 
 
-def attachment_links(run: MigrationRun) -> DataFrame:
+def attachment_links(run: MigrationRun, canonical: DataFrame | None = None) -> DataFrame:
     """(cand_id, cand_attachment_id, req_id) with the canonical attachment id.
 
     Half 1: files uploaded within the tolerance of a cohort profile, under that profile's
@@ -94,7 +99,8 @@ def attachment_links(run: MigrationRun) -> DataFrame:
     of their candidate.  Each half is distinct; the halves are concatenated.
     """
     t = run.tables
-    canon = canonical_attachments(run).select("cand_attachment_id", "canonical_id")
+    canon = (canonical_attachments(run) if canonical is None else canonical).select("cand_attachment_id",
+                                                                                    "canonical_id")
     apps = _applications_with_requisition(run).select("cand_profile_id", "req_id")
     cohort = _cohort_profiles(run)
 
@@ -128,23 +134,28 @@ def attachment_links(run: MigrationRun) -> DataFrame:
 
 
 class Manifest:
-    """The inputs the four manifest parts share; the link table is materialised once."""
+    """The inputs the four manifest parts share.
+
+    The profile cohort and the link table are each materialised once (reliable checkpoints
+    in the shared checkpoint folder) and read by every part; canonical ids are computed once.
+    """
 
     def __init__(self, run: MigrationRun, links: DataFrame | None = None):
+        if not run.reuse_cohorts:
+            run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
         self.run = run
         t = run.tables
-        self.links = links if links is not None else materialize(attachment_links(run))
+        canonical = canonical_attachments(run)
+        self.links = links if links is not None else materialize(attachment_links(run, canonical))
         self.link_ids = self.links.select("cand_attachment_id").distinct()
         known_types = t.lookups.where(F.col("list_name") == F.lit("AttachmentType")).select(
             F.col("value_id").alias("attachment_type_id")
         ).distinct()
-        paths = attachment_file_paths(run).select("cand_attachment_id", "own_path", "canonical_path")
-        canon = canonical_attachments(run).select("cand_attachment_id", "canonical_id")
+        paths = _file_paths(run, canonical).select("cand_attachment_id", "own_path", "canonical_path", "canonical_id")
         self.files = (
             t.attachments.select("cand_attachment_id", "cand_id", "attachment_type_id", "file_name")
             .join(known_types, "attachment_type_id", "left_semi")
             .join(paths, "cand_attachment_id", "inner")
-            .join(canon, "cand_attachment_id", "inner")
         )
         self.apps = _applications_with_requisition(run).select("cand_profile_id", "CLIENTREQID").distinct()
         self.cohort_apps = _cohort_profiles(run).join(self.apps, "cand_profile_id", "inner")
