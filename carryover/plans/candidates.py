@@ -137,16 +137,14 @@ def workflow_stage_translation(run: MigrationRun) -> DataFrame:
     return a.select("cand_profile_id", "req_id", "folder_id", "workflow_label", "folder_label", "pipeline", "stage")
 
 
-def candidate_rows(run: MigrationRun, applications: DataFrame, cohort: DataFrame | None, mask: bool) -> DataFrame:
-    """Candidate export rows before duplicate removal.
+def candidate_sides(run: MigrationRun, mask: bool) -> tuple[DataFrame, DataFrame]:
+    """The two sides the applications are joined to: people and requisitions.
 
-    ``applications`` may be the batch table or a stream of its rows; every other input is
-    read as it stands, so the same plan serves the batch export and its incremental variant.
+    person: per profile of an existing candidate and distinct translated race, the candidate
+    and profile columns of the file (masked when asked).  reqs: per requisition other than the
+    placeholder with a labelled workflow, its trimmed id and pipeline.
     """
     t, o = run.tables, run.options
-    apps = restrict_to(applications.select("cand_profile_id", "req_id", "folder_id", "created_on"), cohort,
-                       "cand_profile_id")
-
     cands = with_country_code(run, t.candidates)
     phone = primary_phone_entry(F.col("phones"))
     if mask:
@@ -180,6 +178,25 @@ def candidate_rows(run: MigrationRun, applications: DataFrame, cohort: DataFrame
         .select("req_id", F.substring(F.rtrim("client_req_id"), 1, 30).alias("CLIENTREQID"))
         .join(requisition_workflows(run, "inner"), on="req_id", how="inner")
     )
+    return person, reqs
+
+
+def candidate_rows(
+    run: MigrationRun,
+    applications: DataFrame,
+    cohort: DataFrame | None,
+    mask: bool,
+    sides: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Candidate export rows before duplicate removal.
+
+    ``applications`` may be the batch table or a stream of its rows; every other input is
+    read as it stands, so the same plan serves the batch export and its incremental variant
+    (which passes ``sides`` computed once instead of once per micro-batch).
+    """
+    person, reqs = sides if sides is not None else candidate_sides(run, mask)
+    apps = restrict_to(applications.select("cand_profile_id", "req_id", "folder_id", "created_on"), cohort,
+                       "cand_profile_id")
     a = apps.join(reqs, on="req_id", how="inner")
     a = with_stage(run, a, "inner")
     a = a.join(person, on="cand_profile_id", how="inner")

@@ -56,19 +56,23 @@ def message_application_pairs(run: MigrationRun) -> DataFrame:
     ).distinct()
 
 
-def email_rows(run: MigrationRun, messages: DataFrame, mask: bool) -> DataFrame:
+def email_rows(run: MigrationRun, messages: DataFrame, mask: bool, applied: DataFrame | None = None) -> DataFrame:
     """Mail rows before duplicate removal: (candid, candprofileid, subject, sent_on, bodyText, bodyHTML).
 
-    ``messages`` may be the batch table or a stream of its rows.
+    ``messages`` may be the batch table or a stream of its rows; ``applied`` is the
+    (cand_id, req_id, cand_profile_id) key set of the exported profiles' applications, computed
+    here unless given.
     """
     m = tenant_messages(run, messages).select(
         "message_id", "subject", "sent_on", "body_text", "body_html", "candidate_ids", "req_ids"
     )
     pairs = message_recipients(m)
-    profiles = run.export_profiles
-    if profiles is None:
-        profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
-    matched = pairs.join(profile_applications(run, profiles), on=["cand_id", "req_id"], how="inner")
+    if applied is None:
+        profiles = run.export_profiles
+        if profiles is None:
+            profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
+        applied = profile_applications(run, profiles)
+    matched = pairs.join(applied, on=["cand_id", "req_id"], how="inner")
     if mask:
         subject = F.concat(F.lit(MASKED_SUBJECT_PREFIX), F.col("message_id").cast("string"))
         text, html = F.lit(MASKED_BODY_TEXT), F.lit(MASKED_BODY_HTML)

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.plans.candidates import candidate_rows
-from carryover.plans.mail import email_rows, format_email_rows
+from carryover.plans.candidates import candidate_rows, candidate_sides
+from carryover.plans.mail import email_rows, format_email_rows, profile_applications
 from carryover.plans.run import MigrationRun
-from carryover.session import FileSystem
+from carryover.session import FileSystem, materialize
 from carryover.streaming.keyed import KeyedTable
 
 
@@ -38,15 +38,18 @@ def candidate_export_stream(
 ) -> DataFrame:
     """Keep the candidate file's rows current as application rows arrive.
 
-    The cohorts come from the applications table as it stands and are checkpointed once;
-    each micro-batch joins its new applications to the static sides, and streaming
+    The cohorts come from the applications table as it stands; they and the people and
+    requisition sides are checkpointed once when the query starts, so each micro-batch only
+    joins its new applications to stored tables, and streaming
     de-duplication adds each distinct row to the output exactly once.  The query processes
     everything available and stops; restarting it with the same ``checkpoint`` resumes.
     """
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
+    person, reqs = candidate_sides(run, run.options.mask)
+    sides = (materialize(person), materialize(reqs))
     apps = stream_table(spark, applications_path, run.tables.applications.schema, max_files_per_trigger)
-    rows = candidate_rows(run, apps, run.export_profiles, run.options.mask).dropDuplicates()
+    rows = candidate_rows(run, apps, run.export_profiles, run.options.mask, sides).dropDuplicates()
     query = (
         rows.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
@@ -63,8 +66,12 @@ def email_export_stream(
     identical messages in different batches, yield their row once."""
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
+    profiles = run.export_profiles
+    if profiles is None:
+        profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
+    applied = materialize(profile_applications(run, profiles))
     messages = stream_table(spark, messages_path, run.tables.messages.schema, max_files_per_trigger)
-    rows = format_email_rows(email_rows(run, messages, run.options.mask).dropDuplicates())
+    rows = format_email_rows(email_rows(run, messages, run.options.mask, applied).dropDuplicates())
     query = (
         rows.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
