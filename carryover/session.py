@@ -12,6 +12,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings the jobs are designed for.  Adaptive execution re-plans joins from measured sizes
+# (broadcasting only small sides), coalesces small shuffle partitions and splits skewed
+# join partitions; RocksDB keeps streaming de-duplication state off the JVM heap; zone-less
+# timestamps are parsed in UTC, which has no daylight-saving gaps.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_recommended_conf(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` (and ``overrides``) to a session builder."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; fails when none is configured."""
