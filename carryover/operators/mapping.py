@@ -71,12 +71,21 @@ def domain_mapping(mapping: DataFrame, domain: str, key: str, out: str) -> DataF
 def translate(df: DataFrame, mapping: DataFrame, domain: str, id_col: Column, out: str) -> DataFrame:
     """Add ``out`` = target of ``id_col`` in ``domain``, null when unmapped (a left join on a
     mapping that is unique per id, so the row count is unchanged)."""
-    key = f"__k_{out}"
-    return (
-        df.withColumn(key, id_col)
-        .join(domain_mapping(mapping, domain, key, out), on=key, how="left")
-        .drop(key)
-    )
+    return translate_many(df, mapping, [(domain, id_col, out)])
+
+
+def translate_many(df: DataFrame, mapping: DataFrame, rules: list[tuple[str, Column, str]]) -> DataFrame:
+    """Apply several (domain, id expression, output column) translations at once.
+
+    The lookup keys are computed in one projection, then each domain's mapping is left-joined
+    on its key; the mappings are unique per id, so the row count never changes.
+    """
+    keys = {f"__k_{out}": id_col for _, id_col, out in rules}
+    out_df = df.select("*", *[c.alias(k) for k, c in keys.items()])
+    for domain, _, out in rules:
+        key = f"__k_{out}"
+        out_df = out_df.join(domain_mapping(mapping, domain, key, out), on=key, how="left")
+    return out_df.drop(*keys)
 
 
 def first_by_ordinal(rows: DataFrame, keys: list[Column], values: dict[str, Column]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import us_datetime_text
 from carryover.functions.text import compose_text, norm_key
 from carryover.operators.joins import restrict_to
-from carryover.operators.mapping import labels, translate
+from carryover.operators.mapping import labels, translate, translate_many
 from carryover.plans.run import MigrationRun
 
 CANDIDATE_EXPORT_COLUMNS = (
@@ -42,12 +42,14 @@ def candidate_codes(run: MigrationRun) -> DataFrame:
     )
     for list_name, key in (("DisabilityStatus", "disability_status_id"), ("VeteranStatus", "veteran_status_id")):
         c = c.join(_known(t.lookups, list_name, o.locale_id, key), on=key, how="left")
-    c = translate(c, m, "Gender", F.coalesce(F.col("gender_type_id"), F.lit(o.unknown_gender_id)), "GENDER")
-    c = translate(c, m, "Race", F.coalesce(F.col("race_type_id"), F.lit(o.unknown_race_id)), "Ethnicity")
-    c = translate(c, m, "OFCCPVeteranStatus", F.coalesce(F.col("__known_veteran_status_id"), F.lit(o.unknown_ofccp_id)),
-                  "VeteranStatus")
-    c = translate(c, m, "OFCCPPreOfferDisabilityStatus",
-                  F.coalesce(F.col("__known_disability_status_id"), F.lit(o.unknown_ofccp_id)), "DISABILITY")
+    c = translate_many(c, m, [
+        ("Gender", F.coalesce(F.col("gender_type_id"), F.lit(o.unknown_gender_id)), "GENDER"),
+        ("Race", F.coalesce(F.col("race_type_id"), F.lit(o.unknown_race_id)), "Ethnicity"),
+        ("OFCCPVeteranStatus", F.coalesce(F.col("__known_veteran_status_id"), F.lit(o.unknown_ofccp_id)),
+         "VeteranStatus"),
+        ("OFCCPPreOfferDisabilityStatus", F.coalesce(F.col("__known_disability_status_id"), F.lit(o.unknown_ofccp_id)),
+         "DISABILITY"),
+    ])
     return c.select("cand_id", "race_type_id", "GENDER", "Ethnicity", "VeteranStatus", "DISABILITY")
 
 

@@ -16,7 +16,7 @@ from carryover.functions.dates import (
 )
 from carryover.functions.text import compose_text, norm_key, strip_html
 from carryover.operators.joins import restrict_to
-from carryover.operators.mapping import is_yes, labels, translate
+from carryover.operators.mapping import is_yes, labels, translate_many
 from carryover.plans.candidates import requisition_workflows
 from carryover.plans.run import MigrationRun
 
@@ -41,10 +41,7 @@ SALARY_OVERRIDES = {
 
 
 def with_requisition_codes(run: MigrationRun, reqs: DataFrame) -> DataFrame:
-    out = reqs
-    for domain, id_col, name in REQUISITION_CODES:
-        out = translate(out, run.code_mapping, domain, F.col(id_col), name)
-    return out
+    return translate_many(reqs, run.code_mapping, [(d, F.col(c), name) for d, c, name in REQUISITION_CODES])
 
 
 def requisition_code_translation(run: MigrationRun) -> DataFrame:

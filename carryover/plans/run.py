@@ -46,19 +46,19 @@ class MigrationRun:
 
     @cached_property
     def code_mapping(self) -> DataFrame:
-        """The workbook's code translations, computed once per run.
+        """The workbook's code translations.
 
-        Every translation filters it by domain; caching keeps Catalyst from pushing each
-        filter below the aggregation and recomputing it per domain.  The cache is rebuilt
-        from the workbook if an executor holding it is lost.
+        In a run that reuses its key sets the table is checkpointed once, so the exports read
+        it instead of re-aggregating the workbook per domain; otherwise it stays lazy (the
+        workbook is small and does not grow with the data).
         """
-        return code_mapping_table(self.tables.sheet_rows).cache()
+        return self._keep(code_mapping_table(self.tables.sheet_rows))
 
     @cached_property
     def workflow_mapping(self) -> tuple[DataFrame, DataFrame]:
-        """(pipelines, stages) of the workflow mapping sheet, computed once per run."""
+        """(pipelines, stages) of the workflow mapping sheet."""
         pipelines, stages = workflow_mapping(self.tables.sheet_rows)
-        return pipelines.cache(), stages.cache()
+        return self._keep(pipelines), self._keep(stages)
 
     @cached_property
     def requisition_cohort(self) -> DataFrame:
