@@ -8,6 +8,7 @@ disks alike.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,21 @@ def with_recommended_conf(builder: SparkSession.Builder, overrides: dict[str, st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir`` on storage every executor
+    reaches); a missing setting is an error there.  A local session, whose executors share the
+    driver's disk, gets a fresh scratch folder instead.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a folder on shared storage "
-            "before running jobs that checkpoint or keep state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a folder on shared storage "
+                "before running jobs that checkpoint or keep state"
+            )
+        root = tempfile.mkdtemp(prefix="carryover-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
