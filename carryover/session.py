@@ -49,7 +49,6 @@ def work_root(spark: SparkSession) -> str:
                 "before running jobs that checkpoint or keep state"
             )
         root = tempfile.mkdtemp(prefix="carryover-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
