@@ -99,8 +99,12 @@ def run_bundle(
     wanted = [n for n in names if only is None or n in only]
     producers = dict(OUTPUTS)
     attempt = uuid.uuid4().hex[:12]
+    # Shared key sets and mappings are checkpointed once, before the exports run concurrently.
     run.requisition_cohort
     run.profile_cohort
+    run.export_applications
+    run.code_mapping
+    run.workflow_mapping
 
     def export(name: str) -> None:
         final = f"{out_dir}/{name}"

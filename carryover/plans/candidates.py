@@ -216,4 +216,4 @@ def candidate_rows(
 def candidate_export(run: MigrationRun, mask: bool | None = None) -> DataFrame:
     """Candidate migration file rows: distinct over all columns, after masking when on."""
     mask = run.options.mask if mask is None else mask
-    return candidate_rows(run, run.tables.applications, run.export_profiles, mask).distinct()
+    return candidate_rows(run, run.export_applications, None, mask).distinct()

@@ -160,7 +160,7 @@ def candidate_fields_export(run: MigrationRun, mask: bool | None = None) -> Data
     mask = run.options.mask if mask is None else mask
     t = run.tables
     fields = _field_list(run, "candidate")
-    apps = restrict_to(t.applications.select("cand_profile_id", "req_id"), run.export_profiles, "cand_profile_id")
+    apps = run.export_applications.select("cand_profile_id", "req_id")
     reqs = t.requisitions.select("req_id", F.rtrim("client_req_id").alias("ClientReqID"))
     a = apps.join(reqs, "req_id", "inner")
     profiles = t.profiles.alias("profiles")

@@ -37,13 +37,13 @@ def message_recipients(messages: DataFrame) -> DataFrame:
     )
 
 
-def profile_applications(run: MigrationRun, profiles: DataFrame) -> DataFrame:
+def profile_applications(run: MigrationRun, profiles: DataFrame, applications: DataFrame | None = None) -> DataFrame:
     """Distinct (cand_id, req_id, cand_profile_id) of the applications of ``profiles``.
 
     Reduced to distinct keys before meeting the messages, and matched on candidate and
     requisition together, so a popular requisition does not fan out over every message.
     """
-    apps = run.tables.applications.select("cand_profile_id", "req_id")
+    apps = (run.tables.applications if applications is None else applications).select("cand_profile_id", "req_id")
     return apps.join(profiles.select("cand_profile_id", "cand_id"), on="cand_profile_id", how="inner").distinct()
 
 
@@ -71,7 +71,7 @@ def email_rows(run: MigrationRun, messages: DataFrame, mask: bool, applied: Data
         profiles = run.export_profiles
         if profiles is None:
             profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
-        applied = profile_applications(run, profiles)
+        applied = profile_applications(run, profiles, run.export_applications)
     matched = pairs.join(applied, on=["cand_id", "req_id"], how="inner")
     if mask:
         subject = F.concat(F.lit(MASKED_SUBJECT_PREFIX), F.col("message_id").cast("string"))

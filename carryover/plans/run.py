@@ -77,6 +77,19 @@ class MigrationRun:
         """Profile keys the exports keep, or None when the cohort filter is off."""
         return self.profile_cohort if self.options.cohort_filter else None
 
+    @cached_property
+    def export_applications(self) -> DataFrame:
+        """Applications of the exported profiles: (cand_profile_id, req_id, folder_id, created_on).
+
+        With the cohort filter on, the large table is restricted to the cohort once; in a run
+        that reuses its key sets the result is checkpointed, so the exports built on it do not
+        each shuffle the applications table against the cohort again.
+        """
+        apps = self.tables.applications.select("cand_profile_id", "req_id", "folder_id", "created_on")
+        if not self.options.cohort_filter:
+            return apps
+        return self._keep(apps.join(self.profile_cohort.select("cand_profile_id"), "cand_profile_id", "left_semi"))
+
     @property
     def export_requisitions(self) -> DataFrame | None:
         """Requisition keys the exports keep, or None when the cohort filter is off."""
