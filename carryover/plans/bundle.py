@@ -22,7 +22,7 @@ from carryover.plans.checks import input_schema_check, require_valid_inputs
 from carryover.plans.run import MigrationRun
 from carryover.session import FileSystem
 from carryover.sources.delimited import write_delimited
-from carryover.sources.publish import is_complete, publish, staging_path
+from carryover.sources.publish import attempt_folder, discard_attempt, is_complete, publish, staging_path
 
 RUN_MANIFEST = "_bundle.json"
 
@@ -119,6 +119,7 @@ def run_bundle(
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
         for future in [pool.submit(export, n) for n in todo]:
             future.result()
+    discard_attempt(spark, attempt_folder(f"{out_dir}/{RUN_MANIFEST}", attempt))
     return file_row_counts(run, out_dir, wanted)
 
 
@@ -130,7 +131,9 @@ def cohort_copy(run: MigrationRun, target: str) -> DataFrame:
     """
     spark = run.spark
     final = f"{target.rstrip('/')}/data"
-    staged = staging_path(final, uuid.uuid4().hex[:12])
+    attempt = uuid.uuid4().hex[:12]
+    staged = staging_path(final, attempt)
     run.profile_cohort.select("cand_profile_id", "cand_id").write.mode("overwrite").parquet(staged)
     publish(spark, staged, final)
+    discard_attempt(spark, attempt_folder(final, attempt))
     return spark.read.parquet(final)

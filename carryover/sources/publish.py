@@ -22,6 +22,18 @@ def staging_path(final: str, attempt: str) -> str:
     return f"{parent}/_staging/{attempt}/{name}"
 
 
+def attempt_folder(final: str, attempt: str) -> str:
+    parent = final.rstrip("/").rsplit("/", 1)[0]
+    return f"{parent}/_staging/{attempt}"
+
+
+def discard_attempt(spark: SparkSession, folder: str) -> None:
+    """Remove this run's own staging folder once everything in it has been published."""
+    fs = FileSystem(spark, folder)
+    if fs.exists(folder) and not fs.list_names(folder):
+        fs.delete(folder)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     fs = FileSystem(spark, path)
     return fs.exists(f"{path}/{SUCCESS_MARKER}")
