@@ -16,7 +16,14 @@ US_DATETIME = "yyyy-MM-dd hh:mm:ss a"
 # layout and the 24-hour ISO layout.
 SPACED_DATETIME = "yyyy - MM - dd hh: mm: ss a"
 ISO_DATETIME = "yyyy-MM-dd HH:mm:ss"
-TEXT_LAYOUTS = (SPACED_DATETIME, US_DATETIME, ISO_DATETIME)
+
+# How each accepted layout is read: (regular expression of year, month, day, hour, minute,
+# second [, AM/PM], whether the hour is on a 12-hour clock).
+TEXT_LAYOUTS = (
+    (r"^(\d{4}) - (\d{2}) - (\d{2}) (\d{2}): (\d{2}): (\d{2}) (AM|PM)$", True),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$", True),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", False),
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -40,13 +47,21 @@ def legacy_datetime_text(c: Column | str) -> Column:
     )
 
 
-def parse_timestamp_text(c: Column | str, layouts: tuple[str, ...] = TEXT_LAYOUTS) -> Column:
-    """Parse text written in any of ``layouts``; null when none fits.
+def _parse_layout(text: Column, pattern: str, twelve_hour: bool) -> Column:
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i).try_cast("int")
+
+    year, month, day, hour, minute, second = (part(i) for i in range(1, 7))
+    ok = text.rlike(pattern)
+    if twelve_hour:
+        pm = F.regexp_extract(text, pattern, 7) == F.lit("PM")
+        ok = ok & hour.between(1, 12)
+        hour = (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
 
-    Parsing yields a session-zone timestamp that is turned back into a zone-less one in the
-    same zone, so the wall-clock value is kept (the session zone should be UTC, which has no
-    daylight-saving gaps).
-    """
+def parse_timestamp_text(c: Column | str, layouts=TEXT_LAYOUTS) -> Column:
+    """Parse text written in any of ``layouts`` into a zone-less timestamp; null when none fits
+    or the date does not exist.  No time zone is involved, so no wall-clock time shifts."""
     text = _col(c)
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in layouts]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.coalesce(*[_parse_layout(text, pattern, twelve) for pattern, twelve in layouts])

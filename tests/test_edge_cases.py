@@ -247,3 +247,21 @@ def test_tenant_must_be_one_organisation(spark, sf001):
     run = MigrationRun(InputTables(spark, sf001), MigrationOptions(tenant_organization_id=None))
     with pytest.raises(ValueError):
         mail.tenant_messages(run)
+
+
+def test_parse_timestamp_text_rejects_impossible_values(spark):
+    df = one_column(spark, ["2020-02-30 01:00:00 PM", "2020-08-03 13:05:09 PM", "2020-08-03 00:05:09 AM",
+                            "2020-08-03 12:05:09 AM", "2020-08-03 12:05:09 PM", "2020-03-08 02:30:00"])
+    got = [r[0] for r in df.select(parse_timestamp_text("v")).collect()]
+    assert got == [None, None, None, dt.datetime(2020, 8, 3, 0, 5, 9), dt.datetime(2020, 8, 3, 12, 5, 9),
+                   dt.datetime(2020, 3, 8, 2, 30)]
+
+
+def test_parse_timestamp_text_ignores_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = one_column(spark, ["2020-03-08 02:30:00"]).select(parse_timestamp_text("v")).collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2020, 3, 8, 2, 30)
