@@ -174,11 +174,8 @@ class Manifest:
         f = p.join(self.files.select("cand_attachment_id", "file_name"), "cand_attachment_id", "inner")
         f = f.join(self.links.select("cand_id", "cand_attachment_id").distinct(),
                    on=["cand_id", "cand_attachment_id"], how="left_semi")
-        own = F.concat(
-            F.lit(self.run.options.attachment_root + "\\"), F.col("cand_id").cast("string"), F.lit("\\"),
-            F.col("cand_id").cast("string"), F.lit("_"), F.col("cand_attachment_id").cast("string"),
-            file_extension("file_name"),
-        )
+        own = _path(self.run.options.attachment_root, F.col("cand_id"), F.col("cand_attachment_id"),
+                    file_extension("file_name"))
         return (
             f.join(self.apps, "cand_profile_id", "inner")
             .select(

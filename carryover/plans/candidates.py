@@ -67,10 +67,10 @@ def display_name(first: Column, middle: Column, last: Column) -> Column:
     return compose_text([first, middle, last], optional={1})
 
 
-def display_address(run: MigrationRun, df: DataFrame, line1: Column, line2: Column) -> Column:
+def display_address(line1: Column, line2: Column) -> Column:
     """line1 line2 city state postal country; the last four count as '' when null.
 
-    ``df`` must carry ``country_code`` (see :func:`with_country_code`).
+    Reads city, state_province, postal_code and country_code (see :func:`with_country_code`).
     """
     return compose_text(
         [line1, line2, F.col("city"), F.col("state_province"), F.rtrim("postal_code"), F.rtrim("country_code")],
@@ -89,7 +89,7 @@ def candidate_display_fields(run: MigrationRun) -> DataFrame:
     return c.select(
         "cand_id",
         display_name(F.col("first_name"), F.col("middle_name"), F.col("last_name")).alias("NAME"),
-        display_address(run, c, F.col("address1"), F.col("address2")).alias("ADDRESS1"),
+        display_address(F.col("address1"), F.col("address2")).alias("ADDRESS1"),
     )
 
 
@@ -152,14 +152,14 @@ def candidate_sides(run: MigrationRun, mask: bool) -> tuple[DataFrame, DataFrame
     if mask:
         k = F.col("cand_id").cast("string")
         cand_cols = [
-            display_address(run, cands, k, k).alias("ADDRESS1"),
+            display_address(k, k).alias("ADDRESS1"),
             k.alias("PRIMARYEMAILADDRESS"),
             compose_text([k, k, k]).alias("NAME"),
             k.alias("PHONE"),
         ]
     else:
         cand_cols = [
-            display_address(run, cands, F.col("address1"), F.col("address2")).alias("ADDRESS1"),
+            display_address(F.col("address1"), F.col("address2")).alias("ADDRESS1"),
             F.col("primary_email").alias("PRIMARYEMAILADDRESS"),
             display_name(F.col("first_name"), F.col("middle_name"), F.col("last_name")).alias("NAME"),
             F.coalesce(phone["phone"], F.lit("")).alias("PHONE"),
