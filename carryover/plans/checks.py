@@ -49,38 +49,39 @@ def input_schema_check(run: MigrationRun) -> DataFrame:
 
     null_key counts rows with a null key (first declared column); duplicate_key counts key
     values held by more than one row (tables with a unique key); missing_column counts
-    declared columns the table lacks, ignoring case.
+    declared columns the table lacks, ignoring case.  Tables with a unique key get both key
+    counts from one aggregation by key (which combines map-side); the others only count
+    null keys, without a shuffle.
     """
     parts = []
+    missing_rows = []
     for name, declared in DECLARED_COLUMNS.items():
         df = run.tables.table(name)
         present = {f.name.lower() for f in df.schema.fields}
-        missing = sum(1 for c in declared if c.lower() not in present)
+        missing_rows.append((name, "missing_column", sum(1 for c in declared if c.lower() not in present)))
         key = declared[0]
-        if key.lower() in present:
-            checks = [F.count(F.when(F.col(key).isNull(), 1)).alias("null_key")]
-            stats = df.agg(*checks)
-            stats = stats.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
-                                 F.col("null_key").cast("long").alias("failures"))
-        else:
-            stats = df.agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
-                F.col("n").cast("long").alias("failures"))
-        parts.append(stats)
+        if key.lower() not in present:
+            n = df.agg(F.count(F.lit(1)).alias("n"))
+            parts.append(n.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
+                                  F.col("n").cast("long").alias("failures")))
+            if name in UNIQUE_KEY_TABLES:
+                missing_rows.append((name, "duplicate_key", 0))
+            continue
         if name in UNIQUE_KEY_TABLES:
-            if key.lower() in present:
-                dup = (
-                    df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-                    .agg(F.count(F.lit(1)).cast("long").alias("failures"))
-                )
-            else:
-                dup = df.agg(F.lit(0).cast("long").alias("failures"))
-            parts.append(dup.select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
-                                    "failures"))
-        parts.append(run.spark.range(1).select(
-            F.lit(name).alias("table_name"), F.lit("missing_column").alias("check_name"),
-            F.lit(missing).cast("long").alias("failures"),
-        ))
+            per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+            stats = per_key.agg(
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_key"),
+                F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), 1)).cast("long").alias("duplicate_key"),
+            )
+            parts.append(stats.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
+                                      F.col("null_key").alias("failures")))
+            parts.append(stats.select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
+                                      F.col("duplicate_key").alias("failures")))
+        else:
+            stats = df.agg(F.count(F.when(F.col(key).isNull(), 1)).cast("long").alias("failures"))
+            parts.append(stats.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
+                                      "failures"))
+    parts.append(run.spark.createDataFrame(missing_rows, "table_name string, check_name string, failures long"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -265,3 +265,12 @@ def test_parse_timestamp_text_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2020, 3, 8, 2, 30)
+
+
+def test_find_unmatched_keeps_misses_and_null_probes(spark):
+    from carryover.operators.joins import find_unmatched
+
+    profiles = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 40)], "pid long, att long")
+    files = spark.createDataFrame([(10, 1), (20, None)], "aid long, type long")
+    got = sorted(r["pid"] for r in find_unmatched(profiles, files, [("att", "aid")], "type").collect())
+    assert got == [2, 3, 4]
