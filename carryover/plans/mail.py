@@ -27,7 +27,12 @@ def tenant_messages(run: MigrationRun, messages: DataFrame | None = None) -> Dat
 
 
 def message_recipients(messages: DataFrame) -> DataFrame:
-    """One row per (message, recipient candidate, named requisition); null and 0 ids skipped."""
+    """One row per (message, recipient candidate, named requisition); null and 0 ids skipped.
+
+    This is the relation the mail file is defined on.  The expansion stays inside one message
+    row (its own recipient and requisition lists, each de-duplicated first) and is then matched
+    to applications on both keys at once.
+    """
     def ids(c: str):
         return F.filter(F.array_distinct(c), lambda x: x.isNotNull() & (x != 0))
 
