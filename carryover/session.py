@@ -14,14 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins from measured sizes
-# (broadcasting only small sides), coalesces small shuffle partitions and splits skewed
-# join partitions; RocksDB keeps streaming de-duplication state off the JVM heap; zone-less
+# (broadcasting only small sides), coalesces small shuffle partitions towards 256 MB and splits
+# skewed join partitions; scans read 256 MB splits; RocksDB keeps streaming de-duplication state off the JVM heap; zone-less
 # timestamps are parsed in UTC, which has no daylight-saving gaps; Spark removes the files of
 # checkpoints that are no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
