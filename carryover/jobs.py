@@ -367,3 +367,8 @@ def email_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail file rows appended from a stream of messages."""
     out, ck = _stream_dirs(spark, "email-export-stream")
     return streaming.email_export_stream(_run(spark, tables_dir), table_path(tables_dir, "messages"), out, ck)
+
+
+def manifest_path_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target paths of the manifest that several differently named files would be copied to."""
+    return att.manifest_path_conflicts(_run(spark, tables_dir))

@@ -256,3 +256,19 @@ def attachment_manifest(run: MigrationRun, mask: bool | None = None) -> DataFram
         rows = rows.withColumn("UIFilename", F.col("CANDIDATEID").cast("string"))
     return rows
 
+
+
+def manifest_path_conflicts(run: MigrationRun) -> DataFrame:
+    """(filename, display_names, rows): target paths the manifest lists with more than one
+    distinct display name.
+
+    Copies of one file share their canonical path but may carry different names; a file mover
+    writing them to that path would keep only one.  The check groups the manifest by path
+    (map-side combining) and never collects it.
+    """
+    rows = attachment_manifest(run, mask=False).where(F.col("filename").isNotNull())
+    return (
+        rows.groupBy("filename")
+        .agg(F.count_distinct("UIFilename").alias("display_names"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("display_names") > 1)
+    )
