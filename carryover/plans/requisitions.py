@@ -14,7 +14,7 @@ from carryover.functions.dates import (
     parse_timestamp_text,
     us_datetime_text,
 )
-from carryover.functions.text import compose_text, norm_key, strip_html
+from carryover.functions.text import compose_text, strip_html
 from carryover.operators.joins import restrict_to
 from carryover.operators.mapping import is_yes, labels, translate_many
 from carryover.plans.candidates import requisition_workflows
