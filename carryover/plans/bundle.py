@@ -12,10 +12,8 @@ import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carryover.plans import attachments, candidates, fields, history, mail, requisitions, roles, rules
 from carryover.plans.checks import input_schema_check, require_valid_inputs
@@ -58,15 +56,15 @@ def _fingerprint(run: MigrationRun) -> str:
     return json.dumps({"tables": run.tables.root, "options": run.options.fingerprint()}, sort_keys=True)
 
 
+ROW_COUNT_MARKER = "_ROWS"
+
+
 def file_row_counts(run: MigrationRun, out_dir: str, names: list[str]) -> DataFrame:
-    """(output, row_count): data lines of each written file (all lines but the header)."""
-    spark = run.spark
-    parts = [
-        spark.read.text(f"{out_dir}/{name}").agg((F.count(F.lit(1)) - 1).cast("long").alias("row_count"))
-        .select(F.lit(name).alias("output"), "row_count")
-        for name in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """(output, row_count): the data rows of each published file, as recorded when it was
+    written (a small marker inside the file's folder)."""
+    fs = FileSystem(run.spark, out_dir)
+    rows = [(name, int(fs.read_text(f"{out_dir}/{name}/{ROW_COUNT_MARKER}").strip())) for name in names]
+    return run.spark.createDataFrame(rows, "output string, row_count long")
 
 
 def run_bundle(
@@ -110,10 +108,14 @@ def run_bundle(
         final = f"{out_dir}/{name}"
         staged = staging_path(final, attempt)
         header = HEADERS[name](run) if name in HEADERS else None
-        write_delimited(producers[name](run), staged, header=header)
+        rows = write_delimited(producers[name](run), staged, header=header)
+        FileSystem(spark, staged).write_text(f"{staged}/{ROW_COUNT_MARKER}", str(rows))
         publish(spark, staged, final)
 
-    todo = [n for n in wanted if not (same_run and is_complete(spark, f"{out_dir}/{n}"))]
+    todo = [
+        n for n in wanted
+        if not (same_run and is_complete(spark, f"{out_dir}/{n}") and fs.exists(f"{out_dir}/{n}/{ROW_COUNT_MARKER}"))
+    ]
     # The exports are independent Spark jobs; submitting a few at once keeps the cluster busy
     # while one job's small stages finish.  The first failure stops the run.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:

@@ -12,7 +12,7 @@ writes its own part in parallel; the header goes into a one-row part that sorts
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.render import render_value
@@ -57,15 +57,20 @@ def delimited_lines(df: DataFrame, header: list[str] | None = None) -> DataFrame
     return head.unionByName(data_lines(df).select(F.lit(False).alias("is_header"), "line"))
 
 
-def write_delimited(df: DataFrame, path: str, header: list[str] | None = None, bom: bool = True) -> None:
-    """Write ``df`` as a delimited file (a folder of parts) at ``path``, replacing it.
+def write_delimited(df: DataFrame, path: str, header: list[str] | None = None, bom: bool = True) -> int:
+    """Write ``df`` as a delimited file (a folder of parts) at ``path``, replacing it; returns
+    the number of data rows written.
 
     The header, with the byte order mark, is the only row of the first part, so it comes
-    first however the data parts are split; the data parts are written in parallel.
+    first however the data parts are split; the data parts are written in parallel.  Rows are
+    counted by an observation on the write itself (fields may hold line breaks, so counting
+    lines of the file would not give the row count).
     """
     spark = df.sparkSession
     names = header or df.columns
     first = (BOM if bom else "") + header_line(names)
     head = spark.createDataFrame([(first,)], "value string").coalesce(1)
-    body = data_lines(df).select(F.col("line").alias("value"))
+    written = Observation("delimited_rows")
+    body = data_lines(df).select(F.col("line").alias("value")).observe(written, F.count(F.lit(1)).alias("rows"))
     head.union(body).write.mode("overwrite").option("lineSep", LINE_END).text(path)
+    return int(written.get["rows"])

@@ -71,8 +71,8 @@ def test_bundle_writes_every_file_and_resumes(spark, scratch, sf001):
     assert set(counts) == set(names) and len(names) == 11
     for n in names[:3]:
         assert file_bytes(os.path.join(out, n)) == first[n]
-    assert counts["candidate.csv"] == candidates.candidate_export(run).count()
-    assert counts["cand_employment.csv"] == history.employment_export(run).count()
+    for name, produce in bundle.OUTPUTS:
+        assert counts[name] == produce(run).count(), name
     snapshot = {n: file_bytes(os.path.join(out, n)) for n in names}
     again = {r["output"]: r["row_count"] for r in bundle.run_bundle(run, out, resume=True).collect()}
     assert again == counts
