@@ -145,3 +145,22 @@ class InputTables:
     @cached_property
     def events(self) -> DataFrame:
         return self.table("events")
+
+
+class CatalogTables(InputTables):
+    """Input tables registered in the session catalog (metastore tables or views), optionally
+    all in one database: ``CatalogTables(spark, "tenant_db")`` reads ``tenant_db.candidates``
+    and so on.  Single tables can still come from elsewhere through ``overrides``."""
+
+    def __init__(self, spark: SparkSession, database: str | None = None,
+                 overrides: dict[str, DataFrame] | None = None):
+        super().__init__(spark, f"catalog:{database or ''}", overrides)
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        if name in self._overrides:
+            return self._overrides[name]
+        return self.spark.table(f"{self.database}.{name}" if self.database else name)
+
+    def with_table(self, name: str, df: DataFrame) -> "CatalogTables":
+        return CatalogTables(self.spark, self.database, {**self._overrides, name: df})

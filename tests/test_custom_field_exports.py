@@ -50,3 +50,20 @@ def test_national_id_blanked_when_masked(spark, sf001):
     assert plain.where(F.col("SSN").isNotNull()).count() > 0
     assert masked.where(F.col("SSN").isNotNull()).count() == 0
     assert masked.count() == plain.count()
+
+
+def test_catalog_tables_give_the_same_results(spark, sf001):
+    import glob
+    import os
+    from collections import Counter
+
+    from carryover.plans import candidates
+    from carryover.sources.tables import CatalogTables
+
+    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+        spark.read.parquet(path).createOrReplaceTempView(os.path.basename(path)[:-8])
+    from_catalog = MigrationRun(CatalogTables(spark))
+    from_files = MigrationRun.open(spark, sf001)
+    got = Counter(tuple(r) for r in candidates.candidate_export(from_catalog).collect())
+    want = Counter(tuple(r) for r in candidates.candidate_export(from_files).collect())
+    assert got == want
