@@ -85,10 +85,12 @@ def _cohort_profiles(run: MigrationRun) -> DataFrame:
     return profiles.select("cand_profile_id", "cand_id")
 
 
-def _applications_with_requisition(run: MigrationRun) -> DataFrame:
-    """(cand_profile_id, req_id, CLIENTREQID) of applications whose requisition exists, distinct."""
+def _applications_with_requisition(run: MigrationRun, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct ``columns`` of (cand_profile_id, req_id, CLIENTREQID) over the applications whose
+    requisition exists (one shuffle, on exactly the columns the caller needs)."""
     reqs = run.tables.requisitions.select("req_id", F.rtrim("client_req_id").alias("CLIENTREQID"))
-    return run.tables.applications.select("cand_profile_id", "req_id").join(reqs, "req_id", "inner").distinct()
+    apps = run.tables.applications.select("cand_profile_id", "req_id").join(reqs, "req_id", "inner")
+    return apps.select(*columns).distinct()
 
 
 def attachment_links(run: MigrationRun, canonical: DataFrame | None = None) -> DataFrame:
@@ -101,7 +103,7 @@ def attachment_links(run: MigrationRun, canonical: DataFrame | None = None) -> D
     t = run.tables
     canon = (canonical_attachments(run) if canonical is None else canonical).select("cand_attachment_id",
                                                                                     "canonical_id")
-    apps = _applications_with_requisition(run).select("cand_profile_id", "req_id")
+    apps = _applications_with_requisition(run, ("cand_profile_id", "req_id"))
     cohort = _cohort_profiles(run)
 
     cohort_profiles = t.profiles.select("cand_profile_id", "cand_id", "created_on").join(
@@ -157,7 +159,7 @@ class Manifest:
             .join(known_types, "attachment_type_id", "left_semi")
             .join(paths, "cand_attachment_id", "inner")
         )
-        self.apps = _applications_with_requisition(run).select("cand_profile_id", "CLIENTREQID").distinct()
+        self.apps = _applications_with_requisition(run, ("cand_profile_id", "CLIENTREQID"))
         self.cohort_apps = _cohort_profiles(run).join(self.apps, "cand_profile_id", "inner")
 
     @staticmethod
