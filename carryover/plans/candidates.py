@@ -109,17 +109,23 @@ def primary_phone(run: MigrationRun) -> DataFrame:
     )
 
 
-def requisition_workflows(run: MigrationRun, how: str = "left") -> DataFrame:
-    """(req_id, workflow_label, wf_key, pipeline) per requisition.
+def with_workflow(run: MigrationRun, reqs: DataFrame, how: str = "left") -> DataFrame:
+    """Add workflow_label, wf_key and pipeline to rows carrying workflow_id.
 
-    ``how='inner'`` keeps only requisitions whose workflow has a label at the export locale.
+    Both lookups are small configuration tables, so the requisitions are not shuffled for
+    them.  ``how='inner'`` keeps only rows whose workflow has a label at the export locale.
     """
     t, o = run.tables, run.options
     pipelines, _ = run.workflow_mapping
     wf = labels(t.lookups, "Workflow", o.locale_id, "workflow_id", {"display_text": "workflow_label"})
-    r = t.requisitions.select("req_id", "workflow_id").join(wf, on="workflow_id", how=how)
-    r = r.withColumn("wf_key", norm_key("workflow_label"))
-    return r.join(pipelines, on="wf_key", how="left").select("req_id", "workflow_label", "wf_key", "pipeline")
+    r = reqs.join(wf, on="workflow_id", how=how).withColumn("wf_key", norm_key("workflow_label"))
+    return r.join(pipelines, on="wf_key", how="left")
+
+
+def requisition_workflows(run: MigrationRun, how: str = "left") -> DataFrame:
+    """(req_id, workflow_label, wf_key, pipeline) per requisition."""
+    r = with_workflow(run, run.tables.requisitions.select("req_id", "workflow_id"), how)
+    return r.select("req_id", "workflow_label", "wf_key", "pipeline")
 
 
 def with_stage(run: MigrationRun, apps: DataFrame, how: str = "left") -> DataFrame:
@@ -175,11 +181,13 @@ def candidate_sides(run: MigrationRun, mask: bool) -> tuple[DataFrame, DataFrame
     )
     person = prof.join(cand, on="cand_id", how="inner")
 
-    reqs = (
-        t.requisitions.where(F.col("req_id") != F.lit(o.placeholder_req_id))
-        .select("req_id", F.substring(F.rtrim("client_req_id"), 1, 30).alias("CLIENTREQID"))
-        .join(requisition_workflows(run, "inner"), on="req_id", how="inner")
-    )
+    reqs = with_workflow(
+        run,
+        t.requisitions.where(F.col("req_id") != F.lit(o.placeholder_req_id)).select(
+            "req_id", "workflow_id", F.substring(F.rtrim("client_req_id"), 1, 30).alias("CLIENTREQID")
+        ),
+        "inner",
+    ).select("req_id", "CLIENTREQID", "workflow_label", "wf_key", "pipeline")
     return person, reqs
 
 

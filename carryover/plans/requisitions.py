@@ -17,7 +17,7 @@ from carryover.functions.dates import (
 from carryover.functions.text import compose_text, strip_html
 from carryover.operators.joins import restrict_to
 from carryover.operators.mapping import is_yes, labels, translate_many
-from carryover.plans.candidates import requisition_workflows
+from carryover.plans.candidates import with_workflow
 from carryover.plans.run import MigrationRun
 
 CORE_TO_CORE_SHEET = "Req - Core to Core"
@@ -135,7 +135,7 @@ def requisition_export(run: MigrationRun) -> DataFrame:
         compose_text([F.col("first_name"), F.col("last_name")]).alias("CREATE_USER"),
     )
     r = r.join(users, on="created_by_user_id", how="inner")
-    r = r.join(requisition_workflows(run, "inner"), on="req_id", how="inner")
+    r = with_workflow(run, r, "inner")
     r = r.join(
         labels(t.lookups, "Location", loc, "location_id",
                {"city": "CITY", "state_province": "STATEPROVINCE", "display_text": "LOCATIONDISPLAYTEXT",
