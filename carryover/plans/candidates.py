@@ -28,16 +28,18 @@ def _known(lookups: DataFrame, list_name: str, locale_id: int, key: str) -> Data
     return labels(lookups, list_name, locale_id, key, {"value_id": f"__known_{key}"})
 
 
-def candidate_codes(run: MigrationRun) -> DataFrame:
+def candidate_codes(run: MigrationRun, base: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per candidate and distinct race id: translated gender, race, veteran and disability codes.
 
     A candidate with a null or empty race list gives one row with a null race id.  Defaults
     apply before translation: a null gender or race reads as the unknown id; a veteran or
-    disability id with no label at the export locale reads as the unknown OFCCP id.
+    disability id with no label at the export locale reads as the unknown OFCCP id.  ``base``
+    (default: the candidates table) may carry further per-candidate columns, named in
+    ``carry``, through the same pass, so they need no join back on the candidate id.
     """
     t, o, m = run.tables, run.options, run.code_mapping
-    c = t.candidates.select(
-        "cand_id", "gender_type_id", "disability_status_id", "veteran_status_id",
+    c = (t.candidates if base is None else base).select(
+        "cand_id", "gender_type_id", "disability_status_id", "veteran_status_id", *carry,
         F.explode_outer(F.array_distinct("race_type_ids")).alias("race_type_id"),
     )
     for list_name, key in (("DisabilityStatus", "disability_status_id"), ("VeteranStatus", "veteran_status_id")):
@@ -50,7 +52,7 @@ def candidate_codes(run: MigrationRun) -> DataFrame:
         ("OFCCPPreOfferDisabilityStatus", F.coalesce(F.col("__known_disability_status_id"), F.lit(o.unknown_ofccp_id)),
          "DISABILITY"),
     ])
-    return c.select("cand_id", "race_type_id", "GENDER", "Ethnicity", "VeteranStatus", "DISABILITY")
+    return c.select("cand_id", *carry, "race_type_id", "GENDER", "Ethnicity", "VeteranStatus", "DISABILITY")
 
 
 def candidate_code_translation(run: MigrationRun) -> DataFrame:
@@ -170,7 +172,10 @@ def candidate_sides(run: MigrationRun, mask: bool) -> tuple[DataFrame, DataFrame
             display_name(F.col("first_name"), F.col("middle_name"), F.col("last_name")).alias("NAME"),
             F.coalesce(phone["phone"], F.lit("")).alias("PHONE"),
         ]
-    cand = cands.select("cand_id", *cand_cols).join(candidate_codes(run), on="cand_id", how="inner")
+    shown = ("ADDRESS1", "PRIMARYEMAILADDRESS", "NAME", "PHONE")
+    base = cands.select("cand_id", "gender_type_id", "disability_status_id", "veteran_status_id", "race_type_ids",
+                        *cand_cols)
+    cand = candidate_codes(run, base, shown)
 
     prof = translate(
         t.profiles.select("cand_profile_id", "cand_id", "created_on", "source_avenue_value", "source_referring_type_id"),
