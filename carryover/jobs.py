@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryover import streaming
 from carryover.functions.render import render_text
-from carryover.operators import snapshots
 from carryover.options import MigrationOptions
 from carryover.plans import attachments as att
 from carryover.plans import bundle, checks, cohort, estimates, fields, history, mail, roles, rules
@@ -307,12 +306,6 @@ def attachment_dedup_savings_approx(spark: SparkSession, tables_dir: str) -> Dat
     return estimates.attachment_dedup_savings_approx(_run(spark, tables_dir))
 
 
-def latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest full and differential backup per tenant, from the event log as inventory."""
-    events = _run(spark, tables_dir).tables.events
-    return snapshots.latest_snapshots(snapshots.inventory_from_events(events))
-
-
 # Files ---------------------------------------------------------------------------------------
 
 def rendered_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:

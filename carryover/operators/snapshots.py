@@ -56,14 +56,3 @@ def latest_snapshots(
     )
     return full.join(newer, "tenant", "left")
 
-
-def inventory_from_events(events: DataFrame) -> DataFrame:
-    """Backup inventory read from an event log: user = tenant, 'signup' = full backup,
-    'purchase' = differential backup, named after the event id."""
-    kind = F.when(F.col("event_type") == "signup", F.lit("FULL")).when(F.col("event_type") == "purchase", F.lit("DIFF"))
-    return events.select(
-        F.col("user_id").alias("tenant"),
-        kind.alias("kind"),
-        F.concat(F.lit("snapshot_"), F.col("event_id").cast("string")).alias("name"),
-        F.col("ts").alias("modified"),
-    ).where(F.col("kind").isNotNull())
