@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 # (broadcasting only small sides), coalesces small shuffle partitions towards 256 MB and splits
 # skewed join partitions; scans read 256 MB splits; RocksDB keeps streaming de-duplication state off the JVM heap; zone-less
 # timestamps are parsed in UTC, which has no daylight-saving gaps; Spark removes the files of
-# checkpoints that are no longer referenced.
+# checkpoints that are no longer referenced.  lower() and upper() on matching keys use the
+# JVM's Unicode case mapping: the ICU one gives the same keys here but first spends 10-80 s of
+# CPU per executor JVM building its tables, while every task that needs them waits.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -28,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
