@@ -279,7 +279,7 @@ sublist AS (
     UNION ALL
     SELECT NULL, '', '', cv.value_id, cv.code, sh.c_label, '', false, cv.display_text, cv.is_active, 'Sublist'
     FROM sh JOIN sv cv ON cv.list_name = sh.c_list
-    WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.h = sh.h AND e.v_id = cv.value_id)
+    WHERE NOT COALESCE(cv.parent_list = sh.p_list AND cv.parent_value_id IS NOT NULL, false)
 ),
 av AS (SELECT DISTINCT * FROM lookups WHERE locale_id = 1),
 ah AS (
