@@ -1,9 +1,9 @@
 """The whole migration run: cohorts once, then every export file.
 
 Each file is written completely into a staging folder and published by renaming it into
-place, so an interrupted run leaves only complete files in the output folder.  A restart
-with ``resume=True`` keeps the files an earlier attempt with the same options completed and
-writes the others; running it again changes nothing.
+place, so an interrupted run leaves only complete files in the output folder.  Every run has an
+id, which its files carry.  A restart with ``resume=True`` continues the last run: it keeps the
+files that carry its id and writes the others; running it again changes nothing.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def file_row_counts(run: MigrationRun, out_dir: str, names: list[str]) -> DataFr
     """(output, row_count): the data rows of each published file, as recorded when it was
     written (a small marker inside the file's folder)."""
     fs = FileSystem(run.spark, out_dir)
-    rows = [(name, int(fs.read_text(f"{out_dir}/{name}/{ROW_COUNT_MARKER}").strip())) for name in names]
+    rows = [(name, int(fs.read_text(f"{out_dir}/{name}/{ROW_COUNT_MARKER}").split()[0])) for name in names]
     return run.spark.createDataFrame(rows, "output string, row_count long")
 
 
@@ -90,8 +90,10 @@ def run_bundle(
     fs.mkdirs(out_dir)
     fingerprint = _fingerprint(run)
     manifest = f"{out_dir}/{RUN_MANIFEST}"
-    same_run = resume and fs.exists(manifest) and fs.read_text(manifest) == fingerprint
-    fs.write_text(manifest, fingerprint)
+    last = json.loads(fs.read_text(manifest)) if fs.exists(manifest) else {}
+    same_run = resume and last.get("run_of") == fingerprint
+    run_id = last["id"] if same_run else uuid.uuid4().hex
+    fs.write_text(manifest, json.dumps({"id": run_id, "run_of": fingerprint}))
 
     names = output_names(run)
     wanted = [n for n in names if only is None or n in only]
@@ -109,18 +111,24 @@ def run_bundle(
         staged = staging_path(final, attempt)
         header = HEADERS[name](run) if name in HEADERS else None
         rows = write_delimited(producers[name](run), staged, header=header)
-        FileSystem(spark, staged).write_text(f"{staged}/{ROW_COUNT_MARKER}", str(rows))
+        FileSystem(spark, staged).write_text(f"{staged}/{ROW_COUNT_MARKER}", f"{rows} {run_id}")
         publish(spark, staged, final)
 
-    todo = [
-        n for n in wanted
-        if not (same_run and is_complete(spark, f"{out_dir}/{n}") and fs.exists(f"{out_dir}/{n}/{ROW_COUNT_MARKER}"))
-    ]
+    def is_done(name: str) -> bool:
+        """Whether this very run, not an older one, has completed the file."""
+        marker = f"{out_dir}/{name}/{ROW_COUNT_MARKER}"
+        return is_complete(spark, f"{out_dir}/{name}") and fs.exists(marker) and fs.read_text(marker).split()[1:] == [run_id]
+
+    todo = [n for n in wanted if not (same_run and is_done(n))]
     # The exports are independent Spark jobs; submitting a few at once keeps the cluster busy
-    # while one job's small stages finish.  The first failure stops the run.
+    # while one job's small stages finish.  The first failure cancels those not begun.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
-        for future in [pool.submit(export, n) for n in todo]:
-            future.result()
+        try:
+            for future in [pool.submit(export, n) for n in todo]:
+                future.result()
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise
     discard_attempt(spark, attempt_folder(f"{out_dir}/{RUN_MANIFEST}", attempt))
     return file_row_counts(run, out_dir, wanted)
 
