@@ -6,12 +6,16 @@ time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 12-hour US layout of every export file, fraction dropped.
 US_DATETIME = "yyyy-MM-dd hh:mm:ss a"
 
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 # Layouts accepted when timestamps arrive as text: the spaced legacy 12-hour layout, the US
 # layout and the 24-hour ISO layout.
 SPACED_DATETIME = "yyyy - MM - dd hh: mm: ss a"
@@ -26,25 +30,39 @@ TEXT_LAYOUTS = (
 )
 
 
+def ntz(moment: datetime) -> Column:
+    """A zone-less literal; passing the datetime itself would shift it by the host's zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _twelve_hour(ts: Column) -> tuple[Column, Column]:
+    """The hour on a 12-hour clock, and AM or PM."""
+    return (F.hour(ts) + 11) % 12 + 1, F.when(F.hour(ts) < 12, "AM").otherwise("PM")
+
+
 def us_datetime_text(c: Column | str) -> Column:
-    """'2020-08-03 01:05:09 PM'; null stays null."""
-    return F.date_format(_col(c), US_DATETIME)
+    """'2020-08-03 01:05:09 PM'; null stays null.
+
+    Built from the timestamp's own parts: a formatter would read it in the session's zone, which
+    moves times that a clock change skips.
+    """
+    ts = _col(c)
+    hour, half = _twelve_hour(ts)
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d %s", F.year(ts), F.month(ts), F.day(ts), hour, F.minute(ts),
+                           F.second(ts), half)
+    return F.when(ts.isNotNull(), text)
 
 
 def legacy_datetime_text(c: Column | str) -> Column:
     """Legacy default date-time text: 'Aug  3 2020  1:05PM' (day and hour space-padded)."""
     ts = _col(c)
-    return F.concat(
-        F.date_format(ts, "MMM"), F.lit(" "),
-        F.lpad(F.date_format(ts, "d"), 2, " "), F.lit(" "),
-        F.date_format(ts, "yyyy"), F.lit(" "),
-        F.lpad(F.date_format(ts, "h"), 2, " "), F.lit(":"),
-        F.date_format(ts, "mm"), F.date_format(ts, "a"),
-    )
+    hour, half = _twelve_hour(ts)
+    month = F.array(*map(F.lit, MONTHS))[F.month(ts) - 1]
+    return F.when(ts.isNotNull(), F.format_string("%s %2d %04d %2d:%02d%s", month, F.day(ts), F.year(ts), hour, F.minute(ts), half))
 
 
 def _parse_layout(text: Column, pattern: str, twelve_hour: bool) -> Column:

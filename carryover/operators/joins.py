@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def restrict_to(df: DataFrame, keys: DataFrame | None, on: str | list[str]) -> DataFrame:
     """Semi join: rows of ``df`` whose key occurs in ``keys``; all of ``df`` when ``keys`` is None."""
@@ -46,7 +44,9 @@ def find_unmatched(df: DataFrame, other: DataFrame, on: list[tuple[str, str]], p
 
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Index of the ``width_seconds``-wide slot holding a zone-less timestamp."""
-    return F.floor(F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts) / F.lit(width_seconds * 1_000_000))
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return F.floor((days * 86_400 + seconds) / F.lit(width_seconds))
 
 
 def join_within(

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.functions.dates import ntz
+
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -35,7 +37,7 @@ def latest_snapshots(
     """
     inv = inventory.where(
         F.col(tenant).isNotNull() & F.col(modified).isNotNull()
-        & (F.col(modified) > F.lit(not_before).cast("timestamp_ntz"))
+        & (F.col(modified) > ntz(not_before))
     )
     full = (
         inv.where(F.col(kind) == F.lit("FULL"))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.functions.dates import ntz
 from carryover.operators.joins import restrict_to
 from carryover.options import MigrationOptions
 from carryover.sources.tables import InputTables
@@ -22,7 +23,7 @@ def requisitions_changed_since(
     remaining entries equals the maximum over all of them whenever it passes.  The
     aggregation combines map-side, so a requisition with a huge log does not load one task.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz(cutoff)
     latest = (
         t.requisition_log.where(
             (F.col("log_entry_type_id") == F.lit(log_type)) & (F.col("created_on") > cut)

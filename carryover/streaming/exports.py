@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryover.functions.dates import ntz
 from carryover.plans.candidates import candidate_rows, candidate_sides
 from carryover.plans.mail import email_rows, format_email_rows, profile_applications
 from carryover.plans.run import MigrationRun
@@ -92,7 +93,7 @@ def changed_requisitions_stream(
     """
     spark = run.spark
     o = run.options
-    cut = F.lit(cutoff or o.changed_after).cast("timestamp_ntz")
+    cut = ntz(cutoff or o.changed_after)
     log = stream_table(spark, log_path, run.tables.requisition_log.schema, max_files_per_trigger)
     reqs = run.tables.requisitions.select("req_id").where(F.col("req_id") != F.lit(o.placeholder_req_id))
     latest = (
