@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from carryover.plans.run import MigrationRun
 
-# Relative standard deviation of the sketches: 1% keeps a 5% bound more than four deviations
-# away, 0.5% does the same for a 2% bound.
-APPLICANT_RSD = 0.01
+# Sketches of 2^14 registers hold small counts nearly exactly and err by 0.8% on large ones, which
+# keeps every one of many thousand groups within 5%.
+APPLICANT_SKETCH_BITS = 14
+# Relative standard deviation that keeps a 2% bound four deviations away.
 DEDUP_RSD = 0.005
 
 
-def requisition_applicant_counts_approx(run: MigrationRun, rsd: float = APPLICANT_RSD) -> DataFrame:
+def requisition_applicant_counts_approx(run: MigrationRun, bits: int = APPLICANT_SKETCH_BITS) -> DataFrame:
     """(req_id, profiles_est, candidates_est) per requisition that has applications."""
     t = run.tables
     a = t.applications.select("cand_profile_id", "req_id").join(
         t.profiles.select("cand_profile_id", "cand_id"), "cand_profile_id", "left"
     )
     return a.groupBy("req_id").agg(
-        F.approx_count_distinct("cand_profile_id", rsd).cast("double").alias("profiles_est"),
-        F.approx_count_distinct("cand_id", rsd).cast("double").alias("candidates_est"),
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(bits))).cast("double").alias(name)
+          for c, name in (("cand_profile_id", "profiles_est"), ("cand_id", "candidates_est"))]
     )
 
 
