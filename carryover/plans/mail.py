@@ -77,7 +77,11 @@ def email_rows(run: MigrationRun, messages: DataFrame, mask: bool, applied: Data
         if profiles is None:
             profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
         applied = profile_applications(run, profiles, run.export_applications)
-    matched = pairs.join(applied, on=["cand_id", "req_id"], how="inner")
+    return _mail_columns(pairs.join(applied, on=["cand_id", "req_id"], how="inner"), mask)
+
+
+def _mail_columns(matched: DataFrame, mask: bool) -> DataFrame:
+    """The mail file's columns; subject and bodies are sample text when masked."""
     if mask:
         subject = F.concat(F.lit(MASKED_SUBJECT_PREFIX), F.col("message_id").cast("string"))
         text, html = F.lit(MASKED_BODY_TEXT), F.lit(MASKED_BODY_HTML)
@@ -106,7 +110,22 @@ def format_email_rows(rows: DataFrame) -> DataFrame:
 
 def email_export(run: MigrationRun, mask: bool | None = None) -> DataFrame:
     """Mail history file rows; duplicates (message id not compared) are removed before the
-    final formatting, which may make rows equal again."""
-    mask = run.options.mask if mask is None else mask
-    return format_email_rows(email_rows(run, run.tables.messages, mask).distinct())
+    final formatting, which may make rows equal again.
 
+    Only ids and a hash of each message's content are matched and de-duplicated; bodies join once,
+    for the rows that stay.  Messages that share an id are copies of one message.
+    """
+    mask = run.options.mask if mask is None else mask
+    text = [F.col("subject"), strip_line_breaks("body_text"), strip_line_breaks("body_html")]
+    # Masked mail differs by message id alone.
+    content = F.col("message_id").cast("string") if mask else F.sha2(F.to_json(F.struct("sent_on", *[
+        t.alias(f"t{i}") for i, t in enumerate(text)]), {"ignoreNullFields": "false"}), 256)
+    m = tenant_messages(run).select("message_id", "candidate_ids", "req_ids", content.alias("content"))
+    profiles = run.export_profiles
+    if profiles is None:
+        profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
+    applied = profile_applications(run, profiles, run.export_applications)
+    rows = (message_recipients(m).join(applied, ["cand_id", "req_id"])
+            .groupBy("cand_id", "cand_profile_id", "content").agg(F.min("message_id").alias("message_id")))
+    bodies = tenant_messages(run).select("message_id", "subject", "sent_on", "body_text", "body_html").dropDuplicates(["message_id"])
+    return format_email_rows(_mail_columns(rows.join(bodies, "message_id"), mask))
