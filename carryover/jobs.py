@@ -18,7 +18,7 @@ from carryover.plans import bundle, checks, cohort, estimates, fields, history,
 from carryover.plans import candidates as cand
 from carryover.plans import requisitions as req
 from carryover.plans.run import MigrationRun
-from carryover.session import new_work_dir
+from carryover.session import materialize, new_work_dir
 from carryover.sources.delimited import delimited_lines
 from carryover.sources.tables import table_path
 
@@ -269,6 +269,16 @@ def candidate_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fields.candidate_fields_export(_run(spark, tables_dir))
 
 
+def requisition_field_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable values of the selected requisition fields, one row per requisition and field."""
+    return fields.requisition_field_values(_run(spark, tables_dir))
+
+
+def attachment_mapping_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored attachment mapping brought up to date, stored for the next run."""
+    return materialize(att.attachment_mapping_refresh(_run(spark, tables_dir)))
+
+
 def requisition_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide custom-field file rows of the cohort requisitions."""
     return fields.requisition_fields_export(_run(spark, tables_dir))

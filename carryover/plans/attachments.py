@@ -37,6 +37,25 @@ def canonical_attachments(run: MigrationRun) -> DataFrame:
     return merged.withColumn("is_copy", F.col("canonical_id") != F.col("cand_attachment_id"))
 
 
+def attachment_mapping_refresh(run: MigrationRun) -> DataFrame:
+    """(cand_attachment_id, cand_id, canonical_id, change): the stored mapping brought up to date.
+
+    Files with a hash take their canonical copy; files without one, and files deleted since, keep
+    the stored id, or map to themselves.  ``change`` is 'new', 'moved' or 'kept'.  The result is
+    the mapping to store for the next run.
+    """
+    now = canonical_attachments(run).select(
+        "cand_attachment_id", "cand_id", F.when(F.col("content_hash").isNotNull(), F.col("canonical_id")).alias("found"))
+    old = run.tables.table("attachment_mapping").select(
+        "cand_attachment_id", F.col("cand_id").alias("old_cand_id"), "mapped_attachment_id", F.lit(True).alias("stored"))
+    canonical = F.coalesce("found", "mapped_attachment_id", "cand_attachment_id")
+    change = (F.when(F.col("stored").isNull(), "new")
+              .when(canonical.eqNullSafe(F.col("mapped_attachment_id")), "kept").otherwise("moved"))
+    return now.join(old, "cand_attachment_id", "full_outer").select(
+        "cand_attachment_id", F.coalesce("cand_id", "old_cand_id").alias("cand_id"), canonical.alias("canonical_id"),
+        change.alias("change"))
+
+
 def attachment_time_links(run: MigrationRun, profiles: DataFrame | None = None) -> DataFrame:
     """(cand_id, cand_profile_id, cand_attachment_id, offset_seconds) for every profile and
     attachment of the same candidate uploaded within the tolerance, both ends inclusive."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carryover.functions.render import render_value
 from carryover.functions.text import norm_key, strip_html
 from carryover.operators.joins import restrict_to
-from carryover.operators.mapping import is_yes
+from carryover.operators.mapping import is_yes, labels
 from carryover.plans.run import MigrationRun
 
 # Per entity: its tables, and the two selection passes as (sheet, data areas or None for any).
@@ -123,20 +123,24 @@ def file_header(run: MigrationRun, entity: str) -> list[str]:
     return keys + [f["label"] for f in _field_list(run, entity)]
 
 
-def _unique_names(labels: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
+def _unique_names(wanted: list[str], taken: list[str]) -> list[str]:
+    """The labels as column names that differ when case is ignored, from each other and ``taken``."""
+    seen = {name.lower() for name in taken}
     out = []
-    for label in labels:
-        n = seen.get(label, 0)
-        seen[label] = n + 1
-        out.append(label if n == 0 else f"{label}_{n + 1}")
+    for label in wanted:
+        name, n = label, 1
+        while name.lower() in seen:
+            n += 1
+            name = f"{label}_{n}"
+        seen.add(name.lower())
+        out.append(name)
     return out
 
 
 def _field_columns(df: DataFrame, fields: list, table_alias: dict[str, str], mask: bool, strip: bool) -> list:
     """One text column per selected field, named by its label (repeats get a suffix)."""
     schema = {(t, f.name.lower()): (f.name, f.dataType) for t, d in table_alias.items() for f in d.schema.fields}
-    names = _unique_names([f["label"] for f in fields])
+    names = _unique_names([f["label"] for f in fields], ["CandID", "ClientReqID"])
     cols = []
     for f, name in zip(fields, names):
         table = f["table_name"].strip().lower()
@@ -172,14 +176,45 @@ def candidate_fields_export(run: MigrationRun, mask: bool | None = None) -> Data
     return x.select(F.col("candidates.cand_id").alias("CandID"), F.col("ClientReqID"), *cols)
 
 
+# Coded requisition fields whose labels are exported, with the pick list that has them.
+LABELLED_FIELDS = {
+    "education_type_id": "EducationType",
+    "experience_type_id": "ExperienceType",
+    "location_id": "Location",
+}
+
+
+def _readable_requisitions(run: MigrationRun) -> DataFrame:
+    """The cohort's requisitions with labels in place of the ids of :data:`LABELLED_FIELDS`."""
+    r = restrict_to(run.tables.requisitions, run.export_requisitions, "req_id")
+    for column, list_name in LABELLED_FIELDS.items():
+        names = labels(run.tables.lookups, list_name, run.options.locale_id, column)
+        r = r.join(names, column, "left").withColumn(column, F.col("label")).drop("label")
+    return r
+
+
+def requisition_field_values(run: MigrationRun) -> DataFrame:
+    """(req_id, position, code, label, value): the selected fields of every cohort requisition.
+
+    Values are text, without markup, and null where the requisition has none.
+    """
+    fields = _field_list(run, "requisition")
+    r = _readable_requisitions(run).alias("requisitions")
+    values = _field_columns(r, fields, {"requisitions": r}, mask=False, strip=True)
+    rows = [F.struct(F.lit(f["position"]).cast("int").alias("position"), F.lit(f["code"]).alias("code"),
+                     strip_html(F.lit(f["label"])).alias("label"), value.alias("value")) for f, value in zip(fields, values)]
+    kind = "array<struct<position:int,code:string,label:string,value:string>>"
+    return r.select("req_id", F.explode(F.array(*rows).cast(kind)).alias("f")).select("req_id", "f.*")
+
+
 def requisition_fields_export(run: MigrationRun) -> DataFrame:
     """Wide custom-field file of requisitions: one row per cohort requisition.
 
     Columns: ClientReqID, then one text column per selected requisition field, named by its
-    label; markup is stripped from every text column, the key included.
+    label; markup is stripped from every text column, the key included.  Education, experience and
+    location show their labels.
     """
-    t = run.tables
     fields = _field_list(run, "requisition")
-    r = restrict_to(t.requisitions, run.export_requisitions, "req_id").alias("requisitions")
-    cols = _field_columns(r, fields, {"requisitions": t.requisitions}, mask=False, strip=True)
+    r = _readable_requisitions(run).alias("requisitions")
+    cols = _field_columns(r, fields, {"requisitions": r}, mask=False, strip=True)
     return r.select(strip_html(F.rtrim(F.col("requisitions.client_req_id"))).alias("ClientReqID"), *cols)
