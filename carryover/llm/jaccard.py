@@ -5,8 +5,9 @@ and a few more, so similar sets agree on a whole range.  Index lists are keyed b
 position range and the range's content: all blocks of other sizes or positions are skipped.
 
 Inside a list every set is first compared with the list's first set.  Those answers settle most of
-the rest: sets linked to it are already connected, and for two others the distances to it bound
-their own distance.  Only pairs that stay open are compared.  Equal sets are one set throughout.
+the rest: sets linked to it are connected and need no comparison with each other.  Only sets that
+stay apart are looked at again, through an index of their rarest shingles with positions.  Equal
+sets are one set throughout.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.llm.common import components, stored
@@ -140,6 +141,34 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(run, "first long, doc_id long, first_size long, size long, distance long"))
 
 
+def _rare_pairs(sets: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs (first, doc_id) of ``sets (doc_id, component, hashes)`` in different components that may link.
+
+    Linked sets have one of their rarest shingles in common, counted among these sets.  A pair's
+    first common shingle stands so early in both that enough can follow; later positions are skipped.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for i, hashes in enumerate(batch.column(2)):
+                own = np.frombuffer(hashes.as_buffer(), "<i8")
+                yield pa.RecordBatch.from_arrays([*[pa.repeat(batch.column(c)[i], len(own)) for c in (0, 1)], pa.array(np.full(len(own), len(own))), pa.array(own)],
+                                                 ["doc_id", "component", "size", "hash"])
+
+    rows = stored(sets.select("doc_id", "component", "hashes").mapInArrow(run, "doc_id long, component long, size long, hash long"), "shingles")
+    frequency = rows.groupBy("hash").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    by_rarity = Window.partitionBy("doc_id").orderBy("n", "hash")
+    # What must be common is at least this share of the larger set.
+    common = F.ceil(F.col("size") * like.percent / 100 - 1e-9)
+    early = (rows.join(frequency, "hash").withColumn("at", F.row_number().over(by_rarity) - 1)
+             .where((F.col("at") <= F.col("size") - common) & (F.col("low") < F.col("high")))
+             .select("hash", "doc_id", "component", "size", "at"))
+    x, y = early.alias("x"), early.alias("y")
+    follow = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    enough = (100 + like.percent) * follow >= like.percent * (F.col("x.size") + F.col("y.size"))
+    return (x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") < F.col("y.component")) & enough)
+            .select(F.col("x.doc_id").alias("first"), F.col("y.doc_id").alias("doc_id")).distinct())
+
+
 def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """(doc_id, n_shingles, component_id): one row per row of ``docs (doc_id, text)``.
 
@@ -172,18 +201,12 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     links = compared.where(near).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     found = components(links)
 
-    # What the first sets' answers leave open: members of one list in different components whose
-    # distances to its first set allow a link.
-    member = (lists.join(compared, ["first", "doc_id"]).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("list", "doc_id", "size", "distance", F.coalesce("component", "doc_id").alias("component")))
+    # What the first sets' answers leave open: members of one list that are in different components.
+    member = (lists.select("list", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
     mixed_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = stored(member.join(mixed_lists.select("list"), "list", "left_semi"), "open")
-    x, y = member.alias("x"), member.alias("y")
-    bound = F.lit(100 - like.percent) * (F.col("x.size") + F.col("y.size"))
-    could = bound >= F.lit(100 + like.percent) * F.abs(F.col("x.distance") - F.col("y.distance"))
-    rest = (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.component") < F.col("y.component")) & could)
-            .select(F.col("x.doc_id").alias("first"), F.col("y.doc_id").alias("doc_id")).distinct())
-    rest = stored(rest.join(pairs, ["first", "doc_id"], "left_anti"), "rest")
+    open_ = member.join(mixed_lists.select("list"), "list", "left_semi").select("doc_id", "component").distinct()
+    rest = stored(_rare_pairs(open_.join(sets, "doc_id"), like).join(pairs, ["first", "doc_id"], "left_anti"), "rest")
     if not rest.isEmpty():
         more = _compare(rest, sets).where(near).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
         found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
