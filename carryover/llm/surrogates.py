@@ -46,6 +46,8 @@ PATTERNS = (
     rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}",
 )
 ENTITY = "|".join(PATTERNS)
+# Every find has one of these; most texts have none and need no closer look.
+HINT = rf"[@\d]|(?:{_TITLE})\.? \p{{Lu}}|[a-fA-F]{{32}}"
 _ATTEMPTS = 50
 _FORM_OF_ADDRESS = r"^\S+ "
 
@@ -141,7 +143,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     secrets, and names after a form of address.  Texts without any, null and empty ones pass
     unchanged, and only texts with some are shuffled.
     """
-    personal = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    personal = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     clean = docs.where(~personal).withColumn("n_replaced", F.lit(0))
     found = docs.where(personal).withColumn("_row", F.xxhash64("doc_id", "text"))
     places = (found.select("_row", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "entity")).distinct()
