@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from carryover.llm.chunks import ChunkEncoder
 
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+GAP = (1 << 20) - 1  # above every id
+REMEMBERED_WORDS = 600_000  # about 200 bytes each
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -30,44 +33,55 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+class _Pairs(dict):
+    """The token that two neighbours form, by both ids in one key; looked up once per pair."""
+
+    def __init__(self, ranks: dict[bytes, int], tokens: list[bytes]):
+        self._ranks, self._tokens = ranks, tokens
+
+    def __missing__(self, pair: int) -> int:
+        a, b = pair >> 20, pair & GAP
+        self[pair] = rank = GAP if GAP in (a, b) else self._ranks.get(self._tokens[a] + self._tokens[b], GAP)
+        return rank
+
+
 class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self._pairs: dict[tuple[int, int], int | None] = {}
+        self._pairs = _Pairs(ranks, self.tokens)
         self._bytes = [ranks[bytes([b])] for b in range(256)]
 
-    def _merged(self, a: int, b: int) -> int | None:
-        """The token that the tokens a and b form together."""
-        if (a, b) not in self._pairs:
-            self._pairs[a, b] = self.ranks.get(self.tokens[a] + self.tokens[b])
-        return self._pairs[a, b]
-
-    def encode(self, words: list[bytes]) -> list[tuple[int, ...]]:
+    def encode(self, words: list[bytes]) -> Iterator[list[int]]:
         """The ids of every word.
 
         Places of one merge are taken from left to right.  When a merge makes a pair of lower rank,
         that pair goes first, so each word is merged in the order it would be merged alone.
         """
-        ids: list[int] = []  # -1: swallowed by a merge, or a word's end
+        pairs, ranks, single = self._pairs, self.ranks, self._bytes
+        ids = [GAP]  # GAP stands between words and where a merge has swallowed a token
         starts = []
         for word in words:
             starts.append(len(ids))
-            whole = self.ranks.get(word)
-            ids.extend([self._bytes[b] for b in word] if whole is None else [whole])
-            ids.append(-1)
-        after = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
+            if word in ranks:
+                ids.append(ranks[word])
+            else:
+                ids.extend([single[b] for b in word])
+            ids.append(GAP)
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         index: dict[int, list[int]] = {}
-        for i, (a, b) in enumerate(zip(ids, ids[1:])):
-            if a >= 0 and b >= 0 and (rank := self._merged(a, b)) is not None:
-                index.setdefault(rank, []).append(i)
+        for i, rank in enumerate([pairs[a << 20 | b] for a, b in pairwise(ids)]):
+            if rank != GAP:
+                if rank in index:
+                    index[rank].append(i)
+                else:
+                    index[rank] = [i]
         queue = list(index)
-        heapq.heapify(queue)
+        heapify(queue)
         while queue:
-            rank = heapq.heappop(queue)
+            rank = heappop(queue)
             places = index.pop(rank, None)
             if places is None:
                 continue
@@ -75,29 +89,28 @@ class MergeReplay:
             while places:
                 i = places.pop()
                 j = after[i]
-                if ids[i] < 0 or ids[j] < 0 or self._merged(ids[i], ids[j]) != rank:
+                if pairs[ids[i] << 20 | ids[j]] != rank:
                     continue  # a neighbour has changed since
-                ids[i], ids[j] = rank, -1
-                after[i] = k = after[j]
-                before[k] = i
-                lower = False
-                for left, right in ((before[i], i), (i, k)):
-                    if left >= 0 and ids[left] >= 0 and ids[right] >= 0 and (new := self._merged(ids[left], ids[right])) is not None:
-                        if new == rank:
-                            places.append(left)
-                            places.sort(reverse=True)
-                        elif new in index:
-                            index[new].append(left)
-                        else:
-                            index[new] = [left]
-                            heapq.heappush(queue, new)
-                        lower |= new < rank
-                if lower and places:
+                ids[i], ids[j] = rank, GAP
+                h, k = before[i], after[j]
+                after[i], before[k] = k, i
+                left, right = pairs[ids[h] << 20 | rank], pairs[rank << 20 | ids[k]]
+                for place, new in ((h, left), (i, right)):
+                    if new == GAP:
+                        continue
+                    if new == rank:
+                        places.append(place)
+                        places.sort(reverse=True)
+                    elif new in index:
+                        index[new].append(place)
+                    else:
+                        index[new] = [place]
+                        heappush(queue, new)
+                if (left < rank or right < rank) and places:
                     index[rank] = places
-                    heapq.heappush(queue, rank)
+                    heappush(queue, rank)
                     break
-        ends = [*starts[1:], len(ids)]
-        return [tuple([x for x in ids[s:e] if x >= 0]) for s, e in zip(starts, ends)]
+        return ([x for x in ids[s:e] if x != GAP] for s, e in pairwise([*starts, len(ids)]))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -109,15 +122,21 @@ class BpeCodec:
     def __init__(self, content: bytes):
         self.replay = MergeReplay(read_ranks(content))
         self._split = regex.compile(SPLIT)
+        self._words: dict[str, bytes] = {}
         self.encode = ChunkEncoder(self._chunks)
         self.decimals = [str(i).encode() for i in range(len(self.replay.tokens))]
 
     def _chunks(self, chunks: list[str]) -> Iterator[bytes]:
         cut = list(map(self._split.findall, chunks))
-        new = list({w for words in cut for w in words})
+        new = list(set(filterfalse(self._words.__contains__, chain.from_iterable(cut))))
         known = dict(zip(new, (array("I", ids).tobytes() for ids in self.replay.encode([w.encode() for w in new]))))
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words.update(known)
+            known = self._words
+        else:
+            known = {w: self._words[w] if w in self._words else known[w] for words in cut for w in words}
         for words in cut:
-            yield b"".join([known[w] for w in words])
+            yield b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         return self.replay.decode(ids)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, filterfalse
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _DOUBLED = re.compile(f"[{_SPACE}][ \\n]")
@@ -45,21 +44,22 @@ class ChunkEncoder:
         self._known: dict[str, bytes] = {}
 
     def _block(self, texts: list[str]) -> Iterator[bytes]:
-        cut = []
+        known = self._known.get
+        cut, new = [], set()
         for text in texts:
             first, rest = _pieces(text)
-            cut.append(["\0" + first, *rest] if first else rest)
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
+            pieces = ["\0" + first, *rest] if first else rest
+            ids = list(map(known, pieces))
+            if None in ids:
+                new.update([p for p, x in zip(pieces, ids) if x is None])
+                cut.append((pieces, ids))
+            else:
+                cut.append((None, ids))
         found = dict(zip(new, self._encode([_chunk(p) for p in new])))
         if len(self._known) < REMEMBERED:
             self._known.update(found)
-            found = {}
-        known = self._known
-        for pieces in cut:
-            if found:
-                yield b"".join([known[p] if p in known else found[p] for p in pieces])
-            else:
-                yield b"".join(map(known.__getitem__, pieces))
+        for pieces, ids in cut:
+            yield b"".join(ids if pieces is None else [found[p] if x is None else x for p, x in zip(pieces, ids)])
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The little-endian ids of each text; a null text has none."""

@@ -9,6 +9,7 @@ fingerprints.  Shards cover consecutive key ranges.
 from __future__ import annotations
 
 import io
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -45,6 +46,7 @@ class Tokens:
     """Encodes texts with the tokenizers library, the chunks of a block in long joined runs."""
 
     def __init__(self, content: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content.decode())
