@@ -37,21 +37,29 @@ def quotas(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[in
 def _wishes(linked: DataFrame, room: list[int], capacity: int, shards: int) -> DataFrame:
     """``linked`` with the shard each document wants.
 
-    A group aims at its fullest shards that have room, as many as it needs.  Members in a full
-    shard or in one of the aims stay.
+    A group aims at its fullest shards that have room, as many as it needs.  Members in one of them
+    stay, and so do members of a group larger than a shard in the shards it has filled.
     """
     open_ = F.array(*[F.lit(r > capacity // 100) for r in room])
     cells = (linked.groupBy("group", "shard").agg(F.count("*").alias("n"))
-             .withColumn("cell", F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard"))
-             .where(open_[F.col("shard")]))
+             .withColumn("open", open_[F.col("shard")])
+             .withColumn("cell", F.when(F.col("open"), F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard"))))
+    needed = F.ceil(F.col("n_open") / max(1, capacity)).cast("int")
     aims = (cells.groupBy(F.col("group").alias("_group"))
-            .agg(F.sort_array(F.collect_list("cell"), asc=False).alias("cells"), F.sum("n").alias("n"))
-            .select("_group", F.transform(F.slice("cells", 1, F.ceil(F.col("n") / max(1, capacity)).cast("int")),
-                                          lambda c: c["shard"]).alias("aims")))
-    stays = F.col("aims").isNull() | ~open_[F.col("shard")] | F.array_contains("aims", F.col("shard"))
-    pick = F.col("aims")[F.pmod(F.xxhash64("key"), F.size("aims")).cast("int")]
+            .agg(F.sort_array(F.collect_list("cell"), asc=False).alias("cells"), F.sum("n").alias("n"), F.count("*").alias("parts"),
+                 F.coalesce(F.sum(F.when(F.col("open"), F.col("n"))), F.lit(0)).alias("n_open"))
+            .select("_group", F.transform(F.slice("cells", 1, needed), lambda c: c["shard"]).alias("aims"),
+                    (F.col("n") > capacity).alias("large"), F.col("parts")))
+    # A small group spread over full shards alone meets in another that has room.
+    with_room = [s for s, r in enumerate(room) if r > capacity // 100]
+    if with_room:
+        elsewhere = F.array(F.array(*map(F.lit, with_room))[F.pmod(F.xxhash64("_group"), F.lit(len(with_room))).cast("int")])
+        lost = (F.size("aims") == 0) & (F.col("parts") > 1) & ~F.col("large")
+        aims = aims.withColumn("aims", F.when(lost, elsewhere).otherwise(F.col("aims")))
+    stays = (F.size("aims") == 0) | F.array_contains("aims", F.col("shard")) | (F.col("large") & ~open_[F.col("shard")])
+    pick = F.get("aims", F.pmod(F.xxhash64("key"), F.size("aims")).cast("int"))
     return (linked.join(aims, F.col("group") == F.col("_group"), "left")
-            .withColumn("to", F.when(stays, F.col("shard")).otherwise(pick)).drop("_group", "aims"))
+            .withColumn("to", F.when(stays, F.col("shard")).otherwise(pick)).drop("_group", "aims", "large", "parts"))
 
 
 def balanced_shards(nodes: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
