@@ -56,23 +56,29 @@ def _classes(like: Likeness, most: int) -> tuple[np.ndarray, list[tuple[int, int
     return np.array(starts), plans
 
 
-def signatures(hashes: np.ndarray, like: Likeness) -> np.ndarray:
-    """The lists a set belongs to: one per position range with content, for its own size class and
-    the one below.  A set with so many empty ranges that it might share only those joins one more.
+def levels(hashes: np.ndarray, like: Likeness) -> Iterator[tuple[np.ndarray, int]]:
+    """The lists a set belongs to, for the size class below its own and its own: one per position
+    range with content.  With them, how many of these lists a linked set of that class shares at
+    least.  A set with so many empty ranges that it might share only those joins one list more.
     """
     if not len(hashes):
-        return hashes
+        return
     starts, plans = _classes(like, 1 << int(len(hashes)).bit_length())
     own = int(np.searchsorted(starts, len(hashes), "right")) - 1
-    out = []
     for level in range(max(0, own - 1), own + 1):
         ranges, shared = plans[level]
         place = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        out.append(mixed(np.add.reduceat(hashes, first) ^ mixed(place[first] + np.uint64(level << 40), 8), 9))
-        if ranges - len(first) >= shared:
-            out.append(mixed(np.array([level], np.uint64), 10))
-    return np.concatenate(out)
+        lists = mixed(np.add.reduceat(hashes, first) ^ mixed(place[first] + np.uint64(level << 40), 8), 9)
+        needed = shared - (ranges - len(first))
+        if needed < 1:
+            lists = np.append(lists, mixed(np.array([level], np.uint64), 10))
+        yield lists, max(1, needed)
+
+
+def signatures(hashes: np.ndarray, like: Likeness) -> np.ndarray:
+    """All lists a set belongs to."""
+    return np.concatenate([np.zeros(0, np.uint64), *[lists for lists, _ in levels(hashes, like)]])
 
 
 def _per_text(docs: DataFrame, like: Likeness, schema: str, of) -> DataFrame:
@@ -142,26 +148,34 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _rare_pairs(sets: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs (first, doc_id) of ``sets (doc_id, component, hashes)`` in different components that may link.
+    """Pairs (first, doc_id) in different components that may link.
 
-    Linked sets have one of their rarest shingles in common, counted among these sets.  A pair's
-    first common shingle stands so early in both that enough can follow; later positions are skipped.
+    ``sets`` has (doc_id, component, hashes, lists), the lists being those with several components.
+    A set in too few of them has no partner there.  Linked sets have one of their rarest shingles in
+    common, counted among these sets.  A pair's first common shingle stands so early in both that
+    enough can follow; later positions are skipped.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for i, hashes in enumerate(batch.column(2)):
-                own = np.frombuffer(hashes.as_buffer(), "<i8")
-                yield pa.RecordBatch.from_arrays([*[pa.repeat(batch.column(c)[i], len(own)) for c in (0, 1)], pa.array(np.full(len(own), len(own))), pa.array(own)],
-                                                 ["doc_id", "component", "size", "hash"])
-
-    rows = stored(sets.select("doc_id", "component", "hashes").mapInArrow(run, "doc_id long, component long, size long, hash long"), "shingles")
-    frequency = rows.groupBy("hash").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    by_rarity = Window.partitionBy("doc_id").orderBy("n", "hash")
+            for i, (hashes, lists) in enumerate(zip(batch.column(2), batch.column(3))):
+                own = np.frombuffer(hashes.as_buffer(), "<u8")
+                near = lists.values.to_numpy().view(np.uint64)
+                if any(np.isin(x, near).sum() >= needed for x, needed in levels(own, like)):
+                    yield pa.RecordBatch.from_arrays(
+                        [*[pa.repeat(batch.column(c)[i], len(own)) for c in (0, 1)], pa.array(np.full(len(own), len(own))), pa.array(own.view("i8"))],
+                        ["doc_id", "component", "size", "hash"])
+
+    rows = stored(sets.select("doc_id", "component", "hashes", "lists")
+                  .mapInArrow(run, "doc_id long, component long, size long, hash long"), "shingles")
+    # Shingles of one component alone come first in the order; they need no rows of their own.
+    common = (rows.groupBy("hash").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("hash", "n"))
+    by_document = Window.partitionBy("doc_id")
+    alone = F.col("size") - F.count("*").over(by_document)
     # What must be common is at least this share of the larger set.
-    common = F.ceil(F.col("size") * like.percent / 100 - 1e-9)
-    early = (rows.join(frequency, "hash").withColumn("at", F.row_number().over(by_rarity) - 1)
-             .where((F.col("at") <= F.col("size") - common) & (F.col("low") < F.col("high")))
-             .select("hash", "doc_id", "component", "size", "at"))
+    least = F.ceil(F.col("size") * like.percent / 100 - 1e-9)
+    early = (rows.join(common, "hash").withColumn("at", alone + F.row_number().over(by_document.orderBy("n", "hash")) - 1)
+             .where(F.col("at") <= F.col("size") - least))
     x, y = early.alias("x"), early.alias("y")
     follow = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     enough = (100 + like.percent) * follow >= like.percent * (F.col("x.size") + F.col("y.size"))
@@ -205,7 +219,8 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     member = (lists.select("list", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = member.join(mixed_lists.select("list"), "list", "left_semi").select("doc_id", "component").distinct()
+    open_ = (member.join(mixed_lists.select("list"), "list", "left_semi").groupBy("doc_id", "component")
+             .agg(F.collect_set("list").alias("lists")))
     rest = stored(_rare_pairs(open_.join(sets, "doc_id"), like).join(pairs, ["first", "doc_id"], "left_anti"), "rest")
     if not rest.isEmpty():
         more = _compare(rest, sets).where(near).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
