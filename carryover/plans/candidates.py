@@ -196,25 +196,13 @@ def candidate_sides(run: MigrationRun, mask: bool) -> tuple[DataFrame, DataFrame
     return person, reqs
 
 
-def candidate_rows(
-    run: MigrationRun,
-    applications: DataFrame,
-    cohort: DataFrame | None,
-    mask: bool,
-    sides: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
+def candidate_rows(run: MigrationRun, applications: DataFrame, person: DataFrame) -> DataFrame:
     """Candidate export rows before duplicate removal.
 
-    ``applications`` may be the batch table or a stream of its rows; every other input is
-    read as it stands, so the same plan serves the batch export and its incremental variant
-    (which passes ``sides`` computed once instead of once per micro-batch).
+    ``applications`` are those of the exported profiles, joined to the requisition side of
+    :func:`candidate_sides`, and may be a stream; ``person`` is the other side.
     """
-    person, reqs = sides if sides is not None else candidate_sides(run, mask)
-    apps = restrict_to(applications.select("cand_profile_id", "req_id", "folder_id", "created_on"), cohort,
-                       "cand_profile_id")
-    a = apps.join(reqs, on="req_id", how="inner")
-    a = with_stage(run, a, "inner")
-    a = a.join(person, on="cand_profile_id", how="inner")
+    a = with_stage(run, applications, "inner").join(person, on="cand_profile_id", how="inner")
     return a.select(
         F.col("cand_id").alias("CANDID"),
         F.col("cand_profile_id").alias("CANDPROFILEID"),
@@ -229,4 +217,5 @@ def candidate_rows(
 def candidate_export(run: MigrationRun, mask: bool | None = None) -> DataFrame:
     """Candidate migration file rows: distinct over all columns, after masking when on."""
     mask = run.options.mask if mask is None else mask
-    return candidate_rows(run, run.export_applications, None, mask).distinct()
+    person, reqs = candidate_sides(run, mask)
+    return candidate_rows(run, run.export_applications.join(reqs, on="req_id", how="inner"), person).distinct()

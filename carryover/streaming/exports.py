@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import ntz
+from carryover.operators.joins import restrict_to
 from carryover.plans.candidates import candidate_rows, candidate_sides
 from carryover.plans.mail import email_rows, format_email_rows, profile_applications
 from carryover.plans.run import MigrationRun
 from carryover.session import FileSystem, materialize
 from carryover.streaming.keyed import KeyedTable
 
+REQ_COPIES = 16
+
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of one table (a folder of files, or a single file).
@@ -34,23 +37,45 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once; the stream's state holds a digest of it, not the row."""
+    digest = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    return rows.withColumn("__row", digest).dropDuplicates(["__row"]).drop("__row")
+
+
+def _with_requisition(applications: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Join a stream of applications to the requisitions, whose rows are copied ``REQ_COPIES`` times:
+    adaptive execution does not split hot keys in a stateful stream, and one requisition may hold
+    a large share of the applications."""
+    copies = reqs.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(REQ_COPIES - 1))))
+    copy = F.pmod(F.xxhash64("cand_profile_id", "created_on"), F.lit(REQ_COPIES)).cast("int")
+    return applications.withColumn("__copy", copy).join(copies, ["req_id", "__copy"]).drop("__copy")
+
+
 def candidate_export_stream(
     run: MigrationRun, applications_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the candidate file's rows current as application rows arrive.
 
-    The cohorts come from the applications table as it stands; they and the people and
-    requisition sides are checkpointed once when the query starts, so each micro-batch only
-    joins its new applications to stored tables, and streaming
-    de-duplication adds each distinct row to the output exactly once.  The query processes
-    everything available and stops; restarting it with the same ``checkpoint`` resumes.
+    A profile enters the cohort with its first application to a cohort requisition.  The stream of
+    such profiles is joined to the stream of all applications, whose state keeps the earlier ones
+    waiting, so the result depends neither on the order of arrival nor on batches or restarts.
+    The people and requisition sides are checkpointed once when the query starts, and each
+    distinct row is added to the output exactly once.  The query processes everything available
+    and stops; restarting it with the same ``checkpoint`` resumes.
     """
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
-    person, reqs = candidate_sides(run, run.options.mask)
-    sides = (materialize(person), materialize(reqs))
-    apps = stream_table(spark, applications_path, run.tables.applications.schema, max_files_per_trigger)
-    rows = candidate_rows(run, apps, run.export_profiles, run.options.mask, sides).dropDuplicates()
+    person, reqs = (materialize(side) for side in candidate_sides(run, run.options.mask))
+
+    def arriving(*columns: str) -> DataFrame:
+        return stream_table(spark, applications_path, run.tables.applications.schema, max_files_per_trigger).select(*columns)
+
+    apps = arriving("cand_profile_id", "req_id", "folder_id", "created_on")
+    if run.export_requisitions is not None:
+        entered = restrict_to(arriving("cand_profile_id", "req_id"), run.export_requisitions, "req_id")
+        apps = apps.join(entered.select("cand_profile_id").dropDuplicates(), "cand_profile_id")
+    rows = _distinct_rows(candidate_rows(run, _with_requisition(apps, reqs), person))
     query = (
         rows.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
@@ -72,7 +97,7 @@ def email_export_stream(
         profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
     applied = materialize(profile_applications(run, profiles))
     messages = stream_table(spark, messages_path, run.tables.messages.schema, max_files_per_trigger)
-    rows = format_email_rows(email_rows(run, messages, run.options.mask, applied).dropDuplicates())
+    rows = format_email_rows(_distinct_rows(email_rows(run, messages, run.options.mask, applied)))
     query = (
         rows.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)

@@ -51,6 +51,18 @@ def test_candidate_stream_equals_batch_across_restarts(spark, scratch, sf001):
     assert bag(got) == bag(candidates.candidate_export(run))
 
 
+def test_candidate_stream_adds_earlier_applications_of_profiles_that_enter_later(spark, scratch, sf001):
+    """The applications table itself holds only what has arrived when the stream starts."""
+    parts = split_table(spark, f"{sf001}/applications.parquet", os.path.join(scratch, "split"), 3)
+    source = os.path.join(scratch, "source")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for upto in (1, 3):
+        stage(parts, source, upto)
+        run = MigrationRun.open(spark, sf001).with_table("applications", spark.read.parquet(source))
+        got = candidate_export_stream(run, source, out, ck)
+        assert bag(got) == bag(candidates.candidate_export(run))
+
+
 def test_mail_stream_merges_redeliveries(spark, scratch, sf001):
     run = MigrationRun.open(spark, sf001)
     parts = split_table(spark, f"{sf001}/messages.parquet", os.path.join(scratch, "split"), 3)
