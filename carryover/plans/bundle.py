@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from carryover.plans import attachments, candidates, fields, history, mail, requisitions, roles, rules
-from carryover.plans.checks import input_schema_check, require_valid_inputs
+from carryover.plans.checks import input_schema_check, require_declared_types, require_valid_inputs
 from carryover.plans.run import MigrationRun
 from carryover.session import FileSystem
 from carryover.sources.delimited import write_delimited
@@ -85,6 +85,7 @@ def run_bundle(
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
     if check_inputs:
+        require_declared_types(run.tables)
         require_valid_inputs(input_schema_check(run))
     fs = FileSystem(spark, out_dir)
     fs.mkdirs(out_dir)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.plans.candidates import workflow_stage_translation
+from carryover.operators.mapping import labels
+from carryover.plans.candidates import requisition_workflows, with_stage
 from carryover.plans.requisitions import REQUISITION_CODES
 from carryover.plans.run import MigrationRun
-from carryover.sources.tables import DECLARED_COLUMNS, UNIQUE_KEY_TABLES
+from carryover.sources.tables import COLUMN_TYPES, DECLARED_COLUMNS, UNIQUE_KEY_TABLES, InputTables
 
 # Child column -> parent key relations whose broken references vanish from inner-joined exports.
 RELATIONS = (
@@ -30,16 +31,20 @@ RELATIONS = (
 
 
 def orphan_references_report(run: MigrationRun) -> DataFrame:
-    """(relation, orphan_rows, orphan_keys) for every relation, also when nothing is orphaned."""
+    """(relation, orphan_rows, orphan_keys) for every relation, also when nothing is orphaned.
+
+    Rows are counted per key before the keys meet the parent table.
+    """
     parts = []
     for child, col, parent, key in RELATIONS:
-        refs = run.tables.table(child).select(F.col(col).alias("__ref")).where(F.col("__ref").isNotNull())
+        refs = (run.tables.table(child).select(F.col(col).alias("__ref")).where(F.col("__ref").isNotNull())
+                .groupBy("__ref").agg(F.count(F.lit(1)).alias("n")))
         keys = run.tables.table(parent).select(F.col(key).alias("__ref"))
         orphans = refs.join(keys, "__ref", "left_anti")
         parts.append(orphans.agg(
             F.lit(f"{child}.{col} -> {parent}.{key}").alias("relation"),
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.count_distinct("__ref").alias("orphan_keys"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_keys"),
         ))
     return reduce(DataFrame.unionByName, parts)
 
@@ -85,6 +90,22 @@ def input_schema_check(run: MigrationRun) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def require_declared_types(tables: InputTables) -> None:
+    """Stop the run when a declared column has another type than the exports are written for.
+
+    Only schemas are read.  Missing columns are :func:`input_schema_check`'s to report.
+    """
+    changed = []
+    for name, declared in DECLARED_COLUMNS.items():
+        found = {f.name.lower(): f.dataType.simpleString() for f in tables.table(name).schema.fields}
+        for column in declared:
+            want = COLUMN_TYPES.get(column, "string")
+            if found.get(column, want) != want:
+                changed.append(f"{name}.{column} is {found[column]}, not {want}")
+    if changed:
+        raise ValueError(f"input columns changed their type: {', '.join(changed)}")
+
+
 def require_valid_inputs(report: DataFrame) -> None:
     """Stop the run when any check of :func:`input_schema_check` failed."""
     bad = report.where(F.col("failures") > 0).collect()
@@ -94,55 +115,56 @@ def require_valid_inputs(report: DataFrame) -> None:
 
 
 def code_usage(run: MigrationRun) -> DataFrame:
-    """(domain, source_id) for every row use of a legacy code, after the export's defaults."""
+    """(domain, source_id, rows_using) of every legacy code, after the export's defaults.
+
+    Each table is read once: a row gives its (domain, id) pairs, which are counted map-side, so a
+    code used by a third of all rows costs no more than any other.  The default for ids without a
+    label is applied to the few counted ids.
+    """
     t, o = run.tables, run.options
-    c = t.candidates
-    loc = o.locale_id
-
-    def known(list_name: str, col: str) -> DataFrame:
-        lab = t.lookups.where((F.col("list_name") == F.lit(list_name)) & (F.col("locale_id") == F.lit(loc))).select(
-            F.col("value_id").alias(col), F.lit(True).alias(f"__k_{col}"))
-        return lab
-
-    cc = c.select("cand_id", "gender_type_id", "disability_status_id", "veteran_status_id", "race_type_ids")
-    cc = cc.join(known("DisabilityStatus", "disability_status_id"), "disability_status_id", "left")
-    cc = cc.join(known("VeteranStatus", "veteran_status_id"), "veteran_status_id", "left")
-    uses = [
-        cc.select(F.lit("Gender").alias("domain"),
-                  F.coalesce("gender_type_id", F.lit(o.unknown_gender_id)).alias("source_id")),
-        cc.select(F.explode_outer(F.array_distinct("race_type_ids")).alias("race")).select(
-            F.lit("Race").alias("domain"), F.coalesce("race", F.lit(o.unknown_race_id)).alias("source_id")),
-        cc.select(F.lit("OFCCPPreOfferDisabilityStatus").alias("domain"),
-                  F.when(F.col("__k_disability_status_id"), F.col("disability_status_id"))
-                  .otherwise(F.lit(o.unknown_ofccp_id)).alias("source_id")),
-        cc.select(F.lit("OFCCPVeteranStatus").alias("domain"),
-                  F.when(F.col("__k_veteran_status_id"), F.col("veteran_status_id"))
-                  .otherwise(F.lit(o.unknown_ofccp_id)).alias("source_id")),
-        t.profiles.select(F.lit("SourceReferringType").alias("domain"),
-                          F.col("source_referring_type_id").alias("source_id")),
+
+    def uses(table: DataFrame, codes: dict[str, Column], more: Column | None = None) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(d).alias("domain"), c.alias("source_id")) for d, c in codes.items()])
+        pair = F.explode(pairs if more is None else F.concat(pairs, more)).alias("use")
+        return table.select(pair).groupBy("use.domain", "use.source_id").agg(F.count(F.lit(1)).alias("n"))
+
+    ids = F.array_distinct("race_type_ids")
+    races = F.transform(F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(None).cast("long"))), lambda race: F.struct(
+        F.lit("Race").alias("domain"), F.coalesce(race, F.lit(o.unknown_race_id).cast("long")).alias("source_id")))
+    people = uses(t.candidates, {
+        "Gender": F.coalesce("gender_type_id", F.lit(o.unknown_gender_id).cast("long")),
+        "OFCCPPreOfferDisabilityStatus": F.col("disability_status_id"),
+        "OFCCPVeteranStatus": F.col("veteran_status_id"),
+    }, races)
+    lists = {"OFCCPPreOfferDisabilityStatus": "DisabilityStatus", "OFCCPVeteranStatus": "VeteranStatus"}
+    known = reduce(DataFrame.unionByName, [
+        labels(t.lookups, name, o.locale_id, "source_id", {"value_id": "known"}).withColumn("domain", F.lit(domain))
+        for domain, name in lists.items()])
+    people = people.join(known, ["domain", "source_id"], "left").withColumn("source_id", F.when(
+        F.col("domain").isin(list(lists)), F.coalesce("known", F.lit(o.unknown_ofccp_id))).otherwise(F.col("source_id")))
+    counted = [
+        people.drop("known"),
+        uses(t.profiles, {"SourceReferringType": F.col("source_referring_type_id")}),
+        uses(t.requisitions, {domain: F.col(column) for domain, column, _ in REQUISITION_CODES}),
     ]
-    r = t.requisitions
-    for domain, col, _ in REQUISITION_CODES:
-        uses.append(r.select(F.lit(domain).alias("domain"), F.col(col).alias("source_id")))
-    return reduce(DataFrame.unionByName, uses).where(F.col("source_id").isNotNull())
+    return (reduce(DataFrame.unionByName, counted).where(F.col("source_id").isNotNull())
+            .groupBy("domain", "source_id").agg(F.sum("n").alias("rows_using")))
 
 
 def unmapped_code_report(run: MigrationRun) -> DataFrame:
-    """(domain, source_id, rows_using) for codes used by the data that no mapping line translates.
-
-    Usage is counted with a map-side combining aggregation, then checked against the small
-    mapping, so a code used by a third of all rows costs no more than any other.
-    """
-    counts = code_usage(run).groupBy("domain", "source_id").agg(F.count(F.lit(1)).alias("rows_using"))
+    """(domain, source_id, rows_using) for codes used by the data that no mapping line translates."""
     mapped = run.code_mapping.select("domain", "source_id")
-    return counts.join(mapped, ["domain", "source_id"], "left_anti")
+    return code_usage(run).join(mapped, ["domain", "source_id"], "left_anti")
 
 
 def stage_mapping_gaps(run: MigrationRun) -> DataFrame:
     """(workflow_label, folder_label, missing, applications) for label pairs the workflow
-    sheet cannot translate; null labels form their own group."""
-    w = workflow_stage_translation(run).where(F.col("pipeline").isNull() | F.col("stage").isNull())
+    sheet cannot translate; null labels form their own group.
+
+    Applications are counted per requisition and folder first; only the counts are translated.
+    """
+    counts = run.tables.applications.groupBy("req_id", "folder_id").agg(F.count(F.lit(1)).alias("n"))
+    w = with_stage(run, counts.join(requisition_workflows(run), on="req_id", how="inner"))
+    w = w.where(F.col("pipeline").isNull() | F.col("stage").isNull())
     w = w.withColumn("missing", F.when(F.col("pipeline").isNull(), F.lit("pipeline")).otherwise(F.lit("stage")))
-    return w.groupBy("workflow_label", "folder_label", "missing").agg(
-        F.count(F.lit(1)).alias("applications")
-    )
+    return w.groupBy("workflow_label", "folder_label", "missing").agg(F.sum("n").alias("applications"))

@@ -59,6 +59,33 @@ DECLARED_COLUMNS: dict[str, tuple[str, ...]] = {
     "sheet_rows": ("sheet", "ordinal", "key1", "key2", "value1", "value2", "include"),
 }
 
+# Types of the declared columns that are not text; a column name has one type in all tables.
+COLUMN_TYPES: dict[str, str] = {
+    name: kind
+    for kind, names in {
+        "bigint": (
+            "cand_id", "country_id", "gender_type_id", "disability_status_id", "veteran_status_id",
+            "cand_profile_id", "source_referring_type_id", "resume_id", "resume_attachment_id",
+            "req_id", "folder_id", "created_by_user_id", "workflow_id", "location_id",
+            "req_status_id", "emp_duration_type_id", "education_type_id", "experience_type_id",
+            "position_category_id", "cf_job_family_id", "cf_job_function_id", "log_entry_type_id",
+            "message_id", "organization_id", "cand_attachment_id", "attachment_type_id", "user_id",
+            "role_id", "value_id", "locale_id", "parent_value_id", "field_def_id",
+            "parent_field_def_id", "hierarchy_type", "ordinal",
+        ),
+        "timestamp_ntz": (
+            "created_on", "modified_on", "sent_on", "cf_available_from", "start_date", "end_date",
+            "graduation_date", "recruit_start_date", "recruit_end_date",
+        ),
+        "decimal(19,4)": ("salary_low", "salary_high", "cf_min_salary", "cf_max_salary"),
+        "boolean": ("is_static", "is_active", "has_gui"),
+        "array<bigint>": ("race_type_ids", "candidate_ids", "req_ids", "role_type_ids"),
+        "array<struct<phone_id:bigint,phone:string,is_primary:boolean>>": ("phones",),
+        "array<struct<user_id:bigint,role_type_id:bigint,is_primary:boolean>>": ("staff",),
+    }.items()
+    for name in names
+}
+
 # Tables whose first column is a key that must be unique.
 UNIQUE_KEY_TABLES: tuple[str, ...] = (
     "candidates", "profiles", "requisitions", "attachments", "staff_users", "field_defs",

@@ -5,9 +5,11 @@ All rows are made up for these tests.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from carryover.functions.dates import legacy_datetime_text, ntz, us_datetime_text
 from carryover.operators.joins import join_within
@@ -84,3 +86,15 @@ def test_a_failing_export_stops_the_run(spark, sf001, scratch, monkeypatch):
 
 def test_column_names_differ_when_case_is_ignored():
     assert _unique_names(["Salary", "salary", "salary_2", "CandID"], ["CandID"]) == ["Salary", "salary_2", "salary_2_2", "CandID_2"]
+
+
+@pytest.mark.parametrize("column, message", [
+    ("CAST(req_id AS STRING)", "requisition_log.req_id is string, not bigint"),
+    ("CAST(NULL AS BIGINT)", "requisition_log.null_key"),
+])
+def test_changed_types_and_missing_keys_stop_the_run_before_it_writes(spark, sf001, scratch, column, message):
+    run = MigrationRun.open(spark, sf001)
+    log = run.tables.requisition_log.withColumn("req_id", F.expr(column))
+    with pytest.raises(ValueError, match=message):
+        bundle.run_bundle(run.with_table("requisition_log", log), f"{scratch}/out", only=["emails.csv"])
+    assert not os.path.exists(f"{scratch}/out")
