@@ -133,9 +133,11 @@ def scan_text(text: str | None) -> tuple:
     base: set[str] = set()
     labels: set[str] = set()
     expressions: list[str] = []
+    spaces = counted = 0  # up to the last place of a phrase
     for end, phrase in _automaton().iter(normal):
         if phrase in BASE_PHRASES:
-            places.append(normal.count(" ", 0, end - len(phrase)) - 1)
+            spaces, counted = spaces + normal.count(" ", counted, end), end
+            places.append(spaces - len(phrase.split()))
             base.add(BASE_PHRASES[phrase])
         elif phrase != TAG:
             labels.add(MORE_PHRASES[phrase])
