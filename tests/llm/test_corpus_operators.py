@@ -129,10 +129,21 @@ def test_licence_expressions_and_notices():
     assert licenses.evaluate("GPL-2.0 WITH Classpath-exception-2.0")[1] == licenses.FREEDOM["gpl"]
     assert licenses.evaluate("MIT OR (") == (set(), licenses.UNKNOWN)
     found = licenses.scan_text("Under the\nMIT-License; mit license. SPDX-License-Identifier: Apache-2.0\n")
-    assert found[:6] == (10, 2, 2, 5, "mit", "apache,mit") or found[1:5] == (2, 2, 4, "mit")
+    assert found[:6] == (12, 2, 2, 4, "mit", "apache,mit")
     assert licenses.scan_text(None)[:4] == (0, 0, None, None)
 
 
+def test_licence_scan_keeps_odd_rows_and_counts_like_a_plain_search(odd_docs, no_docs):
+    assert licenses.scan_licenses(odd_docs).count() == len(TEXTS) + 2 and licenses.scan_licenses(no_docs).count() == 0
+    rng = random.Random(9)
+    for _ in range(300):
+        words = [rng.choice(("GNU", "general", "public", "license", "MIT", "cc", "by", "Apache", "été")) for _ in range(rng.randrange(60))]
+        low = [w.lower() for w in words]
+        want = sorted(i for p in licenses.BASE_PHRASES for i in range(len(low)) if low[i:i + len(p.split())] == p.split())
+        n_words, n_base, first, last = licenses.scan_text("-".join(words))[:4]
+        assert (n_words, n_base, first, last) == (len(words), len(want), min(want, default=None), max(want, default=None))
+
+
 def test_text_statistics_by_hand(odd_docs, no_docs):
     rows = {r["doc_id"]: r for r in quality.text_statistics(odd_docs, "doc_id").collect()}
     line = rows[5]
@@ -143,6 +154,17 @@ def test_text_statistics_by_hand(odd_docs, no_docs):
     assert quality.judge(no_docs, labels.limit(0)).count() == 0
 
 
+def test_good_documents_keep_all_columns(spark, odd_docs, no_docs):
+    good = "every one of these twelve plain words stands here just a single time"
+    docs = odd_docs.union(spark.createDataFrame([(50, good, "s", "a", "b", "c"), (50, "short", "s", "a", "b", "c"), (None, good, None, None, None, None)], SCHEMA))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    kept = quality.keep_good(docs.withColumn("n_words", F.lit("clash")), labels)
+    assert kept.columns == [*docs.columns, "n_words"]
+    assert {(50, good, "s", "a", "b", "c", "clash"), (None, good, None, None, None, None, "clash")} <= set(map(tuple, kept.collect()))
+    assert kept.where("text = 'short' or text is null or text = 'one'").isEmpty()
+    assert quality.keep_good(no_docs, labels).isEmpty()
+
+
 def test_rules_hold_on_unseen_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     seen = labels.where("doc_id % 2 = 0")
