@@ -60,8 +60,8 @@ def candidate_export_stream(
     A profile enters the cohort with its first application to a cohort requisition.  The stream of
     such profiles is joined to the stream of all applications, whose state keeps the earlier ones
     waiting, so the result depends neither on the order of arrival nor on batches or restarts.
-    The people and requisition sides are checkpointed once when the query starts, and each
-    distinct row is added to the output exactly once.  The query processes everything available
+    The people, the requisitions and their cohort are read once when the query starts; use a new
+    output and checkpoint after they change.  Each distinct row is added to the output exactly once.  The query processes everything available
     and stops; restarting it with the same ``checkpoint`` resumes.
     """
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
