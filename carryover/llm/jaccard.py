@@ -81,6 +81,11 @@ def signatures(hashes: np.ndarray, like: Likeness) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *[lists for lists, _ in levels(hashes, like)]])
 
 
+def _digest(hashes: np.ndarray) -> tuple[int, int, int]:
+    """Size and two sums of a set: equal for equal sets, and in practice only for them."""
+    return len(hashes), *(int(h.sum(dtype=np.uint64).view(np.int64)) for h in (hashes, mixed(hashes, 11)))
+
+
 def _per_text(docs: DataFrame, like: Likeness, schema: str, of) -> DataFrame:
     """``doc_id`` and the columns ``of(set)`` gives, per row of ``docs (doc_id, text)``."""
     names = [c.split()[0] for c in schema.split(", ")]
@@ -190,8 +195,7 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     nothing.  Rows that share an id are one document, which links by its smallest set.  A row
     without an id has no component.
     """
-    documents = stored(_per_text(docs, like, "n_shingles long, sum long, mix long", lambda s: (
-        len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(mixed(s, 11).sum(dtype=np.uint64).view(np.int64)))), "documents")
+    documents = stored(_per_text(docs, like, "n_shingles long, sum long, mix long", _digest), "documents")
     known = documents.where("doc_id is not null and n_shingles > 0")
     key = F.struct("n_shingles", "sum", "mix")
     of_id = known.groupBy("doc_id").agg(F.min(key).alias("set"))
@@ -199,16 +203,16 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     same = stored(of_id.join(equal, "set").where("doc_id <> same_as").select("doc_id", "same_as"), "equal-sets")
     only = docs.where("doc_id is not null").join(same, "doc_id", "left_anti")
 
-    def one_set(rows: DataFrame, column: str) -> DataFrame:
-        """Rows that share an id have one set between them."""
-        return rows.groupBy("doc_id").agg(F.min(column).alias(column))
-
     entries = _per_text(only, like, "lists array<long>", lambda s: (signatures(s, like).view(np.int64),))
     lists = stored(_lists(entries.select(F.explode("lists").alias("list"), "doc_id")), "lists")
     pairs = stored(lists.select("first", "doc_id").distinct(), "pairs")
     involved = pairs.select("doc_id").union(pairs.select("first")).distinct()
     texts = only.join(involved, "doc_id", "left_semi")
-    sets = stored(one_set(_per_text(texts, like, "hashes binary", lambda s: (s.tobytes(),)), "hashes"), "sets")
+    sets = _per_text(texts, like, "n_shingles long, sum long, mix long, hashes binary", lambda s: (*_digest(s), s.tobytes()))
+    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        smallest = F.min(F.struct("n_shingles", "sum", "mix", "hashes"))
+        sets = sets.where("n_shingles > 0").groupBy("doc_id").agg(smallest.alias("set")).select("doc_id", "set.hashes")
+    sets = stored(sets.select("doc_id", "hashes"), "sets")
 
     near = F.lit(100 - like.percent) * (F.col("first_size") + F.col("size")) >= F.lit(100 + like.percent) * F.col("distance")
     compared = stored(_compare(pairs, sets), "compared")
