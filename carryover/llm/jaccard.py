@@ -127,7 +127,8 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     One copy of a first set meets up to about ``MEMBERS`` others, so a popular one is shared out.
     """
     slices = pairs.groupBy("first").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("slices"))
-    salted = pairs.join(slices, "first").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int"))
+    slice_ = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int").alias("slice")
+    salted = stored(pairs.join(slices, "first").select("first", slice_, "doc_id"), "slices")
     members = salted.join(sets, "doc_id").select("first", "slice", F.lit(True).alias("member"), "doc_id", "hashes")
     firsts = (slices.select("first", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
               .join(sets.withColumnRenamed("doc_id", "first"), "first")
@@ -206,7 +207,8 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     entries = _per_text(only, like, "lists array<long>", lambda s: (signatures(s, like).view(np.int64),))
     lists = stored(_lists(entries.select(F.explode("lists").alias("list"), "doc_id")), "lists")
     pairs = stored(lists.select("first", "doc_id").distinct(), "pairs")
-    involved = pairs.select("doc_id").union(pairs.select("first")).distinct()
+    # Stored ids have a known size, so Spark need not shuffle the texts to learn that the ids are few.
+    involved = stored(pairs.select("doc_id").union(pairs.select("first")).distinct(), "involved")
     texts = only.join(involved, "doc_id", "left_semi")
     sets = _per_text(texts, like, "n_shingles long, sum long, mix long, hashes binary", lambda s: (*_digest(s), s.tobytes()))
     if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -223,8 +225,8 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     member = (lists.select("list", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = (member.join(mixed_lists.select("list"), "list", "left_semi").groupBy("doc_id", "component")
-             .agg(F.collect_set("list").alias("lists")))
+    open_ = stored(member.join(mixed_lists.select("list"), "list", "left_semi").groupBy("doc_id", "component")
+                   .agg(F.collect_set("list").alias("lists")), "open")
     rest = stored(_rare_pairs(open_.join(sets, "doc_id"), like).join(pairs, ["first", "doc_id"], "left_anti"), "rest")
     if not rest.isEmpty():
         more = _compare(rest, sets).where(near).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
