@@ -51,8 +51,8 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source"
     frequent = long_.groupBy("line").count().where(F.col("count") >= sites).select("line")
     places = stored(long_.join(frequent, "line", "left_semi"), "frequent-lines")
     found = boilerplate_lines(places.select("line", "site"), sites).select("line")
-    cut = (places.join(found, "line", "left_semi").groupBy(F.col("row").alias("_row"))
-           .agg(F.collect_set("line").alias("_cut")))
+    cut = stored(places.join(found, "line", "left_semi").groupBy(F.col("row").alias("_row"))
+                 .agg(F.collect_set("line").alias("_cut")), "cut")
     marked = docs.join(cut, F.xxhash64("doc_id", "text") == F.col("_row"), "left")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda x: ~F.array_contains("_cut", _line_key(x)))

@@ -18,7 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows once to the shared work folder and read them back.
 
     Later steps read only the columns they need, and a lost executor costs a re-read of shared
-    files, not a recomputation from the sources.
+    files, not a recomputation from the sources.  A stored step also has a known size, so a join of
+    few rows with texts is planned as a broadcast from the start and the texts are not shuffled.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)

@@ -108,7 +108,7 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
 
     Rows that share an id and a source are taken together, as often as the first of them.
     """
-    plan = (mixing_plan(docs, seed).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
-            .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    plan = stored(mixing_plan(docs, seed).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
+                  .agg(F.max("copies").alias("_copies")).where("_copies > 0"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
     return (docs.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

@@ -214,7 +214,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     tagged = docs.withColumn("_text_hash", F.xxhash64("text"))
     statistics = stored(text_statistics(tagged, "doc_id", "_text_hash"), "statistics")
-    good = (statistics.where(~base_failed() & decision(learn_rules(statistics, labels)).isNull())
-            .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct())
+    good = stored(statistics.where(~base_failed() & decision(learn_rules(statistics, labels)).isNull())
+                  .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct(), "good")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
     return tagged.join(good, same, "left_semi").select(*docs.columns)
