@@ -128,11 +128,10 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
     slices = pairs.groupBy("first").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("slices"))
     slice_ = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int").alias("slice")
-    salted = stored(pairs.join(slices, "first").select("first", slice_, "doc_id"), "slices")
-    members = salted.join(sets, "doc_id").select("first", "slice", F.lit(True).alias("member"), "doc_id", "hashes")
-    firsts = (slices.select("first", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-              .join(sets.withColumnRenamed("doc_id", "first"), "first")
-              .select("first", "slice", F.lit(False).alias("member"), F.col("first").alias("doc_id"), "hashes"))
+    members = pairs.join(slices, "first").select("first", slice_, F.lit(True).alias("member"), "doc_id")
+    firsts = slices.select("first", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), F.lit(False), F.col("first"))
+    # Both in one join, so that the sets are shuffled once at most.
+    meet = stored(members.union(firsts), "slices").join(sets, "doc_id").select("first", "slice", "member", "doc_id", "hashes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_id, held = None, np.zeros(0, np.uint64)
@@ -149,7 +148,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5,
                                              ["first", "doc_id", "first_size", "size", "distance"])
 
-    return (members.union(firsts).repartition("first", "slice").sortWithinPartitions("first", "slice", "member")
+    return (meet.repartition("first", "slice").sortWithinPartitions("first", "slice", "member")
             .mapInArrow(run, "first long, doc_id long, first_size long, size long, distance long"))
 
 
