@@ -60,24 +60,26 @@ def dense_positions(df: DataFrame, group: list[str], key: Column, name: str, sli
             .drop("_slice", "_row", "_s", "_start", *[f"_g{i}" for i in range(len(group))]))
 
 
-def components(links: DataFrame, rounds: int = 50) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links (a, b)``: one row (id, component) per linked id.
 
     The component is its smallest id.  Every round each id takes the smallest label among its own
-    and its neighbours', then the label of that label, so chains shorten by half; labels are
-    combined before each shuffle.  Only a count reaches the driver.
+    and its neighbours', and passes it to the id that was its label before; then it takes the label
+    of its label.  So long chains settle in few rounds, in whatever order their ids stand.  Labels
+    are combined before each shuffle, and only whether one has moved reaches the driver.
     """
     both = stored(links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
-    for _ in range(rounds):
-        near = (both.join(labels, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "component")
-                .union(labels).groupBy("id").agg(F.min("component").alias("next")))
+    while True:
+        own = labels.select("id", "component", F.col("component").alias("old"))
+        near = (both.join(labels, F.col("b") == F.col("id")).select(F.col("a").alias("id"), "component", F.lit(None).alias("old"))
+                .union(own).groupBy("id").agg(F.min("component").alias("next"), F.max("old").alias("old")))
+        passed = F.struct(F.col("old").alias("id"), "next", F.lit(None).cast(labels.schema["id"].dataType).alias("old"))
+        told = F.when(F.col("next") < F.col("old"), F.array(F.struct("id", "next", "old"), passed)).otherwise(F.array(F.struct("id", "next", "old")))
+        lower = near.select(F.inline(told)).groupBy("id").agg(F.min("next").alias("next"), F.max("old").alias("old"))
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        shorter = (near.join(jump, "next", "left")
-                   .select("id", F.least("next", F.coalesce("further", "next")).alias("component")))
-        old = labels.select("id", F.col("component").alias("old"))
-        step = stored(shorter.join(old, "id").select("id", "component", (F.col("component") != F.col("old")).alias("moved")), "labels")
+        component = F.least("next", F.coalesce("further", "next"))
+        step = stored(lower.join(jump, "next", "left").select("id", component.alias("component"), (component != F.col("old")).alias("moved")), "labels")
         labels = step.select("id", "component")
         if step.where("moved").isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle in {rounds} rounds")

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carryover.llm import boilerplate, bpe, jaccard, licenses, mixing, perfect_hash, quality, sharding, surrogates, token_files, topk
+from carryover.llm import boilerplate, bpe, common, jaccard, licenses, mixing, perfect_hash, quality, sharding, surrogates, token_files, topk
 
 SCHEMA = "doc_id long, text string, source string, size string, hash string, component string"  # the last three clash with inner names
 TEXTS = [None, "", " \n ", "one", "a  b\n\n c \t d ", "same words in this text\nsame words in this text", "naïve café 12,5 €!" * 50,
@@ -62,6 +62,14 @@ def test_linked_documents_equal_all_pairs(spark):
     assert got == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_long_chains_are_one_component(spark):
+    ids = list(range(2000))
+    random.Random(0).shuffle(ids)
+    links = [(ids[i], ids[i + k]) for i in range(2000) for k in range(1, 9) if i + k < 2000] + [(5000, 5001)]
+    found = common.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [*((i, 0) for i in range(2000)), (5000, 5000), (5001, 5000)]
+
+
 def test_odd_rows_keep_their_place_in_the_join(odd_docs, no_docs):
     found = {r["doc_id"]: r["component_id"] for r in jaccard.linked_documents(odd_docs).collect()}
     assert found[3] == found[9] == 3 and found[1] == 1 and found[None] is None
