@@ -9,17 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.llm.common import WORD_GAP, stored
+from carryover.llm.common import WORD_GAP, bind, stored
 
 SITES = 8  # a line on so many sites is boilerplate
 WORDS = 3  # shorter lines recur by chance
+BLANKS = " \t\r\v\f"
 NEAR = 0.1  # estimates within this share of the threshold are counted exactly; 6 standard errors
 SKETCH_BITS = 12
 KEPT_SHARE = 0.5
 
 
-def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+def _lines(text: Column) -> Column:
+    """Position, key and the keys of both neighbours of every line with words; no key under ``WORDS`` words."""
+    trimmed = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x, F.lit(BLANKS)).alias("text")))
+    hashed = F.transform(F.filter(trimmed, lambda x: x["text"] != ""), lambda x: F.struct(
+        x["at"].alias("at"), F.xxhash64(x["text"]).alias("key"), (F.size(F.split(x["text"], WORD_GAP, WORDS)) < WORDS).alias("short")))
+    return bind(hashed, lambda h: F.transform(h, lambda x, j: F.struct(
+        x["at"].alias("at"), F.when(~x["short"], x["key"]).alias("line"),
+        F.get(h, j - 1)["key"].alias("before"), F.get(h, j + 1)["key"].alias("after"))))
 
 
 def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -39,28 +46,34 @@ def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus ``n_lines`` and ``n_removed``.
 
-    Lines match after trimming blanks; lines under ``WORDS`` words stay.  A text of which less than
-    ``KEPT_SHARE`` of the characters would remain is a copy of other documents, not a page with
-    boilerplate, and stays whole: removing near copies is another step's work.  Null texts stay
-    null with 0 lines.  Only documents with boilerplate are shuffled with their text when they are
-    few; all rows are kept, repeated ones too.
+    Lines match after trimming blanks.  A line on many sites that also has many different neighbours
+    on one side stands on pages of their own, and is cut everywhere.  One with the same few
+    neighbours may have spread with copies of a whole text: it is cut only where at least
+    ``KEPT_SHARE`` of the other characters remain, as removing near copies is another step's work.
+    Null texts stay null with 0 lines.  Only documents with boilerplate are shuffled with their text
+    when they are few; all rows are kept, repeated ones too.
     """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("text"))
-    long_ = rows.where(F.size(F.split(F.trim("text"), WORD_GAP, WORDS)) >= WORDS).select("row", "site", _line_key(F.col("text")).alias("line"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col(site).alias("site"), F.inline(_lines(F.col("text")))).where("line is not null")
     # A line on n sites stands in n documents at least, so rarer lines need no sketch.
-    frequent = long_.groupBy("line").count().where(F.col("count") >= sites).select("line")
-    places = stored(long_.join(frequent, "line", "left_semi"), "frequent-lines")
-    found = boilerplate_lines(places.select("line", "site"), sites).select("line")
-    cut = stored(places.join(found, "line", "left_semi").groupBy(F.col("row").alias("_row"))
-                 .agg(F.collect_set("line").alias("_cut")), "cut")
+    frequent = rows.groupBy("line").count().where(F.col("count") >= sites).select("line")
+    places = stored(rows.join(frequent, "line", "left_semi"), "frequent-lines")
+    found = stored(boilerplate_lines(places.select("line", "site"), sites).select("line"), "found")
+    spread = stored(places.join(found, "line", "left_semi"), "spread-lines")
+    beside = [boilerplate_lines(spread.select("line", F.coalesce(side, F.lit(0)).alias("site")), sites).select("line") for side in ("before", "after")]
+    varied = stored(beside[0].union(beside[1]).distinct().withColumn("varied", F.lit(True)), "varied")
+    cut = stored(spread.join(varied, "line", "left").groupBy(F.col("row").alias("_row"))
+                 .agg(F.collect_set(F.when(F.col("varied"), F.col("at"))).alias("_cut"),
+                      F.collect_set(F.when(F.col("varied").isNull(), F.col("at"))).alias("_copied")), "cut")
     marked = docs.join(cut, F.xxhash64("doc_id", "text") == F.col("_row"), "left")
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda x: ~F.array_contains("_cut", _line_key(x)))
-    shorter = marked.withColumn("_left", F.when(F.col("_cut").isNotNull(), left))
-    enough = F.char_length(F.array_join("_left", "\n")) >= KEPT_SHARE * F.char_length("text")
-    text = F.when(enough, F.array_join("_left", "\n")).otherwise(F.col("text"))
+    own = F.filter(lines, lambda x, i: ~F.array_contains("_cut", i))
+    least = F.filter(lines, lambda x, i: ~F.array_contains("_cut", i) & ~F.array_contains("_copied", i))
+    shorter = marked.withColumn("_own", own).withColumn("_least", least)
+    enough = F.char_length(F.array_join("_least", "\n")) >= KEPT_SHARE * F.char_length(F.array_join("_own", "\n"))
+    left = F.when(enough, F.col("_least")).otherwise(F.col("_own"))
+    text = F.when(F.col("_row").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    removed = F.when(enough, F.size(lines) - F.size("_left")).otherwise(0)
+    removed = F.when(F.col("_row").isNotNull(), F.size(lines) - F.size(left)).otherwise(0)
     return shorter.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                           n_lines.alias("n_lines"), removed.alias("n_removed"))
 

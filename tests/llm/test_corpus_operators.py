@@ -191,6 +191,12 @@ def test_boilerplate_goes_and_copies_stay(spark, no_docs):
     assert boilerplate.remove_boilerplate(no_docs).count() == 0
 
 
+def test_short_pages_lose_long_boilerplate(spark):
+    notice = "all rights are reserved here and the terms of use of this site apply to every page"
+    docs = spark.createDataFrame([(i, f"own text {i}\n{notice}", f"s{i}") for i in range(12)], "doc_id long, text string, source string")
+    assert {(r["text"], r["n_removed"]) for r in boilerplate.remove_boilerplate(docs).collect()} == {(f"own text {i}", 1) for i in range(12)}
+
+
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, "w " * rng.randrange(1, 60), f"s{i % 4}") for i in range(2000)], "doc_id long, text string, source string")
