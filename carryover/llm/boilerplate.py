@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carryover.llm.common import WORD_GAP, bind, stored
 
 SITES = 8  # a line on so many sites is boilerplate
-WORDS = 3  # shorter lines recur by chance
+WORDS = 3  # shorter lines recur by chance, so they count with the line before them
 BLANKS = " \t\r\v\f"
 NEAR = 0.1  # estimates within this share of the threshold are counted exactly; 6 standard errors
 SKETCH_BITS = 12
@@ -20,13 +20,16 @@ KEPT_SHARE = 0.5
 
 
 def _lines(text: Column) -> Column:
-    """Position, key and the keys of both neighbours of every line with words; no key under ``WORDS`` words."""
+    """Position, key and the keys of both neighbours of every line with words.
+
+    A line under ``WORDS`` words is keyed together with the line before it.
+    """
     trimmed = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x, F.lit(BLANKS)).alias("text")))
     hashed = F.transform(F.filter(trimmed, lambda x: x["text"] != ""), lambda x: F.struct(
         x["at"].alias("at"), F.xxhash64(x["text"]).alias("key"), (F.size(F.split(x["text"], WORD_GAP, WORDS)) < WORDS).alias("short")))
     return bind(hashed, lambda h: F.transform(h, lambda x, j: F.struct(
-        x["at"].alias("at"), F.when(~x["short"], x["key"]).alias("line"),
-        F.get(h, j - 1)["key"].alias("before"), F.get(h, j + 1)["key"].alias("after"))))
+        x["at"].alias("at"), F.when(x["short"], F.xxhash64(F.get(h, j - 1)["key"], x["key"])).otherwise(x["key"]).alias("line"),
+        F.get(h, j - F.when(x["short"], 2).otherwise(1))["key"].alias("before"), F.get(h, j + 1)["key"].alias("after"))))
 
 
 def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -53,7 +56,7 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, site: str = "source"
     Null texts stay null with 0 lines.  Only documents with boilerplate are shuffled with their text
     when they are few; all rows are kept, repeated ones too.
     """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col(site).alias("site"), F.inline(_lines(F.col("text")))).where("line is not null")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col(site).alias("site"), F.inline(_lines(F.col("text"))))
     # A line on n sites stands in n documents at least, so rarer lines need no sketch.
     frequent = rows.groupBy("line").count().where(F.col("count") >= sites).select("line")
     places = stored(rows.join(frequent, "line", "left_semi"), "frequent-lines")

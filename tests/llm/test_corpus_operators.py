@@ -197,6 +197,12 @@ def test_short_pages_lose_long_boilerplate(spark):
     assert {(r["text"], r["n_removed"]) for r in boilerplate.remove_boilerplate(docs).collect()} == {(f"own text {i}", 1) for i in range(12)}
 
 
+def test_short_lines_go_with_the_boilerplate_before_them(spark):
+    texts = [f"a long enough text of its own with number {i}\nRead more.\nall rights are reserved\nRead more." for i in range(12)]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r["text"] for r in boilerplate.remove_boilerplate(docs).collect()} == {t.rsplit("\n", 2)[0] for t in texts}
+
+
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, "w " * rng.randrange(1, 60), f"s{i % 4}") for i in range(2000)], "doc_id long, text string, source string")
