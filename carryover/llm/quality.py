@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carryover.llm.common import bind, stored, words
 
 WINDOW = 5  # words in a window that counts as repeated
+PIECE = 100  # words that are compared with each other for distinctness; a whole text repeats more words the longer it is
 
 # What the rules may look at: name -> expression over the statistics.
 FEATURES = {
@@ -28,7 +29,7 @@ FEATURES = {
     "marks_per_word": "n_marks / greatest(n_words, 1)",
     "capital_share": "n_capitals / greatest(word_chars, 1)",
     "repeated_share": "n_repeat_words / greatest(n_words, 1)",
-    "distinct_share": "n_distinct_words / greatest(n_words, 1)",
+    "distinct_share": "n_distinct_in_pieces / greatest(n_words, 1)",
     "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "words_per_line": "n_words / greatest(n_lines, 1)",
 }
@@ -76,6 +77,12 @@ def _repeated(hashes: Column) -> Column:
         bind(F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), marked)))
 
 
+def _distinct_in_pieces(hashes: Column) -> Column:
+    """Distinct words of every successive piece of the text, added up."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(PIECE))
+    return F.aggregate(starts, F.lit(0), lambda total, at: total + F.size(F.array_distinct(F.slice(hashes, at, F.lit(PIECE)))))
+
+
 def _only(text: Column, kept: str) -> Column:
     """How many characters of the class ``kept`` the text has."""
     return F.char_length(F.regexp_replace(text, f"[^{kept}]+", ""))
@@ -90,13 +97,13 @@ def text_statistics(docs: DataFrame, *keep: str, text: str = "text") -> DataFram
     by_word = bind(words(t), lambda w: F.struct(
         F.size(w).alias("n_words"), F.char_length(F.array_join(w, "")).alias("word_chars"),
         bind(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.struct(
-            F.size(F.array_distinct(h)).alias("n_distinct_words"), _repeated(h).alias("n_repeat_words"))).alias("h")))
+            _distinct_in_pieces(h).alias("n_distinct_in_pieces"), _repeated(h).alias("n_repeat_words"))).alias("h")))
     by_line = bind(F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     counted = docs.select(*keep, by_word.alias("_w"), by_line.alias("_l"), _only(t, "#*$%&|<>").alias("n_symbols"),
                           _only(t, "!?").alias("n_marks"), _only(t, r"\p{Lu}").alias("n_capitals"))
     counts = ["_w.n_words", "_w.word_chars", "n_symbols", "_l.n_dup_lines", "_w.h.n_repeat_words",
-              "_w.h.n_distinct_words", "_l.n_lines", "n_marks", "n_capitals"]
+              "_w.h.n_distinct_in_pieces", "_l.n_lines", "n_marks", "n_capitals"]
     return counted.select(*keep, *[F.col(c).cast("long").alias(c.split(".")[-1]) for c in counts])
 
 

@@ -181,6 +181,20 @@ def test_rules_hold_on_unseen_labels(spark, sf001):
     assert right > 0.9
 
 
+def test_long_clean_text_is_kept(spark):
+    rng = random.Random(4)
+
+    def text(n_words: int, vocabulary: int) -> str:
+        return " ".join(f"w{1000 + rng.randrange(vocabulary)}" for _ in range(n_words))
+
+    docs = [(i, text(rng.randrange(100, 300), 40 if i % 2 else 3000)) for i in range(300)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id long, quality int")
+    judged = quality.judge(spark.createDataFrame([*docs, (300, text(20_000, 3000))], "doc_id long, text string"), labels)
+    kept = {r["doc_id"] for r in judged.where("kept").collect()}
+    # Thresholds are values of the labelled texts, so the one text that lies on the threshold stays.
+    assert {*range(0, 301, 2)} <= kept and sum(i % 2 for i in kept) <= 1
+
+
 def test_boilerplate_goes_and_copies_stay(spark, no_docs):
     own = [(i, f"text number {i} of its own and long enough\nall rights are reserved here", f"s{i}") for i in range(12)]
     copies = [(100 + i, "the very same words\non every single site", f"s{i}") for i in range(12)]
