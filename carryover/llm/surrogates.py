@@ -49,7 +49,8 @@ ENTITY = "|".join(PATTERNS)
 # Every find has one of these; most texts have none and need no closer look.
 HINT = rf"[@\d]|(?:{_TITLE})\.? \p{{Lu}}|[a-fA-F]{{32}}"
 _ATTEMPTS = 50
-_FORM_OF_ADDRESS = r"^\S+ "
+_FORM_OF_ADDRESS = rf"^(?:{_TITLE})\.? "
+_FAMILY_NAME = r"[^ ]+$"
 
 
 def _kind(entity: Column) -> Column:
@@ -66,6 +67,22 @@ def _canonical(entity: Column, kind: Column) -> Column:
             .when(kind.isin("woman", "man"), F.regexp_replace(entity, _FORM_OF_ADDRESS, "")).otherwise(F.lower(entity)))
 
 
+def _further_mentions(persons: Column) -> Column:
+    """What finds the full and family names of ``persons`` without a form of address, to follow ``ENTITY``."""
+    names = F.flatten(F.transform(persons, lambda p: F.array(p["value"], F.regexp_extract(p["value"], _FAMILY_NAME, 0))))
+    longest_first = F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|")
+    return F.when(F.size(persons) == 0, "").otherwise(F.concat(F.lit(r"|(?<!\p{L})(?:"), longest_first, F.lit(r")(?!\p{L})")))
+
+
+def _person(entity: Column, persons: Column) -> Column:
+    """Who of the text's ``persons`` is meant, by full or family name; null for other finds."""
+    titled = entity.rlike(_FORM_OF_ADDRESS)
+    name = F.regexp_replace(entity, _FORM_OF_ADDRESS, "")
+    meant = F.filter(persons, lambda p: ((p["value"] == name) | p["value"].endswith(F.concat(F.lit(" "), name)))
+                     & (~titled | (p["kind"] == _kind(entity))))
+    return bind(meant, lambda m: F.coalesce(F.get(F.filter(m, lambda p: p["value"] != name), F.lit(0)), F.get(m, F.lit(0))))
+
+
 def _pick(items: tuple[str, ...], number: Column) -> Column:
     return F.array(*map(F.lit, items))[F.pmod(number, F.lit(len(items))).cast("int")]
 
@@ -125,14 +142,16 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError("too few surrogates for the entities of some kind")
 
 
-def _rendered(entity: Column, kind: Column, surrogate: Column) -> Column:
+def _rendered(entity: Column, kind: Column, value: Column, surrogate: Column) -> Column:
     """The surrogate in the format the entity was written in."""
     def digit(character: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i), r"\D", ""))
         return F.when(character.rlike(r"\d"), F.substring(surrogate, before + 1, F.lit(1))).otherwise(character)
 
+    family_alone = value.contains(" ") & ~F.regexp_replace(entity, _FORM_OF_ADDRESS, "").contains(" ")
+    name = F.when(family_alone, F.regexp_extract(surrogate, _FAMILY_NAME, 0)).otherwise(surrogate)
     return (F.when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(entity, ""), digit), ""))
-            .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, _FORM_OF_ADDRESS, 0), surrogate))
+            .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, _FORM_OF_ADDRESS, 0), name))
             .when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate))
 
 
@@ -140,20 +159,27 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_replaced``; all rows and columns are kept.
 
     Finds e-mail and IP addresses, phone, card and social security numbers, long hexadecimal
-    secrets, and names after a form of address.  Texts without any, null and empty ones pass
+    secrets, and names after a form of address.  Further mentions of such a name in the same text, in
+    full or by family name, get the same person's surrogate.  Texts without any, null and empty ones pass
     unchanged, and only texts with some are shuffled.
     """
     personal = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     clean = docs.where(~personal).withColumn("n_replaced", F.lit(0))
     found = docs.where(personal).withColumn("_row", F.xxhash64("doc_id", "text"))
-    places = (found.select("_row", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "entity")).distinct()
-              .withColumn("kind", _kind(F.col("entity"))).withColumn("value", _canonical(F.col("entity"), F.col("kind"))))
+    titled = F.regexp_extract_all("text", F.lit(PATTERNS[-1]), F.lit(0))
+    persons = F.transform(titled, lambda e: F.struct(_kind(e).alias("kind"), F.regexp_replace(e, _FORM_OF_ADDRESS, "").alias("value")))
+    named = found.select("_row", "text", persons.alias("persons")).withColumn("names", _further_mentions(F.col("persons")))
+    finds = F.regexp_extract_all("text", F.concat(F.lit(ENTITY), F.col("names")), F.lit(0))
+    places = (named.select("_row", "names", "persons", F.posexplode(finds).alias("at", "entity")).distinct()
+              .withColumn("person", _person(F.col("entity"), F.col("persons")))
+              .withColumn("kind", F.coalesce("person.kind", _kind(F.col("entity"))))
+              .withColumn("value", F.coalesce("person.value", _canonical(F.col("entity"), F.col("kind")))).drop("persons", "person"))
     places = stored(places, "places")
     assigned = assign_surrogates(places.select("kind", "value").distinct(), key)
     by_row = (places.join(assigned, ["kind", "value"])
-              .select("_row", F.struct("at", _rendered(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("to")).alias("new"))
-              .groupBy("_row").agg(F.sort_array(F.collect_list("new")).alias("_new")))
-    gaps = F.split("text", ENTITY)
+              .select("_row", "names", F.struct("at", _rendered(F.col("entity"), F.col("kind"), F.col("value"), F.col("surrogate")).alias("to")).alias("new"))
+              .groupBy("_row").agg(F.sort_array(F.collect_list("new")).alias("_new"), F.first("names").alias("_names")))
+    gaps = F.split("text", F.concat(F.lit(ENTITY), F.col("_names")))
     text = bind(F.col("_new"), lambda new: F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i)["to"], F.lit("")))), ""))
     replaced = found.join(by_row, "_row").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                                                  F.size("_new").alias("n_replaced"))

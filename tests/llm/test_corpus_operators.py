@@ -243,6 +243,14 @@ def test_surrogates_are_consistent_and_distinct(spark, odd_docs, no_docs):
     assert surrogates.replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_further_mentions_get_the_same_surrogate(spark):
+    text = "Mrs Anna Smith called. Anna Smith said so, Mrs Smith wrote it, and Smith left. Smithson stayed."  # made up
+    new = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first()
+    given, family = re.match(r"Mrs (\w+) (\w+) called", new["text"]).groups()
+    assert family != "Smith" and new["n_replaced"] == 4
+    assert new["text"] == f"Mrs {given} {family} called. {given} {family} said so, Mrs {family} wrote it, and {family} left. Smithson stayed."
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(700, 8)).round(1).astype("f4")
