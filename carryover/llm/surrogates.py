@@ -41,7 +41,7 @@ PATTERNS = (
     # card, account or social security number
     r"(?<![\p{L}\p{N}.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\p{N}]|-\d)",
     # secret in hexadecimal digits
-    r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
     # form of address and name
     rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}",
 )
@@ -94,7 +94,8 @@ def _stand_in(kind: Column, value: Column, key: str, attempt: int) -> Column:
     def number(i: int) -> Column:  # 60 bits
         return F.conv(F.substring(F.sha2(F.concat(seed, F.lit(f"\0{i}")), 256), 1, 15), 16, 10).cast("long")
 
-    stream = F.concat(*[F.sha2(F.concat(seed, F.lit(f"\0{i}")), 512) for i in range(2)])
+    blocks = F.sequence(F.lit(0), F.floor(F.length(value) / 128).cast("int"))  # of 128 hexadecimal digits
+    stream = F.array_join(F.transform(blocks, lambda i: F.sha2(F.concat(seed, F.lit("\0"), i.cast("string")), 512)), "")
     digits = F.translate(F.substring(F.sha2(seed, 512), 1, 64), "abcdef", "012345")
     # A phone keeps its country's digits, a card its first one; a card's last digit is its check digit.
     lead = F.when(kind == "phone", F.greatest(F.length(value) - 10, F.lit(0))).otherwise(F.when(F.length(value) >= 13, 1).otherwise(0))

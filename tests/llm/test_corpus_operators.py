@@ -251,6 +251,14 @@ def test_further_mentions_get_the_same_surrogate(spark):
     assert new["text"] == f"Mrs {given} {family} called. {given} {family} said so, Mrs {family} wrote it, and {family} left. Smithson stayed."
 
 
+def test_secrets_of_any_length_are_replaced(spark):
+    keys = ["0123456789abcdef" * 2, "0123456789abcdef" * 32, "FEDCBA9876543210" * 100]  # made up
+    docs = spark.createDataFrame([(i, f"key {k} end") for i, k in enumerate(keys)], "doc_id long, text string")
+    new = {r["doc_id"]: r["text"].split()[1] for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert all(new[i] != k and re.fullmatch(f"[0-9a-f]{{{len(k)}}}", new[i].lower()) for i, k in enumerate(keys))
+    assert new[2].isupper() and len({new[1][i:i + 128] for i in range(0, 512, 128)}) == 4
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(700, 8)).round(1).astype("f4")
