@@ -10,10 +10,8 @@ from carryover.streaming.exports import (
     email_export_stream,
     stream_table,
 )
-from carryover.streaming.keyed import KeyedTable
 
 __all__ = [
-    "KeyedTable",
     "candidate_export_stream",
     "changed_requisitions_stream",
     "email_export_stream",

@@ -13,7 +13,6 @@ from carryover.plans.candidates import candidate_rows, candidate_sides
 from carryover.plans.mail import email_rows, format_email_rows, profile_applications
 from carryover.plans.run import MigrationRun
 from carryover.session import FileSystem, materialize
-from carryover.streaming.keyed import KeyedTable
 
 REQ_COPIES = 16
 
@@ -113,8 +112,9 @@ def changed_requisitions_stream(
 ) -> DataFrame:
     """Keep (req_id, last_change) up to date as status-change entries stream in, in any order.
 
-    A streaming max per requisition keeps the latest time in the state store; each batch's
-    changed keys are upserted into a keyed table whose values only move forward.
+    A streaming max per requisition keeps the latest time in the state store.  Each batch appends
+    its changed keys to ``output`` as Parquet, and the latest time per key is taken when they are
+    read, so a batch that is replayed after a restart changes nothing.
     """
     spark = run.spark
     o = run.options
@@ -128,18 +128,15 @@ def changed_requisitions_stream(
         .groupBy("req_id")
         .agg(F.max("created_on").alias("last_change"))
     )
-    table = KeyedTable(spark, output, ["req_id"])
+    FileSystem(spark, output).mkdirs(output)  # read below, also when no batch has run
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.alias("c").join(batch.alias("b"), "req_id", "full_outer")
-        return both.select("req_id", F.greatest(F.col("c.last_change"), F.col("b.last_change")).alias("last_change"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, merge)
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("append").parquet(output)
 
     query = (
-        latest.writeStream.outputMode("update").foreachBatch(upsert)
+        latest.writeStream.outputMode("update").foreachBatch(append)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     _run_to_end(query)
-    return table.read("req_id long, last_change timestamp_ntz")
+    written = spark.read.schema(latest.schema).option("recursiveFileLookup", True).parquet(output)
+    return written.groupBy("req_id").agg(F.max("last_change").alias("last_change"))

@@ -89,3 +89,14 @@ def test_changed_requisitions_stream_moves_forward_only(spark, scratch, sf001):
     o = run.options
     want = cohort.requisitions_changed_since(run.tables, o.changed_after, o.status_change_log_type, o.placeholder_req_id)
     assert bag(got) == bag(want)
+
+
+def test_changed_requisitions_stream_adds_to_an_output_with_a_new_checkpoint(spark, scratch, sf001):
+    run = MigrationRun.open(spark, sf001)
+    parts = split_table(spark, f"{sf001}/requisition_log.parquet", os.path.join(scratch, "split"), 2)
+    out = os.path.join(scratch, "out")
+    for i, part in enumerate(parts):
+        got = changed_requisitions_stream(run, part, out, os.path.join(scratch, f"ck{i}"))
+    o = run.options
+    want = cohort.requisitions_changed_since(run.tables, o.changed_after, o.status_change_log_type, o.placeholder_req_id)
+    assert bag(got) == bag(want)
