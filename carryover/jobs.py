@@ -14,11 +14,11 @@ from carryover import streaming
 from carryover.functions.render import render_text
 from carryover.options import MigrationOptions
 from carryover.plans import attachments as att
-from carryover.plans import bundle, checks, cohort, estimates, fields, history, mail, roles, rules
+from carryover.plans import bundle, checks, cohort, estimates, fields, history, mail, reconciliation, roles, rules, waves
 from carryover.plans import candidates as cand
 from carryover.plans import requisitions as req
 from carryover.plans.run import MigrationRun
-from carryover.session import materialize, new_work_dir
+from carryover.session import new_work_dir
 from carryover.sources.delimited import delimited_lines
 from carryover.sources.tables import table_path
 
@@ -275,8 +275,18 @@ def requisition_field_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attachment_mapping_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored attachment mapping brought up to date, stored for the next run."""
-    return materialize(att.attachment_mapping_refresh(_run(spark, tables_dir)))
+    """The stored attachment mapping brought up to date, stored for the next run.
+
+    The session setting ``carryover.attachment.mapping.dir`` names the folder that keeps the mapping from
+    run to run; without it, a run starts from the input table and keeps its result in a new folder.
+    """
+    store = spark.conf.get("carryover.attachment.mapping.dir", None) or new_work_dir(spark, "attachment-mapping")
+    return att.refresh_stored_mapping(_run(spark, tables_dir), store)
+
+
+def unmigrated_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of migrated candidates that the manifest does not move."""
+    return att.unmigrated_attachments(_run(spark, tables_dir))
 
 
 def requisition_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,6 +326,11 @@ def attachment_dedup_savings_approx(spark: SparkSession, tables_dir: str) -> Dat
     return estimates.attachment_dedup_savings_approx(_run(spark, tables_dir))
 
 
+def migration_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each source were exported, and why the others were not."""
+    return reconciliation.migration_reconciliation(_run(spark, tables_dir))
+
+
 # Files ---------------------------------------------------------------------------------------
 
 def rendered_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +356,11 @@ def migration_bundle_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.run_bundle(run, out, resume=True)
 
 
+def migration_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenant migrated in three waves into a fresh folder: which wave took what."""
+    return waves.migration_waves(_run(spark, tables_dir), new_work_dir(spark, "migration-waves"))
+
+
 def cohort_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile cohort copied to a target folder under the work root."""
     return bundle.cohort_copy(_run(spark, tables_dir), new_work_dir(spark, "cohort-copy"))

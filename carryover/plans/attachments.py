@@ -8,45 +8,64 @@ every file to move, with its target path and type, under each cohort application
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.text import file_extension
-from carryover.operators.joins import exclude_keys, join_within, update_from
+from carryover.operators.joins import exclude_keys, find_unmatched, join_within, restrict_to, update_from
 from carryover.plans.run import MigrationRun
-from carryover.session import materialize
+from carryover.session import materialize, stored
+from carryover.sources.versions import publish_table, read_published
 
 MANIFEST_COLUMNS = ("CANDIDATEID", "CANDPROFILEID", "CLIENTREQID", "filename", "UIFilename", "AttachmentType")
 
 
-def canonical_attachments(run: MigrationRun) -> DataFrame:
-    """(cand_attachment_id, cand_id, content_hash, canonical_id, is_copy).
+def canonical_attachments(run: MigrationRun, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(cand_attachment_id, cand_id, content_hash, canonical_id, is_copy), and the attachments'
+    columns named in ``carry``.
 
     The highest id per (candidate, hash) is found by an aggregation that combines map-side,
     then merged into the stored mapping (which starts as every attachment mapping to itself):
     matched attachments take the new id, the others (null hash) keep theirs.
     """
-    a = run.tables.attachments.select("cand_attachment_id", "cand_id", "content_hash")
+    a = run.tables.attachments.select("cand_attachment_id", "cand_id", "content_hash", *carry)
     newest = (
         a.where(F.col("content_hash").isNotNull())
         .groupBy("cand_id", "content_hash")
         .agg(F.max("cand_attachment_id").alias("newest_id"))
     )
-    stored = a.withColumn("canonical_id", F.col("cand_attachment_id"))
-    merged = update_from(stored, newest, ["cand_id", "content_hash"], {"canonical_id": "newest_id"})
+    stored_ids = a.withColumn("canonical_id", F.col("cand_attachment_id"))
+    merged = update_from(stored_ids, newest, ["cand_id", "content_hash"], {"canonical_id": "newest_id"})
     return merged.withColumn("is_copy", F.col("canonical_id") != F.col("cand_attachment_id"))
 
 
-def attachment_mapping_refresh(run: MigrationRun) -> DataFrame:
+FILE_COLUMNS = ("attachment_type_id", "file_name", "created_on")
+
+
+def attachment_files(run: MigrationRun) -> DataFrame:
+    """All attachments with their canonical ids and :data:`FILE_COLUMNS`, worked out once and stored.
+
+    Links, paths and manifest parts read this table, each only the columns it needs, and never join
+    the attachments to themselves again.
+    """
+    return stored(canonical_attachments(run, FILE_COLUMNS), "attachment-files")
+
+
+def attachment_mapping_refresh(run: MigrationRun, earlier: DataFrame | None = None) -> DataFrame:
     """(cand_attachment_id, cand_id, canonical_id, change): the stored mapping brought up to date.
 
+    ``earlier`` is what the last run stored: (cand_attachment_id, cand_id, mapped_attachment_id), by default the
+    input table attachment_mapping.
+
     Files with a hash take their canonical copy; files without one, and files deleted since, keep
     the stored id, or map to themselves.  ``change`` is 'new', 'moved' or 'kept'.  The result is
     the mapping to store for the next run.
     """
     now = canonical_attachments(run).select(
         "cand_attachment_id", "cand_id", F.when(F.col("content_hash").isNotNull(), F.col("canonical_id")).alias("found"))
-    old = run.tables.table("attachment_mapping").select(
+    old = (run.tables.table("attachment_mapping") if earlier is None else earlier).select(
         "cand_attachment_id", F.col("cand_id").alias("old_cand_id"), "mapped_attachment_id", F.lit(True).alias("stored"))
     canonical = F.coalesce("found", "mapped_attachment_id", "cand_attachment_id")
     change = (F.when(F.col("stored").isNull(), "new")
@@ -56,17 +75,31 @@ def attachment_mapping_refresh(run: MigrationRun) -> DataFrame:
         change.alias("change"))
 
 
-def attachment_time_links(run: MigrationRun, profiles: DataFrame | None = None) -> DataFrame:
+def refresh_stored_mapping(run: MigrationRun, store: str) -> DataFrame:
+    """Bring the mapping kept in the folder ``store`` up to date, keep the result there, and return it.
+
+    The first run starts from the input table attachment_mapping, each later one from what the run before
+    has left; a run without new files finds every row 'kept'.
+    """
+    earlier = read_published(run.spark, store)
+    if earlier is not None:
+        earlier = earlier.withColumnRenamed("canonical_id", "mapped_attachment_id")
+    publish_table(attachment_mapping_refresh(run, earlier), store)
+    return read_published(run.spark, store)
+
+
+def _uploaded_near(run: MigrationRun, profiles: DataFrame, files: DataFrame, file_id: str) -> DataFrame:
+    """(cand_profile_id, p_cand_id, p_created_on, a_created_on, ``file_id``) for every profile and file
+    of the same candidate uploaded within the tolerance, both ends inclusive."""
+    p = profiles.select("cand_profile_id", F.col("cand_id").alias("p_cand_id"), F.col("created_on").alias("p_created_on"))
+    a = files.select(file_id, F.col("cand_id").alias("a_cand_id"), F.col("created_on").alias("a_created_on"))
+    return join_within(p, a, "p_cand_id", "a_cand_id", "p_created_on", "a_created_on", run.options.link_tolerance_seconds)
+
+
+def attachment_time_links(run: MigrationRun) -> DataFrame:
     """(cand_id, cand_profile_id, cand_attachment_id, offset_seconds) for every profile and
     attachment of the same candidate uploaded within the tolerance, both ends inclusive."""
-    p = (run.tables.profiles if profiles is None else profiles).select(
-        F.col("cand_profile_id"), F.col("cand_id").alias("p_cand_id"), F.col("created_on").alias("p_created_on")
-    )
-    a = run.tables.attachments.select(
-        F.col("cand_attachment_id"), F.col("cand_id").alias("a_cand_id"), F.col("created_on").alias("a_created_on")
-    )
-    pairs = join_within(p, a, "p_cand_id", "a_cand_id", "p_created_on", "a_created_on",
-                        run.options.link_tolerance_seconds)
+    pairs = _uploaded_near(run, run.tables.profiles, run.tables.attachments, "cand_attachment_id")
     offset = F.timestamp_diff("MICROSECOND", F.col("p_created_on"), F.col("a_created_on")) / F.lit(1_000_000.0)
     return pairs.select(
         F.col("p_cand_id").alias("cand_id"), "cand_profile_id", "cand_attachment_id",
@@ -79,21 +112,19 @@ def _path(root: str, cand: Column, file_id: Column, ext: Column) -> Column:
                     file_id.cast("string"), ext)
 
 
-def _file_paths(run: MigrationRun, canonical: DataFrame) -> DataFrame:
+def _with_paths(run: MigrationRun, files: DataFrame) -> DataFrame:
+    """Add extension, own_path and canonical_path to attachments that carry their canonical id."""
     root = run.options.attachment_root
-    a = run.tables.attachments.select("cand_attachment_id", "cand_id", "file_name")
-    c = canonical.select("cand_attachment_id", "canonical_id")
-    x = a.join(c, on="cand_attachment_id", how="inner").withColumn("extension", file_extension("file_name"))
-    return x.select(
-        "cand_attachment_id", "cand_id", "extension", "canonical_id",
-        _path(root, F.col("cand_id"), F.col("cand_attachment_id"), F.col("extension")).alias("own_path"),
-        _path(root, F.col("cand_id"), F.col("canonical_id"), F.col("extension")).alias("canonical_path"),
-    )
+    named = files.withColumn("extension", file_extension("file_name"))
+    return named.withColumns({
+        "own_path": _path(root, F.col("cand_id"), F.col("cand_attachment_id"), F.col("extension")),
+        "canonical_path": _path(root, F.col("cand_id"), F.col("canonical_id"), F.col("extension")),
+    })
 
 
-def attachment_file_paths(run: MigrationRun, canonical: DataFrame | None = None) -> DataFrame:
+def attachment_file_paths(run: MigrationRun) -> DataFrame:
     """(cand_attachment_id, cand_id, extension, own_path, canonical_path)."""
-    paths = _file_paths(run, canonical_attachments(run) if canonical is None else canonical)
+    paths = _with_paths(run, canonical_attachments(run, ("file_name",)))
     return paths.select("cand_attachment_id", "cand_id", "extension", "own_path", "canonical_path")
 
 
@@ -112,23 +143,23 @@ def _applications_with_requisition(run: MigrationRun, columns: tuple[str, ...])
     return apps.select(*columns).distinct()
 
 
-def attachment_links(run: MigrationRun, canonical: DataFrame | None = None) -> DataFrame:
+def attachment_links(run: MigrationRun, files: DataFrame | None = None) -> DataFrame:
     """(cand_id, cand_attachment_id, req_id) with the canonical attachment id.
 
     Half 1: files uploaded within the tolerance of a cohort profile, under that profile's
     requisitions.  Half 2: files that are some profile's résumé, under every cohort requisition
-    of their candidate.  Each half is distinct; the halves are concatenated.
+    of their candidate.  Each half is distinct; the halves are concatenated.  ``files`` is the table of
+    :func:`attachment_files`, made here unless given.
     """
     t = run.tables
-    canon = (canonical_attachments(run) if canonical is None else canonical).select("cand_attachment_id",
-                                                                                    "canonical_id")
+    files = attachment_files(run) if files is None else files
     apps = _applications_with_requisition(run, ("cand_profile_id", "req_id"))
     cohort = _cohort_profiles(run)
 
     cohort_profiles = t.profiles.select("cand_profile_id", "cand_id", "created_on").join(
         cohort.select("cand_profile_id"), "cand_profile_id", "left_semi"
     )
-    near = attachment_time_links(run, cohort_profiles).join(canon, "cand_attachment_id", "inner")
+    near = _uploaded_near(run, cohort_profiles, files, "canonical_id").withColumnRenamed("p_cand_id", "cand_id")
     half1 = (
         near.join(apps, "cand_profile_id", "inner")
         .select("cand_id", F.col("canonical_id").alias("cand_attachment_id"), "req_id")
@@ -139,9 +170,8 @@ def attachment_links(run: MigrationRun, canonical: DataFrame | None = None) -> D
         F.col("resume_attachment_id").alias("cand_attachment_id")
     )
     resumes = (
-        t.attachments.select("cand_attachment_id", "cand_id")
+        files.select("cand_attachment_id", "cand_id", "canonical_id")
         .join(resume_ids, "cand_attachment_id", "left_semi")
-        .join(canon, "cand_attachment_id", "inner")
         .select("cand_id", "canonical_id")
         .distinct()
     )
@@ -158,7 +188,8 @@ class Manifest:
     """The inputs the four manifest parts share.
 
     The profile cohort and the link table are each materialised once (reliable checkpoints
-    in the shared checkpoint folder) and read by every part; canonical ids are computed once.
+    in the shared checkpoint folder) and read by every part; the attachments meet their canonical
+    ids once.
     """
 
     def __init__(self, run: MigrationRun, links: DataFrame | None = None):
@@ -166,18 +197,13 @@ class Manifest:
             run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
         self.run = run
         t = run.tables
-        canonical = canonical_attachments(run)
-        self.links = links if links is not None else materialize(attachment_links(run, canonical))
+        self.attachments = attachment_files(run)
+        self.links = links if links is not None else materialize(attachment_links(run, self.attachments))
         self.link_ids = self.links.select("cand_attachment_id").distinct()
         known_types = t.lookups.where(F.col("list_name") == F.lit("AttachmentType")).select(
             F.col("value_id").alias("attachment_type_id")
         ).distinct()
-        paths = _file_paths(run, canonical).select("cand_attachment_id", "own_path", "canonical_path", "canonical_id")
-        self.files = (
-            t.attachments.select("cand_attachment_id", "cand_id", "attachment_type_id", "file_name")
-            .join(known_types, "attachment_type_id", "left_semi")
-            .join(paths, "cand_attachment_id", "inner")
-        )
+        self.files = _with_paths(run, self.attachments.join(known_types, "attachment_type_id", "left_semi"))
         self.apps = _applications_with_requisition(run, ("cand_profile_id", "CLIENTREQID"))
         self.cohort_apps = _cohort_profiles(run).join(self.apps, "cand_profile_id", "inner")
 
@@ -214,7 +240,7 @@ class Manifest:
             "cand_profile_id", "resume_id", "resume_attachment_id"
         )
         p = _cohort_profiles(self.run).join(p, "cand_profile_id", "inner")
-        a = t.attachments.select(
+        a = self.attachments.select(
             F.col("cand_attachment_id").alias("resume_attachment_id"),
             F.col("attachment_type_id").alias("__type"),
             F.col("file_name").alias("__name"),
@@ -278,6 +304,39 @@ def attachment_manifest(run: MigrationRun, mask: bool | None = None) -> DataFram
     return rows
 
 
+def unmigrated_attachments(run: MigrationRun) -> DataFrame:
+    """(cand_attachment_id, cand_id, canonical_id, file_name, reason): files the migration would lose.
+
+    Every attachment of a candidate with an exported profile should be in the manifest, itself or as
+    its canonical copy.  The target paths are read back to (candidate, attachment id), so the check
+    holds for what the file mover is given, not for how the manifest was made.  ``reason`` is the
+    first that applies: 'unknown type', 'no file name', 'copy not listed' or 'other'.
+    """
+    manifest = Manifest(run)
+    root = re.escape(run.options.attachment_root)
+    target = rf"(?s)^{root}\\([0-9]+)\\\1_([0-9]+)(\..*)?$"
+    listed = (
+        manifest.all_parts().select("filename").where(F.col("filename").rlike(target))
+        .select(F.regexp_extract("filename", target, 1).cast("long").alias("listed_cand_id"),
+                F.regexp_extract("filename", target, 2).cast("long").alias("listed_id"))
+        .distinct()
+    )
+    listed = stored(listed, "listed-files")
+    files = restrict_to(manifest.attachments, _cohort_profiles(manifest.run), "cand_id")
+    for file_id in ("cand_attachment_id", "canonical_id"):
+        moved = listed.toDF("moved_cand_id", f"moved_{file_id}")
+        files = find_unmatched(files, moved, [("cand_id", "moved_cand_id"), (file_id, f"moved_{file_id}")], "moved_cand_id")
+    types = run.tables.lookups.where(F.col("list_name") == "AttachmentType").select(
+        F.col("value_id").alias("attachment_type_id"), F.lit(True).alias("__known")).distinct()
+    reason = (
+        F.when(F.col("__known").isNull(), "unknown type")
+        .when(F.col("file_name").isNull(), "no file name")
+        .when(F.col("is_copy"), "copy not listed")
+        .otherwise("other")
+    )
+    return files.join(types, "attachment_type_id", "left").select(
+        "cand_attachment_id", "cand_id", "canonical_id", "file_name", reason.alias("reason"))
+
 
 def manifest_path_conflicts(run: MigrationRun) -> DataFrame:
     """(filename, display_names, rows): target paths the manifest lists with more than one

@@ -21,6 +21,7 @@ from carryover.plans.run import MigrationRun
 from carryover.session import FileSystem
 from carryover.sources.delimited import write_delimited
 from carryover.sources.publish import attempt_folder, discard_attempt, is_complete, publish, staging_path
+from carryover.sources.versions import publish_table, read_published
 
 RUN_MANIFEST = "_bundle.json"
 
@@ -101,11 +102,7 @@ def run_bundle(
     producers = dict(OUTPUTS)
     attempt = uuid.uuid4().hex[:12]
     # Shared key sets and mappings are checkpointed once, before the exports run concurrently.
-    run.requisition_cohort
-    run.profile_cohort
-    run.export_applications
-    run.code_mapping
-    run.workflow_mapping
+    run.share_key_sets()
 
     def export(name: str) -> None:
         final = f"{out_dir}/{name}"
@@ -137,14 +134,8 @@ def run_bundle(
 def cohort_copy(run: MigrationRun, target: str) -> DataFrame:
     """Copy the profile cohort to ``target`` (a folder), replacing the previous copy.
 
-    The copy is written into staging and renamed into ``<target>/data``; readers see either
-    the old copy or the new one.  Returns the rows now in the target.
+    Readers see either the old copy or the new one (:mod:`carryover.sources.versions`).  Returns the
+    rows now in the target.
     """
-    spark = run.spark
-    final = f"{target.rstrip('/')}/data"
-    attempt = uuid.uuid4().hex[:12]
-    staged = staging_path(final, attempt)
-    run.profile_cohort.select("cand_profile_id", "cand_id").write.mode("overwrite").parquet(staged)
-    publish(spark, staged, final)
-    discard_attempt(spark, attempt_folder(final, attempt))
-    return spark.read.parquet(final)
+    publish_table(run.profile_cohort.select("cand_profile_id", "cand_id"), target)
+    return read_published(run.spark, target)

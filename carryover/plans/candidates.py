@@ -214,8 +214,12 @@ def candidate_rows(run: MigrationRun, applications: DataFrame, person: DataFrame
     )
 
 
-def candidate_export(run: MigrationRun, mask: bool | None = None) -> DataFrame:
-    """Candidate migration file rows: distinct over all columns, after masking when on."""
+def candidate_export(run: MigrationRun, mask: bool | None = None, applications: DataFrame | None = None) -> DataFrame:
+    """Candidate migration file rows: distinct over all columns, after masking when on.
+
+    ``applications`` (default: those of the exported profiles) restricts the file further.
+    """
     mask = run.options.mask if mask is None else mask
     person, reqs = candidate_sides(run, mask)
-    return candidate_rows(run, run.export_applications.join(reqs, on="req_id", how="inner"), person).distinct()
+    applications = run.export_applications if applications is None else applications
+    return candidate_rows(run, applications.join(reqs, on="req_id", how="inner"), person).distinct()

@@ -155,7 +155,8 @@ def _field_columns(df: DataFrame, fields: list, table_alias: dict[str, str], mas
 
 
 def candidate_fields_export(run: MigrationRun, mask: bool | None = None) -> DataFrame:
-    """Wide custom-field file of candidates: one row per cohort application.
+    """Wide custom-field file of candidates: one row per cohort application and veteran status that
+    the candidate declared after an offer; one row per application where there is none.
 
     Columns: CandID, ClientReqID, then one text column per selected candidate or profile
     field, named by its label.  The national id is blanked when masking.  No duplicate
@@ -172,6 +173,8 @@ def candidate_fields_export(run: MigrationRun, mask: bool | None = None) -> Data
     x = a.join(profiles, F.col("profiles.cand_profile_id") == a["cand_profile_id"], "inner").join(
         candidates, F.col("candidates.cand_id") == F.col("profiles.cand_id"), "inner"
     )
+    declared = t.table("post_offer_veterans").select(F.col("cand_id").alias("__declared"))
+    x = x.join(declared, F.col("candidates.cand_id") == F.col("__declared"), "left")
     cols = _field_columns(x, fields, {"candidates": t.candidates, "profiles": t.profiles}, mask, strip=False)
     return x.select(F.col("candidates.cand_id").alias("CandID"), F.col("ClientReqID"), *cols)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import us_datetime_text
+from carryover.functions.digest import row_digest
 from carryover.functions.text import strip_line_breaks
 from carryover.plans.run import MigrationRun
 
@@ -116,16 +117,18 @@ def email_export(run: MigrationRun, mask: bool | None = None) -> DataFrame:
     for the rows that stay.  Messages that share an id are copies of one message.
     """
     mask = run.options.mask if mask is None else mask
-    text = [F.col("subject"), strip_line_breaks("body_text"), strip_line_breaks("body_html")]
+    m = tenant_messages(run).select("message_id", "candidate_ids", "req_ids", "subject", "sent_on",
+                                    strip_line_breaks("body_text").alias("text"), strip_line_breaks("body_html").alias("html"))
     # Masked mail differs by message id alone.
-    content = F.col("message_id").cast("string") if mask else F.sha2(F.to_json(F.struct("sent_on", *[
-        t.alias(f"t{i}") for i, t in enumerate(text)]), {"ignoreNullFields": "false"}), 256)
-    m = tenant_messages(run).select("message_id", "candidate_ids", "req_ids", content.alias("content"))
+    content = F.col("message_id").cast("string") if mask else row_digest(m, ["subject", "sent_on", "text", "html"])
+    m = m.select("message_id", "candidate_ids", "req_ids", content.alias("content"))
     profiles = run.export_profiles
     if profiles is None:
         profiles = run.tables.profiles.select("cand_profile_id", "cand_id")
     applied = profile_applications(run, profiles, run.export_applications)
     rows = (message_recipients(m).join(applied, ["cand_id", "req_id"])
             .groupBy("cand_id", "cand_profile_id", "content").agg(F.min("message_id").alias("message_id")))
-    bodies = tenant_messages(run).select("message_id", "subject", "sent_on", "body_text", "body_html").dropDuplicates(["message_id"])
+    exported = rows.select("message_id").distinct()
+    bodies = (tenant_messages(run).select("message_id", "subject", "sent_on", "body_text", "body_html")
+              .join(exported, "message_id", "left_semi").dropDuplicates(["message_id"]))
     return format_email_rows(_mail_columns(rows.join(bodies, "message_id"), mask))

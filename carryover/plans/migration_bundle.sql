@@ -433,6 +433,7 @@ FROM applications a
 JOIN requisitions r ON r.req_id = a.req_id
 JOIN profiles p ON p.cand_profile_id = a.cand_profile_id
 JOIN candidates c ON c.cand_id = p.cand_id
+LEFT JOIN post_offer_veterans v ON v.cand_id = c.cand_id
 WHERE a.cand_profile_id IN (SELECT cand_profile_id FROM prof_cohort)
 ) x) AS row_count
 UNION ALL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryover.operators.mapping import code_mapping_table, workflow_mapping
 from carryover.options import MigrationOptions
-from carryover.session import materialize
+from carryover.session import materialize, stored_by_key
 from carryover.sources.tables import InputTables
 
 
@@ -82,13 +82,19 @@ class MigrationRun:
         """Applications of the exported profiles: (cand_profile_id, req_id, folder_id, created_on).
 
         With the cohort filter on, the large table is restricted to the cohort once; in a run
-        that reuses its key sets the result is checkpointed, so the exports built on it do not
-        each shuffle the applications table against the cohort again.
+        that reuses its key sets the result is stored by profile, so the exports that join it to
+        profiles do not shuffle it again.
         """
         apps = self.tables.applications.select("cand_profile_id", "req_id", "folder_id", "created_on")
         if not self.options.cohort_filter:
             return apps
-        return self._keep(apps.join(self.profile_cohort.select("cand_profile_id"), "cand_profile_id", "left_semi"))
+        kept = apps.join(self.profile_cohort.select("cand_profile_id"), "cand_profile_id", "left_semi")
+        return stored_by_key(kept, "cand_profile_id", "cohort-applications") if self.reuse_cohorts else kept
+
+    def share_key_sets(self) -> None:
+        """Compute the cohorts, their applications and the workbook's mappings now, before exports
+        that reuse them run side by side."""
+        self.requisition_cohort, self.profile_cohort, self.export_applications, self.code_mapping, self.workflow_mapping
 
     @property
     def export_requisitions(self) -> DataFrame | None:

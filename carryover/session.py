@@ -76,6 +76,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows of ``df`` once to the shared work folder and read them back.
+
+    Unlike a checkpoint the rows are columnar: a later step reads only the columns it needs.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write the rows of ``df`` once, dealt into buckets by ``key`` and sorted in each.
+
+    Joins and aggregations on ``key`` then read the buckets as they lie: these rows are not shuffled
+    again, only the other side is dealt out to meet them.  There are as many buckets as the session
+    has shuffle partitions, so both sides of such a join agree.  Spark does not split a bucket, so
+    ``key`` must be one that no single value dominates.  The table is registered under a name of its
+    own in the session catalog; its files lie in the shared work folder.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", f"{work_root(spark)}/{table}").saveAsTable(table))
+    return spark.table(table)
+
+
 class FileSystem:
     """Thin access to Hadoop's FileSystem for the few operations jobs need."""
 

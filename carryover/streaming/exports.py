@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import ntz
-from carryover.operators.joins import restrict_to
+from carryover.functions.digest import row_digest
 from carryover.plans.candidates import candidate_rows, candidate_sides
 from carryover.plans.mail import email_rows, format_email_rows, profile_applications
 from carryover.plans.run import MigrationRun
-from carryover.session import FileSystem, materialize
+from carryover.session import FileSystem, materialize, new_work_dir
+from carryover.sources.versions import publish_table, read_published
+from carryover.streaming.waiting import released_applications
 
-REQ_COPIES = 16
+ROW_DIGEST = "row_digest"
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,17 +40,7 @@ def _run_to_end(query) -> None:
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once; the stream's state holds a digest of it, not the row."""
-    digest = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
-    return rows.withColumn("__row", digest).dropDuplicates(["__row"]).drop("__row")
-
-
-def _with_requisition(applications: DataFrame, reqs: DataFrame) -> DataFrame:
-    """Join a stream of applications to the requisitions, whose rows are copied ``REQ_COPIES`` times:
-    adaptive execution does not split hot keys in a stateful stream, and one requisition may hold
-    a large share of the applications."""
-    copies = reqs.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(REQ_COPIES - 1))))
-    copy = F.pmod(F.xxhash64("cand_profile_id", "created_on"), F.lit(REQ_COPIES)).cast("int")
-    return applications.withColumn("__copy", copy).join(copies, ["req_id", "__copy"]).drop("__copy")
+    return rows.withColumn("__row", row_digest(rows)).dropDuplicates(["__row"]).drop("__row")
 
 
 def candidate_export_stream(
@@ -56,32 +48,45 @@ def candidate_export_stream(
 ) -> DataFrame:
     """Keep the candidate file's rows current as application rows arrive.
 
-    A profile enters the cohort with its first application to a cohort requisition.  The stream of
-    such profiles is joined to the stream of all applications, whose state keeps the earlier ones
-    waiting, so the result depends neither on the order of arrival nor on batches or restarts.
+    Applications wait until their profile enters the cohort (:mod:`carryover.streaming.waiting`), so the
+    result depends neither on the order of arrival nor on batches or restarts.  Each batch publishes the
+    rows that the output does not hold yet as a part of its own; a batch that is repeated after a failure
+    replaces its part.  So every distinct row is in the output exactly once, and the stream keeps no memory
+    of rows it has written.
+
     The people, the requisitions and their cohort are read once when the query starts; use a new
-    output and checkpoint after they change.  Each distinct row is added to the output exactly once.  The query processes everything available
-    and stops; restarting it with the same ``checkpoint`` resumes.
+    output and checkpoint after they change.  The query processes everything available and stops;
+    restarting it with the same ``checkpoint`` resumes.
     """
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
     person, reqs = (materialize(side) for side in candidate_sides(run, run.options.mask))
-
-    def arriving(*columns: str) -> DataFrame:
-        return stream_table(spark, applications_path, run.tables.applications.schema, max_files_per_trigger).select(*columns)
-
-    apps = arriving("cand_profile_id", "req_id", "folder_id", "created_on")
+    apps = stream_table(spark, applications_path, run.tables.applications.schema, max_files_per_trigger).select(
+        "cand_profile_id", "req_id", "folder_id", "created_on")
     if run.export_requisitions is not None:
-        entered = restrict_to(arriving("cand_profile_id", "req_id"), run.export_requisitions, "req_id")
-        apps = apps.join(entered.select("cand_profile_id").dropDuplicates(), "cand_profile_id")
-    rows = _distinct_rows(candidate_rows(run, _with_requisition(apps, reqs), person))
+        apps = released_applications(apps, run.export_requisitions)
+
+    def publish(batch: DataFrame, number: int) -> None:
+        # Stored first, so that the joins run in the run's own session, which can split hot requisitions.
+        path = new_work_dir(spark, "released-applications")
+        batch.write.parquet(path)
+        released = spark.read.schema(batch.schema).parquet(path)
+        rows = candidate_rows(run, released.join(reqs, "req_id"), person).distinct()
+        rows = rows.withColumn(ROW_DIGEST, row_digest(rows))
+        written = read_published(spark, output, [f"batch-{n}" for n in range(number)])
+        if written is not None:
+            rows = rows.join(written.select(ROW_DIGEST), ROW_DIGEST, "left_anti")
+        publish_table(rows, output, f"batch-{number}")
+
     query = (
-        rows.writeStream.format("parquet").outputMode("append")
-        .option("path", output).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+        apps.writeStream.outputMode("append").foreachBatch(publish)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     _run_to_end(query)
-    return spark.read.schema(rows.schema).parquet(output)
+    rows = read_published(spark, output)
+    if rows is None:  # nothing has arrived yet
+        return candidate_rows(run, run.tables.applications.limit(0).join(reqs, "req_id"), person)
+    return rows.drop(ROW_DIGEST)
 
 
 def email_export_stream(

@@ -24,6 +24,7 @@ def test_candidate_fields_columns_follow_selection(spark, sf001):
     expected = (
         apps.join(run.profile_cohort.select("cand_profile_id"), "cand_profile_id", "left_semi")
         .join(reqs, "req_id", "left_semi").join(profiles, "cand_profile_id").join(cands, "cand_id", "left_semi")
+        .join(spark.read.parquet(f"{sf001}/post_offer_veterans.parquet").select("cand_id"), "cand_id", "left")
         .count()
     )
     assert df.count() == expected
