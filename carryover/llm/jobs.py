@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm import boilerplate, bpe, jaccard, licenses, mixing, quality, sharding, surrogates, topk
+from carryover.llm import boilerplate, bpe, collocations, jaccard, lexical, licenses, mixing, passages, quality, sharding, surrogates, topk
 from carryover.llm import token_files as files
+from carryover.llm.common import words
 
 SHARDS = 40
 
@@ -88,3 +89,19 @@ def without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     key = spark.conf.get("carryover.surrogate.key", "carryover")
     return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language over all documents."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand elsewhere too."""
+    kept = passages.without_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return lexical.ranked_documents(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
