@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from carryover.llm.perfect_hash import mixed
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 _BASE = 0xC6A4A7935BD1E995
 _MODULUS = 1 << 64
 
