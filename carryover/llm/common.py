@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from carryover.session import new_work_dir
+from carryover.session import FileSystem, new_work_dir
 
 # Words are runs of anything but blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noted_steps() -> Iterator[list[str]]:
+    """A list of the folders that :func:`stored` fills meanwhile."""
+    folders: list[str] = []
+    token = _noted.set(folders)
+    try:
+        yield folders
+    finally:
+        _noted.reset(token)
+
+
+def drop_steps(docs: DataFrame, folders: list[str]) -> None:
+    """Delete stored steps of this process that ``docs`` does not read."""
+    read = {name for path in (docs.inputFiles() if folders else []) for name in path.split("/")}
+    for folder in folders:
+        if folder.rsplit("/", 1)[1] not in read:
+            FileSystem(docs.sparkSession, folder).delete(folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows once to the shared work folder and read them back.
 
@@ -22,6 +46,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     few rows with texts is planned as a broadcast from the start and the texts are not shuffled.
     """
     path = new_work_dir(df.sparkSession, name)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryover.llm.common import components, stored
+from carryover.llm.key_filter import split_rows
 from carryover.llm.perfect_hash import mixed
 from carryover.llm.shingles import shingle_sets
 
@@ -238,10 +239,15 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 def keep_one(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, all columns kept.
 
-    Documents without words or without an id stay.  A repeated row stays once.
+    Documents without words or without an id stay.  Equal rows with one id stay once.
     """
     found = stored(linked_documents(docs, like), "components")
     copies = found.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates()
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    looked_at = stored(copies.withColumn("_copy", F.lit(True)).join(repeated.withColumn("_repeated", F.lit(True)), "doc_id", "full")
+                       .withColumnRenamed("doc_id", "_id"), "copies")
+    # Only documents that are copies or share an id are shuffled; their ids grow with the input, so they are not broadcast.
+    touched, others = split_rows(docs.withColumn("_key", F.xxhash64("doc_id")), "_key", looked_at.select(F.xxhash64("_id").alias("key")))
+    marked = touched.join(looked_at.hint("merge"), F.col("doc_id") == F.col("_id"), "left").where("_copy is null")
+    once = marked.where("_repeated").select(*docs.columns).dropDuplicates()
+    return (others.select(*docs.columns).unionAll(marked.where("_repeated is null").select(*docs.columns)).unionAll(once))

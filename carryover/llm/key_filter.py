@@ -5,7 +5,10 @@ It misses no key.  The fuller it is, the more others pass by chance, which costs
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,17 @@ def maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each of the uint64 ``keys`` passes."""
     at = keys & np.uint64(FILTER_BITS - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def split_rows(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``key`` may be among ``keys``, rows whose key is not): so that a join with few of the rows
+    shuffles only those.  ``keys`` has one column, ``key``; both hold 64-bit hashes without nulls."""
+    bits = rows.sparkSession.sparkContext.broadcast(key_filter(keys))
+
+    def chosen(wanted: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(maybe_in(bits.value, batch.column(key).to_numpy().view("u8")) == wanted))
+        return rows.mapInArrow(run, rows.schema)
+
+    return chosen(True), chosen(False)

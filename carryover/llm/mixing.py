@@ -111,4 +111,5 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     plan = stored(mixing_plan(docs, seed).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
                   .agg(F.max("copies").alias("_copies")).where("_copies > 0"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return (docs.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    # The plan has a row for every document, so it is never broadcast.
+    return (docs.join(plan.hint("merge"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from carryover.llm.common import stored
 from carryover.llm.fm_index import FMIndex, repeated_runs
-from carryover.llm.key_filter import key_filter, maybe_in
+from carryover.llm.key_filter import key_filter, maybe_in, split_rows
 from carryover.llm.perfect_hash import mixed
 from carryover.llm.word_hashes import WordHasher, Words
 
@@ -224,14 +224,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, "string"), "n_words": n_words, "n_removed": n_removed})
 
 
-def _chosen(marked, wanted: bool) -> Callable:
-    """Rows whose key passes the filter, or those whose key does not."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(maybe_in(marked.value, batch.column("_a").to_numpy().view("u8")) == wanted))
-    return run
-
-
 def without_repeated_passages(docs: DataFrame, length: int = 35, key: str = "doc_id") -> DataFrame:
     """``docs`` without the words that repeated runs of ``length`` words cover, plus ``n_words`` and ``n_removed``.
 
@@ -244,8 +236,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 35, key: str = "doc
     rows = docs.drop("n_words", "n_removed").withColumn("_a", F.xxhash64(key, "text")).withColumn("_b", F.xxhash64("text", key))
     found = repeated_passages(rows.select(F.col("_a").alias("a"), F.col("_b").alias("b"), "text"), length)
     cuts = stored(found.groupBy(F.col("a").alias("_a"), F.col("b").alias("_b")).agg(F.collect_set(F.struct("first", "last")).alias("_cuts")), "cuts")
-    marked = docs.sparkSession.sparkContext.broadcast(key_filter(cuts.select(F.col("_a").alias("key"))))
-    touched = rows.mapInArrow(_chosen(marked, True), rows.schema).join(cuts, ["_a", "_b"], "left")
-    others = rows.mapInArrow(_chosen(marked, False), rows.schema).withColumn("_cuts", F.lit(None).cast(cuts.schema["_cuts"].dataType))
+    touched, others = split_rows(rows, "_a", cuts.select(F.col("_a").alias("key")))
+    touched = touched.join(cuts.hint("merge"), ["_a", "_b"], "left")  # the cuts grow with the documents: never broadcast
+    others = others.withColumn("_cuts", F.lit(None).cast(cuts.schema["_cuts"].dataType))
     schema = T.StructType([f for f in rows.schema if f.name not in ("_a", "_b")]).add("n_words", "long").add("n_removed", "long")
     return touched.unionByName(others).drop("_a", "_b").mapInArrow(_cut, schema)

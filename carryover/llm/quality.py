@@ -217,11 +217,12 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns.
 
-    The verdict joins back on the id and the text's hash, so rows that share an id keep their own.
+    The statistics are worked out twice: once to learn the rules, and again to apply them to each
+    document as it is read.  That costs less than shuffling the texts to meet stored verdicts.
     """
-    tagged = docs.withColumn("_text_hash", F.xxhash64("text"))
-    statistics = stored(text_statistics(tagged, "doc_id", "_text_hash"), "statistics")
-    good = stored(statistics.where(~base_failed() & decision(learn_rules(statistics, labels)).isNull())
-                  .select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash")).distinct(), "good")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    return tagged.join(good, same, "left_semi").select(*docs.columns)
+    rules = learn_rules(stored(text_statistics(docs, "doc_id"), "statistics"), labels)
+    whole = docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"))
+    counted = text_statistics(whole, "_row", text="_text")
+    # Exploded, so that Spark counts once per document, not once for each condition of the filter.
+    once = counted.select("_row", F.inline(F.array(F.struct(*[c for c in counted.columns if c != "_row"]))))
+    return once.where(~base_failed() & decision(rules).isNull()).select("_row.*")
