@@ -24,7 +24,7 @@ from carryover.llm.phrase_trie import PhraseTrie
 from carryover.llm.word_hashes import WordHasher, Words
 
 PIECE_ENDS = [ord(c) for c in ".,;:!?\n\v\f\r"]
-TRIE_PHRASES = 500_000  # about 50 MB; more candidates are counted in several passes
+TRIE_PHRASES = 750_000  # about 75 MB; more candidates are counted in several passes
 HELD = 1_500_000  # phrases a task adds up before it passes them on
 STRETCH = 4096
 _hasher = WordHasher([9, 32, *PIECE_ENDS], lower=True)

@@ -61,16 +61,16 @@ class WordHasher:
         """The words of texts that begin at the bytes ``starts`` of ``data``; none spans two texts."""
         self._powers(len(data))
         inside = np.concatenate([[False], self._is_word[data], [False]])
-        turns = inside[1:] != inside[:-1]
+        turns = np.flatnonzero(inside[1:] != inside[:-1])
         cuts = starts[(starts > 0) & (starts < len(data))]
-        joined = np.unique(cuts[inside[cuts] & inside[cuts + 1]])  # a word ends here and another begins
-        edges = np.sort(np.concatenate([np.flatnonzero(turns), joined, joined]))
+        joined = np.repeat(np.unique(cuts[inside[cuts] & inside[cuts + 1]]), 2)  # a word ends here and another begins
+        edges = np.insert(turns, np.searchsorted(turns, joined), joined)
         first, end = edges[::2], edges[1::2]
         data = self._byte[data]
         with np.errstate(over="ignore"):
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self._values[data] * self._ahead[:len(data)], dtype=np.uint64)])
             hashes = mixed((sums[end] - sums[first]) * self._back[first], 8)
-        text = np.searchsorted(starts, first, "right") - 1
+        text = np.repeat(np.arange(len(starts)), np.diff(np.append(np.searchsorted(first, starts), len(first))))
         return Words(hashes, first, end, text, data, starts)
 
     def runs(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
