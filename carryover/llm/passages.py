@@ -26,9 +26,9 @@ from carryover.llm.word_hashes import WordHasher, Words
 GRAM = 8
 WORD_BYTES = 6  # of a word's hash
 MOST_STARTS = 90  # runs that start in one segment
-SHARD_WORDS = 1_200_000
+SHARD_WORDS = 600_000
 CROWDED = 5_000  # different segments with one gram; beyond that, their runs are compared by hash
-HELD = 2_000_000
+HELD = 300_000
 _hasher = WordHasher([32, *range(9, 14)], lower=False)
 
 
