@@ -14,7 +14,7 @@ from carryover import streaming
 from carryover.functions.render import render_text
 from carryover.options import MigrationOptions
 from carryover.plans import attachments as att
-from carryover.plans import bundle, checks, cohort, estimates, fields, history, mail, reconciliation, roles, rules, waves
+from carryover.plans import bundle, checks, cohort, estimates, fields, history, mail, people, reconciliation, roles, rules, waves
 from carryover.plans import candidates as cand
 from carryover.plans import requisitions as req
 from carryover.plans.run import MigrationRun
@@ -331,6 +331,16 @@ def migration_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.migration_reconciliation(_run(spark, tables_dir))
 
 
+def migration_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References between the migration files that the target system cannot follow."""
+    return bundle.check_references(_run(spark, tables_dir))
+
+
+def duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidate record that stands for each person who registered more than once."""
+    return people.duplicate_candidates(_run(spark, tables_dir))
+
+
 # Files ---------------------------------------------------------------------------------------
 
 def rendered_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,6 +366,11 @@ def migration_bundle_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.run_bundle(run, out, resume=True)
 
 
+def candidate_activity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that happened with each migrated candidate, written as a file of its own."""
+    return people.write_activity_history(_run(spark, tables_dir), new_work_dir(spark, "activity-history"))
+
+
 def migration_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tenant migrated in three waves into a fresh folder: which wave took what."""
     return waves.migration_waves(_run(spark, tables_dir), new_work_dir(spark, "migration-waves"))

@@ -16,9 +16,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from carryover.plans import attachments, candidates, fields, history, mail, requisitions, roles, rules
-from carryover.plans.checks import input_schema_check, require_declared_types, require_valid_inputs
+from carryover.plans.checks import (
+    FILE_REFERENCES,
+    input_schema_check,
+    migration_reference_check,
+    require_declared_types,
+    require_valid_inputs,
+)
 from carryover.plans.run import MigrationRun
-from carryover.session import FileSystem
+from carryover.session import FileSystem, stored
 from carryover.sources.delimited import write_delimited
 from carryover.sources.publish import attempt_folder, discard_attempt, is_complete, publish, staging_path
 from carryover.sources.versions import publish_table, read_published
@@ -131,6 +137,13 @@ def run_bundle(
     return file_row_counts(run, out_dir, wanted)
 
 
+def check_references(run: MigrationRun) -> DataFrame:
+    """References between the files of ``run`` that the target system cannot follow, before it is loaded."""
+    run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
+    needed = {name for reference in FILE_REFERENCES for name in reference[:2]}
+    return migration_reference_check({name: stored(produce(run), "file-rows") for name, produce in OUTPUTS if name in needed})
+
+
 def cohort_copy(run: MigrationRun, target: str) -> DataFrame:
     """Copy the profile cohort to ``target`` (a folder), replacing the previous copy.
 

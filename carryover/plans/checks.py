@@ -168,3 +168,35 @@ def stage_mapping_gaps(run: MigrationRun) -> DataFrame:
     w = w.where(F.col("pipeline").isNull() | F.col("stage").isNull())
     w = w.withColumn("missing", F.when(F.col("pipeline").isNull(), F.lit("pipeline")).otherwise(F.lit("stage")))
     return w.groupBy("workflow_label", "folder_label", "missing").agg(F.sum("n").alias("applications"))
+
+
+# Between files: the file, the file it refers to, and the columns that must match.
+FILE_REFERENCES = (
+    *[(name, "candidate.csv", column, "CANDPROFILEID") for name, column in (
+        ("cand_employment.csv", "candprofileid"), ("cand_education.csv", "candprofileid"),
+        ("emails.csv", "candprofileid"), ("attachments.csv", "CANDPROFILEID"))],
+    *[(name, "requisition.csv", column, "CLIENTREQID") for name, column in (
+        ("candidate.csv", "CLIENTREQID"), ("requisition_user_role.csv", "clientReqID"), ("attachments.csv", "CLIENTREQID"))],
+)
+
+
+def migration_reference_check(files: dict[str, DataFrame]) -> DataFrame:
+    """(output, refers_to, key, problem, row_count): references between the migration's ``files`` that the
+    target system cannot follow.
+
+    ``files`` has the rows of each file named in :data:`FILE_REFERENCES`.  Keys compare as written.  A key is
+    'empty', 'missing' in the file referred to, or 'ambiguous' when several requisitions have it; a
+    profile may stand in several candidate rows.  Rows are counted per key before files are compared.
+    """
+    def keys(name: str, column: str, count: str) -> DataFrame:
+        key = F.coalesce(F.col(column).cast("string"), F.lit("")).alias("key")
+        return files[name].groupBy(key).agg(F.count(F.lit(1)).alias(count))
+
+    parts = []
+    for output, target, column, target_column in FILE_REFERENCES:
+        several = (F.col("found") > 1) if target == "requisition.csv" else F.lit(False)
+        problem = F.when(F.col("key") == "", "empty").when(F.col("found").isNull(), "missing").when(several, "ambiguous")
+        parts.append(keys(output, column, "row_count").join(keys(target, target_column, "found"), "key", "left")
+                     .select(F.lit(output).alias("output"), F.lit(target).alias("refers_to"), "key", problem.alias("problem"), "row_count")
+                     .where(F.col("problem").isNotNull()))
+    return reduce(DataFrame.unionByName, parts)
