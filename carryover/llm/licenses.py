@@ -38,6 +38,8 @@ TAG = "spdx license identifier"
 FREEDOM = {
     "cc0": 1.0, "mit": 0.95, "bsd": 0.95, "apache": 0.9, "cc-by": 0.85, "mpl": 0.6, "cc-by-sa": 0.5,
     "lgpl": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.1, "reserved": 0.0,
+    "unlicense": 1.0, "0bsd": 1.0, "wtfpl": 1.0, "isc": 0.95, "zlib": 0.95, "bsl": 0.95, "postgresql": 0.95, "python": 0.9,
+    "psf": 0.9, "artistic": 0.8, "ofl": 0.8, "epl": 0.6, "cddl": 0.6, "lppl": 0.6, "eupl": 0.5, "odbl": 0.5, "sspl": 0.1,
 }
 UNKNOWN = 0.0
 STRENGTH = {"or": 1, "and": 2, "with": 3}
@@ -69,13 +71,24 @@ def licence_label(identifier: str) -> str:
     return max(known, key=len, default=name)
 
 
+def _identifies(token: str) -> bool:
+    """Whether a token can be a licence or exception: a known one, or a name with a version or hyphens."""
+    return token == "(" or licence_label(token) in FREEDOM or any(c in "-0123456789" for c in token)
+
+
 def postfix(expression: str) -> list[str]:
-    """The expression in postfix order; ValueError when it is malformed."""
+    """The expression in postfix order; ValueError when it is malformed.
+
+    It ends where prose goes on: at a word after a licence, or at an ``and`` that leads to no licence.
+    """
     out: list[str] = []
     waiting: list[str] = []
     operand = False  # whether the last token ended an operand
-    for token in _TOKEN.findall(expression):
+    tokens = _TOKEN.findall(expression)
+    for token, following in zip(tokens, [*tokens[1:], "("]):
         word = token.lower()
+        if operand and word in STRENGTH and not _identifies(following):
+            break
         if word in STRENGTH or token == ")":
             if not operand:
                 raise ValueError(f"licence missing before {token!r}")

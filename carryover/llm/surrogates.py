@@ -16,7 +16,14 @@ from carryover.llm.common import bind, stored
 
 # Forms of address, by the gender they tell.
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία")
-MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
+MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος")
+# Family names that are ordinary words too; alone, without a form of address, they may mean something else.
+ORDINARY = (
+    "April", "August", "Banks", "Bell", "Best", "Black", "Brown", "Bush", "Church", "Day", "East", "Field", "Friday", "Grant",
+    "Green", "Grey", "Hill", "June", "King", "Long", "Love", "March", "Mark", "May", "Monday", "Moon", "North", "Page", "Park",
+    "Price", "Rich", "Rivers", "Rose", "Short", "South", "Spring", "Stone", "Strong", "Summer", "Sunday", "West", "White",
+    "Will", "Winter", "Wise", "Woods", "Young",
+)
 # Syllables of invented family names, and given names by gender, per script.
 SYLLABLES = {
     "latin": ("ba", "den", "for", "gal", "han", "kel", "lo", "mar", "nor", "pe", "ros", "sten", "tol", "ver", "win", "zan"),
@@ -35,11 +42,11 @@ PATTERNS = (
     # e-mail address
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     # IP address
-    r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\d)",
+    r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\d)",
     # phone number
     r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\p{N})",
-    # card, account or social security number
-    r"(?<![\p{L}\p{N}.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\p{N}]|-\d)",
+    # card number (only with a valid check digit) or social security number
+    r"(?<![\p{L}\p{N}.-])(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\p{N}]|-\d)",
     # secret in hexadecimal digits
     r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
     # form of address and name
@@ -48,6 +55,7 @@ PATTERNS = (
 ENTITY = "|".join(PATTERNS)
 # Every find has one of these; most texts have none and need no closer look.
 HINT = rf"[@\d]|(?:{_TITLE})\.? \p{{Lu}}|[a-fA-F]{{32}}"
+_CARD = 14  # digits of a card number, at least
 _ATTEMPTS = 50
 _FORM_OF_ADDRESS = rf"^(?:{_TITLE})\.? "
 _FAMILY_NAME = r"[^ ]+$"
@@ -70,8 +78,9 @@ def _canonical(entity: Column, kind: Column) -> Column:
 def _further_mentions(persons: Column) -> Column:
     """What finds the full and family names of ``persons`` without a form of address, to follow ``ENTITY``."""
     names = F.flatten(F.transform(persons, lambda p: F.array(p["value"], F.regexp_extract(p["value"], _FAMILY_NAME, 0))))
+    names = F.filter(names, lambda n: ~n.isin(*ORDINARY))
     longest_first = F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|")
-    return F.when(F.size(persons) == 0, "").otherwise(F.concat(F.lit(r"|(?<!\p{L})(?:"), longest_first, F.lit(r")(?!\p{L})")))
+    return F.when(longest_first == "", "").otherwise(F.concat(F.lit(r"|(?<!\p{L})(?:"), longest_first, F.lit(r")(?!\p{L})")))
 
 
 def _person(entity: Column, persons: Column) -> Column:
@@ -87,6 +96,14 @@ def _pick(items: tuple[str, ...], number: Column) -> Column:
     return F.array(*map(F.lit, items))[F.pmod(number, F.lit(len(items))).cast("int")]
 
 
+def _with_check_digit(number: Column) -> Column:
+    """A card number with its last digit set to the check digit of the others."""
+    body = F.substring(number, F.lit(1), F.length(number) - 1)
+    total = F.aggregate(F.transform(F.reverse(F.split(body, "")), lambda d, i: bind(
+        d.cast("int") * F.when(i % 2 == 0, 2).otherwise(1), lambda x: F.when(x > 9, x - 9).otherwise(x))), F.lit(0), lambda a, b: a + b)
+    return F.concat(body, F.pmod(10 - total % 10, F.lit(10)).cast("string"))
+
+
 def _stand_in(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """The entity's stand-in in canonical spelling, of the same kind, length and script."""
     seed = F.concat_ws("\0", F.lit(key), kind, value, F.lit(str(attempt)))
@@ -98,16 +115,10 @@ def _stand_in(kind: Column, value: Column, key: str, attempt: int) -> Column:
     stream = F.array_join(F.transform(blocks, lambda i: F.sha2(F.concat(seed, F.lit("\0"), i.cast("string")), 512)), "")
     digits = F.translate(F.substring(F.sha2(seed, 512), 1, 64), "abcdef", "012345")
     # A phone keeps its country's digits, a card its first one; a card's last digit is its check digit.
-    lead = F.when(kind == "phone", F.greatest(F.length(value) - 10, F.lit(0))).otherwise(F.when(F.length(value) >= 13, 1).otherwise(0))
+    lead = F.when(kind == "phone", F.greatest(F.length(value) - 10, F.lit(0))).otherwise(F.when(F.length(value) >= _CARD, 1).otherwise(0))
     drawn = F.concat(F.substring(value, F.lit(1), lead), F.substring(digits, F.lit(1), F.length(value) - lead))
 
-    def checked(n: Column) -> Column:
-        body = F.substring(n, F.lit(1), F.length(n) - 1)
-        total = F.aggregate(F.transform(F.reverse(F.split(body, "")), lambda d, i: bind(
-            d.cast("int") * F.when(i % 2 == 0, 2).otherwise(1), lambda x: F.when(x > 9, x - 9).otherwise(x))), F.lit(0), lambda a, b: a + b)
-        return F.concat(body, F.pmod(10 - total % 10, F.lit(10)).cast("string"))
-
-    number_ = F.when((kind == "number") & (F.length(value) >= 13), bind(drawn, checked)).otherwise(drawn)
+    number_ = F.when((kind == "number") & (F.length(value) >= _CARD), bind(drawn, _with_check_digit)).otherwise(drawn)
     letters = F.translate(F.substring(stream, 1, 12), "0123456789abcdef", "bcdfghklmnprstvz")
     email = F.concat(F.substring(letters, 1, 6), F.lit("."), F.substring(letters, 7, 6), F.lit("@example.com"))
     octets = F.concat_ws(".", *[(F.pmod(number(i), F.lit(223)) + 1).cast("string") for i in range(4)])
@@ -126,7 +137,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for distinct ``entities (kind, value)``.
 
     No two entities of a kind share a surrogate, and none is an entity itself.  The smallest entity
-    keeps a shared one; the others draw again.
+    keeps a shared one; the others draw again.  Where a short format has too few free stand-ins, the last
+    entities get a mark such as [phone 0f3a...] instead.
     """
     entities = stored(entities, "entities")
     real = entities.select("kind", F.col("value").alias("surrogate"))
@@ -139,8 +151,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         done.append(stored(settled, "settled"))
         left = stored(left.join(done[-1], ["kind", "value"], "left_anti"), "left")
         if left.isEmpty():
-            return reduce(DataFrame.union, done)
-    raise RuntimeError("too few surrogates for the entities of some kind")
+            break
+    code = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "value"), 256)
+    marked = left.select("kind", "value", F.concat(F.lit("["), "kind", F.lit(" "), code, F.lit("]")).alias("surrogate"))
+    return reduce(DataFrame.union, done, marked)
 
 
 def _rendered(entity: Column, kind: Column, value: Column, surrogate: Column) -> Column:
@@ -151,7 +165,7 @@ def _rendered(entity: Column, kind: Column, value: Column, surrogate: Column) ->
 
     family_alone = value.contains(" ") & ~F.regexp_replace(entity, _FORM_OF_ADDRESS, "").contains(" ")
     name = F.when(family_alone, F.regexp_extract(surrogate, _FAMILY_NAME, 0)).otherwise(surrogate)
-    return (F.when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(entity, ""), digit), ""))
+    return (F.when(surrogate.startswith("["), surrogate).when(kind.isin("phone", "number"), F.array_join(F.transform(F.split(entity, ""), digit), ""))
             .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, _FORM_OF_ADDRESS, 0), name))
             .when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(surrogate)).otherwise(surrogate))
 
@@ -161,9 +175,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Finds e-mail and IP addresses, phone, card and social security numbers, long hexadecimal
     secrets, and names after a form of address.  Further mentions of such a name in the same text, in
-    full or by family name, get the same person's surrogate.  Texts without any, null and empty ones pass
-    unchanged, and only texts with some are shuffled.
+    full or by family name, get the same person's surrogate, unless the family name alone is an ordinary
+    word.  Long numbers without a valid check digit stay.  Texts without any find, null and empty ones pass
+    unchanged, and only texts with some are shuffled.  A column of ``docs`` named n_replaced is replaced.
     """
+    docs = docs.drop("n_replaced")
     personal = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     clean = docs.where(~personal).withColumn("n_replaced", F.lit(0))
     found = docs.where(personal).withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -176,12 +192,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
               .withColumn("kind", F.coalesce("person.kind", _kind(F.col("entity"))))
               .withColumn("value", F.coalesce("person.value", _canonical(F.col("entity"), F.col("kind")))).drop("persons", "person"))
     places = stored(places, "places")
-    assigned = assign_surrogates(places.select("kind", "value").distinct(), key)
-    by_row = (places.join(assigned, ["kind", "value"])
-              .select("_row", "names", F.struct("at", _rendered(F.col("entity"), F.col("kind"), F.col("value"), F.col("surrogate")).alias("to")).alias("new"))
+    is_entity = (F.col("kind") != "number") | (F.length("value") < _CARD) | (_with_check_digit(F.col("value")) == F.col("value"))
+    assigned = assign_surrogates(places.where(is_entity).select("kind", "value").distinct(), key)
+    new = F.when(F.col("surrogate").isNull(), F.col("entity")).otherwise(
+        _rendered(F.col("entity"), F.col("kind"), F.col("value"), F.col("surrogate")))
+    by_row = (places.join(assigned, ["kind", "value"], "left")
+              .select("_row", "names", F.struct("at", new.alias("to"), F.col("surrogate").isNotNull().alias("changed")).alias("new"))
               .groupBy("_row").agg(F.sort_array(F.collect_list("new")).alias("_new"), F.first("names").alias("_names")))
     gaps = F.split("text", F.concat(F.lit(ENTITY), F.col("_names")))
     text = bind(F.col("_new"), lambda new: F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i)["to"], F.lit("")))), ""))
     replaced = found.join(by_row, "_row").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                                                 F.size("_new").alias("n_replaced"))
+                                                 F.size(F.filter("_new", lambda x: x["changed"])).alias("n_replaced"))
     return clean.unionByName(replaced)

@@ -50,7 +50,6 @@ class Tokens:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content.decode())
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self._tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._bytes = np.zeros(max(vocabulary.values()) + 1, "i8")  # one character of a token stands for one byte

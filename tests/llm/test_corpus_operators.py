@@ -95,7 +95,6 @@ def test_token_files_give_back_every_record(odd_docs, no_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     shards = token_files.write_token_files(odd_docs, vocabulary("byte_bpe_50k.json"))
     got = sorted((r["start"], r["doc_id"], r["n_tokens"], r["ids_crc32"]) for r in token_files.read_token_files(odd_docs, shards).collect())
     start, want = 0, []
@@ -141,6 +140,14 @@ def test_licence_expressions_and_notices():
     assert licenses.scan_text(None)[:4] == (0, 0, None, None)
 
 
+@pytest.mark.parametrize("line, labels, score", [
+    ("MIT and see LICENSE", "mit", 0.95), ("MIT AND Zlib", "mit,zlib", 0.95), ("GPL-2.0-only with Classpath-exception-2.0", "gpl", 0.4),
+    ("Apache-2.0 or Foo-1.0 and so on", "apache,foo-1.0", 0.9), ("MIT with thanks", "mit", 0.95),
+])
+def test_licence_expressions_end_where_prose_begins(line, labels, score):
+    assert licenses.scan_text(f"SPDX-License-Identifier: {line}")[5::2] == (labels, score)
+
+
 def test_licence_scan_keeps_odd_rows_and_counts_like_a_plain_search(odd_docs, no_docs):
     assert licenses.scan_licenses(odd_docs).count() == len(TEXTS) + 2 and licenses.scan_licenses(no_docs).count() == 0
     rng = random.Random(9)
@@ -251,6 +258,29 @@ def test_further_mentions_get_the_same_surrogate(spark):
     assert new["text"] == f"Mrs {given} {family} called. {given} {family} said so, Mrs {family} wrote it, and {family} left. Smithson stayed."
 
 
+@pytest.mark.parametrize("text", [
+    "John Smith Sr. He went home. He ate", "Sr. Software Engineer, Sr. Software Engineer", "At 1609459200000 ms, ISBN 9780306406157",
+    "Version v1.2.3.4 and 999.1.2.3", "Order 9807915762804490 was sent", "In May it rained",
+])
+def test_ordinary_text_passes_unchanged(spark, text):
+    docs = spark.createDataFrame([(1, text, "own")], "doc_id long, text string, n_replaced string")
+    assert [tuple(r) for r in surrogates.replace_personal_data(docs, "k").collect()] == [(1, text, 0)]
+
+
+def test_names_that_are_ordinary_words_are_replaced_only_after_a_form_of_address(spark):
+    docs = spark.createDataFrame([(1, "Mrs. May came. In May it rained. Card 4845168114407329.")], "doc_id long, text string")
+    row = surrogates.replace_personal_data(docs, "k").first()
+    assert "Mrs. May" not in row["text"] and "In May it rained" in row["text"]
+    assert "4845168114407329" not in row["text"] and row["n_replaced"] == 2
+
+
+def test_a_format_with_too_few_stand_ins_gets_marks(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "_ATTEMPTS", 1)
+    numbers = spark.range(100).select(F.lit("number").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("value"))
+    found = [r["surrogate"] for r in surrogates.assign_surrogates(numbers, "k").collect()]
+    assert len(set(found)) == 100 and all(f.startswith("[number ") for f in found)
+
+
 def test_secrets_of_any_length_are_replaced(spark):
     keys = ["0123456789abcdef" * 2, "0123456789abcdef" * 32, "FEDCBA9876543210" * 100]  # made up
     docs = spark.createDataFrame([(i, f"key {k} end") for i, k in enumerate(keys)], "doc_id long, text string")
