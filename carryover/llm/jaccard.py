@@ -132,7 +132,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     members = pairs.join(slices, "first").select("first", slice_, F.lit(True).alias("member"), "doc_id")
     firsts = slices.select("first", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), F.lit(False), F.col("first"))
     # Both in one join, so that the sets are shuffled once at most.
-    meet = stored(members.union(firsts), "slices").join(sets, "doc_id").select("first", "slice", "member", "doc_id", "hashes")
+    meet = stored(members.union(firsts), "slices").hint("merge").join(sets, "doc_id").select("first", "slice", "member", "doc_id", "hashes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_id, held = None, np.zeros(0, np.uint64)
@@ -202,14 +202,17 @@ def linked_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     of_id = known.groupBy("doc_id").agg(F.min(key).alias("set"))
     equal = of_id.groupBy("set").agg(F.min("doc_id").alias("same_as"))
     same = stored(of_id.join(equal, "set").where("doc_id <> same_as").select("doc_id", "same_as"), "equal-sets")
-    only = docs.where("doc_id is not null").join(same, "doc_id", "left_anti")
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").withColumn("_key", F.xxhash64("doc_id"))
+    # Only documents that may have an equal set are shuffled; ids grow with the input, so they are not broadcast.
+    copied, single = split_rows(named, "_key", same.select(F.xxhash64("doc_id").alias("key")))
+    only = single.unionAll(copied.join(same.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*named.columns))
 
     entries = _per_text(only, like, "lists array<long>", lambda s: (signatures(s, like).view(np.int64),))
     lists = stored(_lists(entries.select(F.explode("lists").alias("list"), "doc_id")), "lists")
     pairs = stored(lists.select("first", "doc_id").distinct(), "pairs")
-    # Stored ids have a known size, so Spark need not shuffle the texts to learn that the ids are few.
-    involved = stored(pairs.select("doc_id").union(pairs.select("first")).distinct(), "involved")
-    texts = only.join(involved, "doc_id", "left_semi")
+    # Documents that pass the filter by chance have a set that nobody asks for.
+    involved = pairs.select("doc_id").union(pairs.select("first")).distinct()
+    texts, _ = split_rows(named, "_key", involved.select(F.xxhash64("doc_id").alias("key")))
     sets = _per_text(texts, like, "n_shingles long, sum long, mix long, hashes binary", lambda s: (*_digest(s), s.tobytes()))
     if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
         smallest = F.min(F.struct("n_shingles", "sum", "mix", "hashes"))
