@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carryover.llm.common import stored
+from carryover.llm.common import words as words_of
 from carryover.llm.fm_index import FMIndex, repeated_runs
 from carryover.llm.key_filter import key_filter, maybe_in, split_rows
 from carryover.llm.perfect_hash import mixed
@@ -238,6 +239,6 @@ def without_repeated_passages(docs: DataFrame, length: int = 35, key: str = "doc
     cuts = stored(found.groupBy(F.col("a").alias("_a"), F.col("b").alias("_b")).agg(F.collect_set(F.struct("first", "last")).alias("_cuts")), "cuts")
     touched, others = split_rows(rows, "_a", cuts.select(F.col("_a").alias("key")))
     touched = touched.join(cuts.hint("merge"), ["_a", "_b"], "left")  # the cuts grow with the documents: never broadcast
-    others = others.withColumn("_cuts", F.lit(None).cast(cuts.schema["_cuts"].dataType))
     schema = T.StructType([f for f in rows.schema if f.name not in ("_a", "_b")]).add("n_words", "long").add("n_removed", "long")
-    return touched.unionByName(others).drop("_a", "_b").mapInArrow(_cut, schema)
+    counts = F.size(words_of(F.col("text"))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")
+    return touched.drop("_a", "_b").mapInArrow(_cut, schema).unionByName(others.drop("_a", "_b").select("*", *counts))

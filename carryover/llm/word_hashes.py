@@ -15,6 +15,7 @@ import pyarrow as pa
 from carryover.llm.perfect_hash import mixed
 
 BLOCK_BYTES = 1_000_000
+ROWS = 512  # looked at together, at most
 _BASE = 0xC6A4A7935BD1E995
 _MODULUS = 1 << 64
 
@@ -85,11 +86,12 @@ class WordHasher:
 
         A null text has no words; a longer text is a block of its own.
         """
-        texts = texts.fill_null("").cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], "i8")[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        a = 0
-        while a < len(texts):
-            b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + BLOCK_BYTES, "right")) - 1)
-            yield a, b, self.words(data[offsets[a]:offsets[b]], offsets[a:b] - offsets[a])
-            a = b
+        for at in range(0, len(texts), ROWS):
+            some = texts.slice(at, ROWS).fill_null("").cast(pa.large_binary())
+            offsets = np.frombuffer(some.buffers()[1], "i8")[some.offset:some.offset + len(some) + 1]
+            data = np.frombuffer(some.buffers()[2] or b"", np.uint8)
+            a = 0
+            while a < len(some):
+                b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + BLOCK_BYTES, "right")) - 1)
+                yield at + a, at + b, self.words(data[offsets[a]:offsets[b]], offsets[a:b] - offsets[a])
+                a = b
