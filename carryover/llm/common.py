@@ -62,19 +62,22 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
-def dense_positions(df: DataFrame, group: list[str], key: Column, name: str, slice_rows: int = 50_000) -> DataFrame:
+def dense_positions(df: DataFrame, group: list[str], key: Column, name: str, slice_rows: int = 50_000, size: Column | None = None) -> DataFrame:
     """Number the rows of each group 0, 1, 2, ... without sorting a whole group in one task.
 
     Rows are hashed on ``key`` into slices of about ``slice_rows`` rows; each slice is numbered by
     itself and starts where the slices before it end.  ``df`` is read twice, so pass stored rows.
+    With ``size``, a row takes that many numbers and gets the first of them.
     """
     slices = df.count() // slice_rows + 1
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(slices)).cast("int"))
     in_slice = W.partitionBy(*group, "_slice").orderBy(key)
-    numbered = sliced.withColumn("_row", F.row_number().over(in_slice) - 1)
+    earlier = in_slice.rowsBetween(W.unboundedPreceding, -1)
+    row = F.row_number().over(in_slice) - 1 if size is None else F.coalesce(F.sum(size).over(earlier), F.lit(0))
+    numbered = sliced.withColumn("_row", row)
     if slices == 1:
         return numbered.withColumn(name, F.col("_row").cast("long")).drop("_slice", "_row")
-    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    counts = sliced.groupBy(*group, "_slice").agg(F.sum(F.lit(1) if size is None else size).alias("_n"))
     before = W.partitionBy(*group).orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
     starts = counts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
                            F.col("_slice").alias("_s"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))

@@ -7,7 +7,7 @@ that leave it, and unlinked documents fill what remains: shard counts differ by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover.llm.common import dense_positions, stored
@@ -62,6 +62,23 @@ def _wishes(linked: DataFrame, room: list[int], capacity: int, shards: int) -> D
             .withColumn("to", F.when(stays, F.col("shard")).otherwise(pick)).drop("_group", "aims", "large", "parts"))
 
 
+def _moved(moving: DataFrame, admitted: dict[tuple[int, int], int], shards: int) -> DataFrame:
+    """``moving`` in the shards they are in afterwards: as many as admitted move, by whole groups.
+
+    Groups take their turns by size, so only the one that a quota cuts needs its members numbered.
+    """
+    pair = ["shard", "to"]
+    limit = F.create_map(*[F.lit(x) for (a, b), n in admitted.items() for x in (a * shards + b, n)])[F.col("shard") * shards + F.col("to")]
+    parts = stored(moving.groupBy(*pair, "group").agg(F.count("*").alias("_members")), "parts")
+    turns = dense_positions(parts, pair, F.struct(F.xxhash64("group"), "group"), "_first", size=F.col("_members"))
+    share = turns.select(*pair, "group", "_members", F.greatest(F.lit(0), F.least("_members", limit - F.col("_first"))).alias("_admitted"))
+    judged = stored(moving.join(share, [*pair, "group"]), "judged")
+    cut = F.col("_admitted").between(1, F.col("_members") - 1)
+    numbered = dense_positions(judged.where(cut), pair, F.struct("key"), "_turn")
+    turned = judged.where(~cut).withColumn("_turn", F.lit(0).cast("long")).unionByName(numbered)
+    return turned.withColumn("shard", F.when(F.col("_turn") < F.col("_admitted"), F.col("to")).otherwise(F.col("shard"))).drop("_members", "_admitted", "_turn")
+
+
 def balanced_shards(nodes: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     """Put every row of ``nodes`` into a shard: adds ``shard`` (int) and ``slot`` (0, 1, ... per shard).
 
@@ -83,11 +100,8 @@ def balanced_shards(nodes: DataFrame, shards: int, rounds: int = 8) -> DataFrame
         admitted = quotas(asked, room)
         if not any(admitted.values()):
             break
-        limit = F.create_map(*[F.lit(x) for (a, b), n in admitted.items() for x in (a * shards + b, n)])
-        move = F.col("shard") * shards + F.col("to")
-        turn = F.row_number().over(Window.partitionBy("shard", "to").orderBy(F.xxhash64("group"), "key"))
-        moving = wishes.where("shard <> to").withColumn("shard", F.when(turn <= limit[move], F.col("to")).otherwise(F.col("shard")))
-        linked = stored(wishes.where("shard = to").union(moving).drop("to"), "linked")
+        moving = _moved(wishes.where("shard <> to"), admitted, shards)
+        linked = stored(wishes.where("shard = to").unionByName(moving).drop("to"), "linked")
     load = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
     filled, ends = 0, []
     for s, c in enumerate(capacity):

@@ -125,6 +125,23 @@ def test_shards_are_even_and_keep_groups(spark, no_docs):
     assert sharding.balanced_shards(no_docs.select(F.col("doc_id").alias("key"), F.col("source").alias("group")), 4).count() == 0
 
 
+def test_a_quota_moves_whole_groups_and_cuts_one_at_most(spark, monkeypatch):
+    monkeypatch.setattr(common.dense_positions, "__defaults__", (7, None))  # many slices
+    rows = [(i, f"g{i % 9}", i % 2, 2 + i % 3 % 2) for i in range(500)]
+    admitted = {(a, b): 10 * a + 37 * b - 60 for a in (0, 1) for b in (2, 3)}
+    moving = common.stored(spark.createDataFrame(rows, "key long, group string, shard int, to int"), "moving")
+    after = {r["key"]: r["shard"] for r in sharding._moved(moving, admitted, 4).collect()}
+    assert len(after) == 500
+    for (a, b), quota in admitted.items():
+        groups = {}
+        for key, group, shard, to in rows:
+            if (shard, to) == (a, b):
+                assert after[key] in (a, b)
+                groups.setdefault(group, []).append(after[key] == b)
+        assert sum(map(sum, groups.values())) == min(quota, sum(map(len, groups.values())))
+        assert sum(any(g) and not all(g) for g in groups.values()) <= 1
+
+
 def test_quotas_never_overfill():
     admitted = sharding.quotas({(0, 1): 5, (1, 0): 3, (2, 1): 4}, [0, 1, 0])
     assert all(sum(n * ((b == s) - (a == s)) for (a, b), n in admitted.items()) <= r for s, r in enumerate([0, 1, 0]))
