@@ -319,3 +319,24 @@ def test_top_k_equals_brute_force(spark):
         best = sorted((i for i in range(700) if i != q), key=lambda i: (-scores[i], i))[:5]
         want += [(q, r + 1, i, int(scores[i])) for r, i in enumerate(best)]
     assert got == want
+
+
+def test_blocks_below_the_kth_score_are_not_opened(spark):
+    rng = np.random.default_rng(5)
+    # Twelve blocks of 100 vectors, each block around a direction of its own.
+    rows = [(i, [float(x) for x in rng.normal(0, 0.05, 12) + np.eye(12)[i // 100] * 3]) for i in range(1200)]
+    table = topk.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).coalesce(1).sortWithinPartitions("vec_id")
+    blocks = topk.packed_blocks(table, 100)
+    first = topk.first_answers(table.where("vec_id % 50 = 0"), blocks, 5, 256)
+    assert blocks.count() == 12 and first.count() >= 12
+    assert topk.open_blocks(first.drop("found"), blocks).count() == 0
+
+
+def test_search_of_odd_vectors(spark):
+    rows = [(0, []), (1, []), (0, [1.0]), (2, [1.0, 2.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [0.0, -1.0]), (5, [7.0])]
+    table = topk.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1)
+    got = {tuple(r) for r in topk.search(table, table).collect()}
+    # The repeated id 0 asks once, with its smaller, empty vector; the repeated row 3 answers twice.
+    assert got == {(0, 1, 1, 0), (1, 1, 0, 0), (2, 1, 3, 5), (2, 2, 3, 5), (2, 3, 4, -2), (3, 1, 2, 5), (3, 2, 4, -2),
+                   (4, 1, 2, -2), (4, 2, 3, -2), (4, 3, 3, -2), (5, 1, 0, 7)}
+    assert topk.search(table.limit(0), table).count() == topk.search(table, table.limit(0)).count() == 0
