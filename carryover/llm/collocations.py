@@ -1,9 +1,9 @@
 """Phrases of two and three words that stand together more often than their parts suggest.
 
 Level by level: a phrase can only be frequent if both phrases that are one word shorter are.  So tasks look
-at neighbours that pass a filter of frequent shorter phrases, and add up what they see to find the
-candidates.  Tries of the candidates then go to every task, which counts all places of its texts at once
-(:mod:`carryover.llm.phrase_trie`); the tasks' counts are summed.
+at neighbours that pass a filter of frequent shorter phrases, and add up what they see.  These sums are dealt
+out by phrase.  Each share is small enough for one task, which puts the phrases that may be frequent into a
+trie (:mod:`carryover.llm.phrase_trie`) and counts them with it.  So no text is read again for more phrases.
 
 Words are known by 64-bit hashes that include the language, so the same word of two languages counts apart.
 """
@@ -24,9 +24,10 @@ from carryover.llm.phrase_trie import PhraseTrie
 from carryover.llm.word_hashes import WordHasher, Words
 
 PIECE_ENDS = [ord(c) for c in ".,;:!?\n\v\f\r"]
-TRIE_PHRASES = 500_000  # about 50 MB; more candidates are counted in several passes
+TRIE_PHRASES = 1_000_000  # sums in one share, at most about; its trie holds the frequent phrases among them
 HELD = 1_500_000  # phrases a task adds up before it passes them on
-STRETCH = 4096
+SLOT_BITS = 22
+SHARES = 64  # each language's phrases are ranked in so many shares first
 _hasher = WordHasher([9, 32, *PIECE_ENDS], lower=True)
 _ends = np.zeros(256, bool)
 _ends[PIECE_ENDS] = True
@@ -88,48 +89,29 @@ def _add_up(size: int, passes) -> Callable:
     return run
 
 
-def _count_all(trie, longest: int = 3) -> Callable:
-    """A task's counts of all phrases of the trie, in stretches that can be summed apart."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = trie.value[0]
-        total = np.zeros(tree.phrases, np.int64)
-        for hashes, piece, _, _ in _rows(batches):
-            total += tree.count(hashes, piece, longest)
-        stretches = [total[a:a + STRETCH] for a in range(0, len(total), STRETCH)]
-        found = [i for i, s in enumerate(stretches) if s.any()]
-        yield pa.RecordBatch.from_pydict({"stretch": pa.array(found, "i8"), "counts": pa.array([stretches[i].tobytes() for i in found], "binary")})
-    return run
+def _count_frequent(size: int, least: int) -> Callable:
+    """The ``size``-word phrases of one share found at least ``least`` times, with the keys of their shorter phrases.
 
-
-def _sum_stretches(trie) -> Callable:
-    """Sum the tasks' counts; one row for each phrase with the keys of its shorter phrases."""
+    Sums over hashed slots rule out most rare phrases first; the trie counts the others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, total = trie.value[1], {}
-        for batch in batches:
-            for at, counts in zip(batch.column("stretch").to_pylist(), batch.column("counts").to_pylist()):
-                total[at] = total.get(at, 0) + np.frombuffer(counts, "i8")
-        for at, counts in total.items():
-            w1, w2, w3 = phrases[at * STRETCH:(at + 1) * STRETCH].T
-            yield _batch(w1=w1.copy(), w2=w2.copy(), w3=w3.copy(), head=_key(w1, w2), tail=_key(w2, w3), a=counts)
+        rows = [np.stack([c.to_numpy().view("u8") for c in batch.columns]) for batch in batches if len(batch)]
+        if not rows:
+            return
+        *words, count = np.concatenate(rows, axis=1)
+        key, count = _key(*words), count.view("i8")
+        slot = (key >> np.uint64(64 - SLOT_BITS)).view("i8")
+        may = np.flatnonzero(np.bincount(slot, count)[slot] >= least)
+        words, count = np.stack(words, axis=1)[may], count[may]
+        phrases = words[np.unique(key[may], return_index=True)[1]]
+        row = np.repeat(np.arange(len(may)), 3)
+        found = words.ravel() != 0
+        total = PhraseTrie.of(phrases).count(words.ravel()[found], row[found], size, count[row[found]])
+        w1, w2, w3 = phrases[total >= least].T.copy()
+        yield _batch(w1=w1, w2=w2, w3=w3, head=_key(w1, w2), tail=_key(w2, w3), a=total[total >= least])
     return run
 
 
-def _counted(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(w1, w2, w3, head, tail, a): the candidates with their counts over all texts."""
-    spark = texts.sparkSession
-    tries = candidates.count() // TRIE_PHRASES + 1
-    out = None
-    for number in range(tries):
-        share = candidates.where(F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(tries)) == number).toArrow()
-        phrases = np.stack([share.column(w).to_numpy().view("u8") for w in ("w1", "w2", "w3")], axis=1)
-        trie = spark.sparkContext.broadcast((PhraseTrie.of(phrases), phrases))
-        counts = texts.mapInArrow(_count_all(trie), "stretch long, counts binary").repartition("stretch")
-        part = stored(counts.mapInArrow(_sum_stretches(trie), "w1 long, w2 long, w3 long, head long, tail long, a long"), "phrases")
-        trie.unpersist()
-        out = part if out is None else out.unionAll(part)
-    return out
-
-
 def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int = 2000) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the ``top`` phrases of each language by score.
 
@@ -146,16 +128,16 @@ def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int =
     sizes = every.groupBy("lang").agg(F.sum("f").alias("n"))
     words = stored(every.where(F.col("f") >= least), "frequent-words")
 
-    candidates, known = [], words
+    shares = (every.agg(F.sum("f")).first()[0] or 0) // TRIE_PHRASES + 1
+    counted, known = [], words.select("key")
     for size in (2, 3):
         passes = texts.sparkSession.sparkContext.broadcast(key_filter(known))
-        found = texts.mapInArrow(_add_up(size, passes), "w1 long, w2 long, w3 long, count long")
-        found = found.groupBy("w1", "w2", "w3").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-        candidates.append(stored(found.drop("count"), "candidates"))
+        sums = texts.mapInArrow(_add_up(size, passes), "w1 long, w2 long, w3 long, count long").repartition(shares, "w1", "w2", "w3")
+        frequent = sums.mapInArrow(_count_frequent(size, least), "w1 long, w2 long, w3 long, head long, tail long, a long")
+        counted.append(stored(frequent, "phrases"))
         passes.unpersist()
-        known = candidates[-1].mapInArrow(_pair_keys, "key long")
-    counted = _counted(texts, candidates[0].unionAll(candidates[1]))
-    pairs, triples = counted.where("w3 = 0"), counted.where("w3 <> 0")
+        known = counted[-1].select(F.col("head").alias("key"))
+    pairs, triples = counted
 
     def word(column: str, name: str) -> DataFrame:
         return words.select(F.col("key").alias(column), F.col("f").alias(f"f_{name}"), F.col("word").alias(name))
@@ -174,16 +156,14 @@ def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int =
     scored = two.unionAll(three).withColumn("cut", F.array_min("cuts"))
     scored = scored.join(words.select(F.col("key").alias("w1"), "lang"), "w1").select(
         "lang", "phrase", "a", F.col("cut.l").alias("l"), F.col("cut.r").alias("r"), F.col("cut.score").alias("score"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    # The best of each share first, so that no task sorts a whole language.
+    share = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    best = share.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
-def _pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _batch(key=_key(*[batch.column(w).to_numpy().view("u8") for w in ("w1", "w2")]))
-
-
 def _cut(at: int, left: str, right: str) -> Column:
     """Score, cut and parts of a phrase at one cut; exact, as products may pass 64 bits."""
     a, l, r = [F.col(c).cast("decimal(14,0)") for c in ("a", left, right)]

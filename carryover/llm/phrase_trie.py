@@ -88,8 +88,11 @@ class PhraseTrie:
         digits = max(1, -(-max(1, words - 1).bit_length() // _BITS))
         return range(_BITS * (digits - 1), -1, -_BITS)
 
-    def count(self, hashes: np.ndarray, piece: np.ndarray, longest: int) -> np.ndarray:
-        """How often each phrase stands in a row of words, within one piece."""
+    def count(self, hashes: np.ndarray, piece: np.ndarray, longest: int, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each phrase stands in a row of words, within one piece.
+
+        With ``times``, a place counts as often as its first word's number there says.
+        """
         total = np.zeros(self.phrases, np.int64)
         if not self.phrases or not len(hashes):
             return total
@@ -108,5 +111,7 @@ class PhraseTrie:
                 exists = self.owner[follower] == state
                 place, state = place[exists], follower[exists]
             phrase = self.accepts[state]
-            total += np.bincount(phrase[phrase >= 0], minlength=self.phrases)
+            ends = phrase >= 0
+            weights = None if times is None else times[place[ends]]
+            total += np.bincount(phrase[ends], weights, self.phrases).astype(np.int64)
         return total

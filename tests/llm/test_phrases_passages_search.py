@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -69,6 +70,20 @@ def test_collocations_equal_counts_in_python(docs, monkeypatch, held, phrases):
     assert got == sorted(best_phrases(rows, 5, 40)) and len(got) > 60
 
 
+def test_collocations_read_the_texts_no_more_often_for_more_phrases(docs, tmp_path, monkeypatch):
+    """Once for pairs and once for triples, however few phrases a trie takes."""
+    words = collocations._rows
+
+    def noted(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        return words(batches)
+
+    monkeypatch.setattr(collocations, "_rows", noted)
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 500)
+    assert collocations.collocations(docs, least=5, top=40).count() > 60
+    assert len(list(tmp_path.iterdir())) == 2 * docs.rdd.getNumPartitions()
+
+
 def test_collocations_of_nothing(docs):
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert collocations.collocations(docs.where("text is null")).count() == 0
