@@ -12,7 +12,7 @@ from carryover.functions.digest import row_digest
 from carryover.plans.candidates import candidate_rows, candidate_sides
 from carryover.plans.mail import email_rows, format_email_rows, profile_applications
 from carryover.plans.run import MigrationRun
-from carryover.session import FileSystem, materialize, new_work_dir
+from carryover.session import FileSystem, materialize, new_work_dir, stored
 from carryover.sources.versions import publish_table, read_published
 from carryover.streaming.waiting import released_applications
 
@@ -60,17 +60,18 @@ def candidate_export_stream(
     """
     run = MigrationRun(run.tables, run.options, reuse_cohorts=True)
     spark = run.spark
-    person, reqs = (materialize(side) for side in candidate_sides(run, run.options.mask))
+    person, reqs = (stored(side, "candidate-sides") for side in candidate_sides(run, run.options.mask))
     apps = stream_table(spark, applications_path, run.tables.applications.schema, max_files_per_trigger).select(
         "cand_profile_id", "req_id", "folder_id", "created_on")
-    if run.export_requisitions is not None:
-        apps = released_applications(apps, run.export_requisitions)
+    cohort = run.export_requisitions
 
     def publish(batch: DataFrame, number: int) -> None:
         # Stored first, so that the joins run in the run's own session, which can split hot requisitions.
-        path = new_work_dir(spark, "released-applications")
+        path = new_work_dir(spark, "arrived-applications")
         batch.write.parquet(path)
         released = spark.read.schema(batch.schema).parquet(path)
+        if cohort is not None:
+            released = released_applications(released, number, cohort, f"{checkpoint}/waiting")
         rows = candidate_rows(run, released.join(reqs, "req_id"), person).distinct()
         rows = rows.withColumn(ROW_DIGEST, row_digest(rows))
         written = read_published(spark, output, [f"batch-{n}" for n in range(number)])

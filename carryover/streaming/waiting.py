@@ -1,45 +1,33 @@
 """Applications that wait until their profile enters the cohort.
 
-A profile enters with its first application to a cohort requisition.  Until then its applications wait in the
-stream's state; then all of them are released and forgotten, and later ones pass at once.  So the state
-holds only what has not been exported, and one flag per exported profile.
+A profile enters with its first application to a cohort requisition.  Until then its applications wait; then
+all of them are released, and later ones pass at once.  Each batch adds the profiles that enter with it and
+the applications it leaves waiting to two tables, as parts of its own.  It reads only the parts of the
+batches before it, so a batch that is repeated after a failure gives the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-COLUMNS = ["req_id", "folder_id", "created_on"]
-# Times pass as text: it keeps their microseconds and depends on no time zone.
-RELEASED = "cand_profile_id long, req_id long, folder_id long, created_on string"
-STATE = "entered boolean, req_id array<long>, folder_id array<long>, created_on array<string>"
-
-
-def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on one profile's applications once it has entered the cohort; else keep them in ``state``."""
-    entered, *waiting = state.get if state.exists else (False, [], [], [])
-    arrived = pd.concat(list(batches), ignore_index=True)
-    rows = [list(old) + [None if pd.isna(value) else value for value in arrived[column].tolist()]
-            for old, column in zip(waiting, COLUMNS)]
-    if not entered and not arrived["opens"].any():
-        state.update((False, *rows))
-        return
-    state.update((True, [], [], []))
-    yield pd.DataFrame({"cand_profile_id": key[0], **dict(zip(COLUMNS, rows))})
-
-
-def released_applications(applications: DataFrame, cohort_requisitions: DataFrame) -> DataFrame:
-    """Of a stream of applications, those of profiles that have applied to one of ``cohort_requisitions``,
-    whenever the application that let the profile in arrives."""
-    opening = cohort_requisitions.select("req_id", F.lit(True).alias("opens"))
-    marked = applications.join(opening, "req_id", "left").select(
-        "cand_profile_id", "req_id", "folder_id", F.col("created_on").cast("string").alias("created_on"),
-        F.coalesce("opens", F.lit(False)).alias("opens"))
-    released = marked.groupBy("cand_profile_id").applyInPandasWithState(
-        _release, RELEASED, STATE, "append", GroupStateTimeout.NoTimeout)
-    return released.withColumn("created_on", F.col("created_on").cast("timestamp_ntz"))
+
+from carryover.sources.versions import publish_table, read_published
+
+
+def released_applications(arrived: DataFrame, number: int, cohort_requisitions: DataFrame, store: str) -> DataFrame:
+    """Of the applications ``arrived`` in batch ``number`` and those that wait in ``store``, the ones whose profile
+    has by now applied to one of ``cohort_requisitions``, each once over all batches."""
+    spark, key, part = arrived.sparkSession, "cand_profile_id", f"batch-{number}"
+    profiles, applications = f"{store}/profiles", f"{store}/applications"
+    before = [f"batch-{n}" for n in range(number)]
+
+    enter = arrived.join(cohort_requisitions.select("req_id"), "req_id", "left_semi").select(key).distinct()
+    entered = read_published(spark, profiles, before)
+    publish_table(enter if entered is None else enter.join(entered, key, "left_anti"), profiles, part)
+
+    entered = read_published(spark, profiles, [*before, part])
+    waiting = read_published(spark, applications, before)
+    publish_table(arrived.join(entered, key, "left_anti"), applications, part)
+    released = arrived.join(entered, key, "left_semi")
+    if waiting is None:
+        return released
+    return released.unionByName(waiting.join(read_published(spark, profiles, [part]), key, "left_semi"))

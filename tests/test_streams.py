@@ -7,6 +7,7 @@ import os
 from carryover.plans import candidates, cohort, mail
 from carryover.plans.run import MigrationRun
 from carryover.streaming import candidate_export_stream, changed_requisitions_stream, email_export_stream
+from carryover.streaming.waiting import released_applications
 
 
 def split_table(spark, src: str, dest: str, parts: int, order_by: str | None = None) -> list[str]:
@@ -63,6 +64,20 @@ def test_candidate_stream_adds_earlier_applications_of_profiles_that_enter_later
         assert bag(got) == bag(candidates.candidate_export(run))
 
 
+def test_applications_wait_in_tables_until_their_profile_enters(spark, scratch):
+    """Made-up applications (profile, requisition) in three batches, the second one delivered twice."""
+    cohort = spark.createDataFrame([(7,)], "req_id long")
+    batches = [[(1, 5), (2, 7), (3, 5), (3, 5)], [(1, 7), (2, 6), (4, 5)], [(1, 5), (3, 7), (2, 7)]]
+
+    def released(number: int) -> list[tuple]:
+        arrived = spark.createDataFrame(batches[number], "cand_profile_id long, req_id long")
+        return sorted(map(tuple, released_applications(arrived, number, cohort, f"{scratch}/waiting").collect()))
+
+    assert released(0) == [(2, 7)]
+    assert released(1) == released(1) == [(1, 5), (1, 7), (2, 6)]
+    assert released(2) == [(1, 5), (2, 7), (3, 5), (3, 5), (3, 7)]
+
+
 def test_mail_stream_merges_redeliveries(spark, scratch, sf001):
     run = MigrationRun.open(spark, sf001)
     parts = split_table(spark, f"{sf001}/messages.parquet", os.path.join(scratch, "split"), 3)
