@@ -13,6 +13,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from carryover.functions.digest import row_digest
 from carryover import jobs
 from carryover.operators.difference import gained_and_lost
 from carryover.options import MigrationOptions
@@ -199,3 +200,11 @@ def test_exports_of_one_run_do_not_shuffle_its_applications_again(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+def test_row_digests_are_short_and_tell_rows_apart(spark):
+    """They are stored and shuffled for every row of both loads, and do not compress."""
+    rows = spark.createDataFrame([(1, None), (1, ""), (None, "1"), (1, None)], "a long, b string")
+    digests = [bytes(r[0]) for r in rows.select(row_digest(rows)).collect()]
+    assert {len(d) for d in digests} == {16}
+    assert digests[0] == digests[3] and len(set(digests)) == 3
