@@ -8,6 +8,7 @@ rank order at all their places; each touches only the two neighbours of the merg
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 from array import array
 from collections.abc import Iterator, Sequence
@@ -70,7 +71,7 @@ class MergeReplay:
             else:
                 ids.extend([single[b] for b in word])
             ids.append(GAP)
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        after, before = array("q", range(1, len(ids) + 1)), array("q", range(-1, len(ids) - 1))
         index: dict[int, list[int]] = {}
         for i, rank in enumerate([pairs[a << 20 | b] for a, b in pairwise(ids)]):
             if rank != GAP:
@@ -116,20 +117,18 @@ class MergeReplay:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class BpeCodec:
-    """Encodes texts to ids and decodes them."""
+class _Words:
+    """Splits chunks of text into words and remembers the ids of words seen before."""
 
-    def __init__(self, content: bytes):
-        self.replay = MergeReplay(read_ranks(content))
+    def __init__(self, replay: MergeReplay):
+        self._replay = replay
         self._split = regex.compile(SPLIT)
         self._words: dict[str, bytes] = {}
-        self.encode = ChunkEncoder(self._chunks)
-        self.decimals = [str(i).encode() for i in range(len(self.replay.tokens))]
 
-    def _chunks(self, chunks: list[str]) -> Iterator[bytes]:
+    def encode(self, chunks: list[str]) -> Iterator[bytes]:
         cut = list(map(self._split.findall, chunks))
         new = list(set(filterfalse(self._words.__contains__, chain.from_iterable(cut))))
-        known = dict(zip(new, (array("I", ids).tobytes() for ids in self.replay.encode([w.encode() for w in new]))))
+        known = dict(zip(new, (array("I", ids).tobytes() for ids in self._replay.encode([w.encode() for w in new]))))
         if len(self._words) < REMEMBERED_WORDS:
             self._words.update(known)
             known = self._words
@@ -138,6 +137,18 @@ class BpeCodec:
         for words in cut:
             yield b"".join(map(known.__getitem__, words))
 
+
+class BpeCodec:
+    """Encodes texts to ids and decodes them.
+
+    No part of it refers back to the whole, so its memory is free as soon as the last user lets go.
+    """
+
+    def __init__(self, content: bytes):
+        self.replay = MergeReplay(read_ranks(content))
+        self.encode = ChunkEncoder(_Words(self.replay).encode)
+        self.decimals = [str(i).encode() for i in range(len(self.replay.tokens))]
+
     def decode(self, ids: Sequence[int]) -> bytes:
         return self.replay.decode(ids)
 
@@ -148,8 +159,12 @@ def codec(content: bytes) -> BpeCodec:
     return BpeCodec(content)
 
 
-def _map_ids(docs: DataFrame, ranks_path: str, text: str, schema: str, of) -> DataFrame:
-    """``doc_id`` and the columns ``of(codec, ids as bytes)`` gives for every row of ``docs``."""
+def _map_ids(docs: DataFrame, ranks_path: str, text: str, schema: str, of, remember: bool) -> DataFrame:
+    """``doc_id`` and the columns ``of(codec, ids as bytes)`` gives for every row of ``docs``.
+
+    Rows leave a task a block of texts at a time.  With ``remember``, the next task of a worker process
+    starts with the words of the last one.  That is faster, but idle processes hold up to 300 MB each.
+    """
     rows = docs.select("doc_id", text)
     with open(ranks_path, "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary: a few MB
@@ -157,17 +172,27 @@ def _map_ids(docs: DataFrame, ranks_path: str, text: str, schema: str, of) -> Da
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = codec(content.value)
+        known = codec(content.value) if remember else BpeCodec(content.value)
         for batch in filter(len, batches):
-            columns = zip(*[of(known, ids) for ids in known.encode(t.as_py() for t in batch.column(1))])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), **dict(zip(names, columns))})
+            row = 0
+            for block in known.encode.blocks(t.as_py() for t in batch.column(1)):
+                columns = zip(*[of(known, ids) for ids in block])
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(row, len(block)), **dict(zip(names, columns))})
+                row += len(block)
+        if not remember:
+            del known
+            gc.collect()
+            pa.system_memory_pool().release_unused()  # freed memory goes back to the machine
 
     return rows.mapInArrow(run, full)
 
 
 def encoded(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """(doc_id, ids array<int>): the token ids of every whole text; none for a null text."""
-    return _map_ids(docs, ranks_path, text, "ids array<int>", lambda _, ids: (np.frombuffer(ids, "<u4").astype("i4"),))
+    """(doc_id, ids array<int>): the token ids of every whole text; none for a null text.
+
+    Other steps follow in the same worker processes, so each task frees the words it has learned.
+    """
+    return _map_ids(docs, ranks_path, text, "ids array<int>", lambda _, ids: (np.frombuffer(ids, "<u4").astype("i4"),), remember=False)
 
 
 def _digest(known: BpeCodec, ids: bytes) -> tuple[int, str, str]:
@@ -181,4 +206,4 @@ def digests(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
     Texts are encoded where they are read, without a shuffle, and ids leave no task.
     """
-    return _map_ids(docs, ranks_path, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digest)
+    return _map_ids(docs, ranks_path, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digest, remember=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _DOUBLED = re.compile(f"[{_SPACE}][ \\n]")
@@ -61,14 +62,19 @@ class ChunkEncoder:
         for pieces, ids in cut:
             yield b"".join(ids if pieces is None else [found[p] if x is None else x for p, x in zip(pieces, ids)])
 
-    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The little-endian ids of each text; a null text has none."""
+    def blocks(self, texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+        """The little-endian ids of each text, a block of texts at a time; a null text has none."""
         block: list[str] = []
         size = 0
         for text in texts:
             block.append(text or "")
             size += len(block[-1])
             if size >= BLOCK_CHARS:
-                yield from self._block(block)
+                yield list(self._block(block))
                 block, size = [], 0
-        yield from self._block(block)
+        if block:
+            yield list(self._block(block))
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The little-endian ids of each text; a null text has none."""
+        return chain.from_iterable(self.blocks(texts))

@@ -5,16 +5,19 @@ All texts, ids and personal details are made up for these tests.
 
 from __future__ import annotations
 
+import base64
+import gc
 import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carryover.llm import boilerplate, bpe, common, jaccard, licenses, mixing, perfect_hash, quality, sharding, surrogates, token_files, topk
+from carryover.llm import boilerplate, bpe, chunks, common, jaccard, licenses, mixing, perfect_hash, quality, sharding, surrogates, token_files, topk
 
 SCHEMA = "doc_id long, text string, source string, size string, hash string, component string"  # the last three clash with inner names
 TEXTS = [None, "", " \n ", "one", "a  b\n\n c \t d ", "same words in this text\nsame words in this text", "naïve café 12,5 €!" * 50,
@@ -91,6 +94,29 @@ def test_ids_and_texts_round_trip(odd_docs, no_docs):
     assert bpe.encoded(no_docs, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_encoding_leaves_no_vocabulary_in_worker_processes(spark, scratch):
+    path = os.path.join(scratch, "bytes.tiktoken")
+    with open(path, "wb") as f:
+        f.writelines(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256))
+    docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"))
+    assert {tuple(r["ids"]) for r in bpe.encoded(docs, path).collect()} == {(97, 98, 99)}
+
+    def held(batches):
+        for _ in batches:
+            left = sum(type(x).__name__ == "MergeReplay" and len(x.ranks) == 256 for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": pa.array([left], "int32")})
+
+    assert {r["n"] for r in spark.range(64).repartition(64).mapInArrow(held, "n int").collect()} == {0}
+
+
+def test_ids_leave_a_task_a_block_of_texts_at_a_time():
+    codec = chunks.ChunkEncoder(lambda new: [b"\1\0\0\0"] * len(new))
+    text = "ab " * (chunks.BLOCK_CHARS // 6 + 1)
+    sizes = [len(block) for block in codec.blocks([text, None, text, text, "ab"])]
+    assert sizes == [3, 2]
+    assert list(codec.blocks([])) == []
+
+
 def test_token_files_give_back_every_record(odd_docs, no_docs):
     from tokenizers import Tokenizer
 
