@@ -274,3 +274,8 @@ def test_find_unmatched_keeps_misses_and_null_probes(spark):
     files = spark.createDataFrame([(10, 1), (20, None)], "aid long, type long")
     got = sorted(r["pid"] for r in find_unmatched(profiles, files, [("att", "aid")], "type").collect())
     assert got == [2, 3, 4]
+
+
+def test_us_datetime_text_pads_early_years(spark):
+    df = spark.sql("SELECT timestamp_ntz'0999-12-31 00:00:00' AS v UNION ALL SELECT timestamp_ntz'0007-01-02 12:03:04'")
+    assert {r[0] for r in df.select(us_datetime_text("v")).collect()} == {"0999-12-31 12:00:00 AM", "0007-01-02 12:03:04 PM"}

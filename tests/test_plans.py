@@ -44,3 +44,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<cand_id:bigint,phones:" in scan
     assert "first_name" not in scan
+
+
+@pytest.mark.parametrize("name", ["candidate_export", "candidate_fields_export", "manifest_linked_files", "manifest_unlinked_files"])
+def test_rows_are_finished_before_they_repeat_per_application(spark, sf001, name):
+    """Above the last join there are as many rows as the file has: none is compared or formatted there."""
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Join ")]
+    assert "Aggregate" not in above and "hour(" not in above
